@@ -13,6 +13,7 @@ from courtside.operators import (
     form, games, officials, payroll, players, quality, scoring, seasons, states,
     team_rating,
 )
+from courtside.session import new_run_folder
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 
 
@@ -241,3 +242,22 @@ def duration_spot_check(spark, data_dir):
 def hosting_teams_known(spark, data_dir):
     return quality.hosting_teams_known(
         _t(spark, data_dir, "game"), _t(spark, data_dir, "team_attributes"))
+
+
+def validate_game_reports(spark, data_dir, quarantine_path: str | None = None):
+    """Rule violations of raw game reports; the offending rows are written to
+    ``quarantine_path`` (default: a new folder below the shared folder)."""
+    counts, flagged = quality.validate_game_reports(_t(spark, data_dir, "game"))
+    flagged.write.mode("errorifexists").parquet(
+        quarantine_path or new_run_folder(spark, "game-quarantine"))
+    return counts
+
+
+def validate_player_attributes(spark, data_dir, quarantine_path: str | None = None):
+    """Rule violations of player snapshots; offending rows set aside as in
+    ``validate_game_reports``."""
+    counts, flagged = quality.validate_player_attributes(
+        _t(spark, data_dir, "player_attributes"))
+    flagged.write.mode("errorifexists").parquet(
+        quarantine_path or new_run_folder(spark, "player-quarantine"))
+    return counts
