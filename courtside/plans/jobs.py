@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import (
-    form, games, officials, payroll, players, quality, scoring, seasons, states,
+    form, games, officials, payroll, prediction, players, quality, scoring, seasons, states,
     team_rating,
 )
 from courtside.session import new_run_folder
@@ -261,3 +261,71 @@ def validate_player_attributes(spark, data_dir, quarantine_path: str | None = No
     flagged.write.mode("errorifexists").parquet(
         quarantine_path or new_run_folder(spark, "player-quarantine"))
     return counts
+
+
+# --- prediction ----------------------------------------------------------
+
+def team_scoring_profile(spark, data_dir):
+    return prediction.team_scoring_profile(_t(spark, data_dir, "game"))
+
+
+def scoring_features(spark, data_dir):
+    return prediction.scoring_features(_t(spark, data_dir, "game"))
+
+
+def fit_win_model(spark, data_dir):
+    """Coefficients of the home-win model fitted on the whole game table."""
+    features = prediction.scoring_features(_t(spark, data_dir, "game"))
+    model = prediction.fit_win_model(features)
+    return prediction.coefficients(spark, model, prediction.SCORING_FEATURES)
+
+
+def load_or_fit_win_model(spark, data_dir, path: str | None = None, refit: bool = False):
+    """Coefficients of the saved home-win model at ``path`` (default: a new
+    folder below the shared folder), fitting and saving it when needed."""
+    path = path or new_run_folder(spark, "win-model")
+    model = prediction.load_or_fit_win_model(
+        spark, prediction.scoring_features(_t(spark, data_dir, "game")), path, refit)
+    return prediction.coefficients(spark, model, prediction.SCORING_FEATURES)
+
+
+def predict_matchups(spark, data_dir):
+    """Every ordered pair of franchises scored with the home-win model."""
+    game = _t(spark, data_dir, "game")
+    model = prediction.fit_win_model(prediction.scoring_features(game))
+    pairs = prediction.franchise_matchups(_t(spark, data_dir, "team_attributes"))
+    return prediction.predict_matchups(model, pairs, prediction.team_scoring_profile(game))
+
+
+def predict_home_winner(spark, data_dir, home: str, visitor: str, path: str | None = None):
+    """Load or fit the home-win model, then name the probable winner of one
+    home game between two abbreviations."""
+    game = _t(spark, data_dir, "game")
+    path = path or new_run_folder(spark, "win-model")
+    model = prediction.load_or_fit_win_model(spark, prediction.scoring_features(game), path)
+    return prediction.predict_home_winner(model, game, home, visitor)
+
+
+def roster_features(spark, data_dir):
+    return prediction.roster_features(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "player_attributes"),
+        _t(spark, data_dir, "game_inactive_players"))
+
+
+def fit_roster_model(spark, data_dir):
+    model = prediction.fit_roster_model(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "player_attributes"),
+        _t(spark, data_dir, "game_inactive_players"))
+    return prediction.coefficients(spark, model, prediction.ROSTER_FEATURES)
+
+
+def score_roster_model(spark, data_dir):
+    game = _t(spark, data_dir, "game")
+    attrs = _t(spark, data_dir, "player_attributes")
+    inactives = _t(spark, data_dir, "game_inactive_players")
+    model = prediction.fit_roster_model(game, attrs, inactives)
+    return prediction.score_roster_model(model, game, attrs, inactives)
+
+
+def impact_estimate(spark, data_dir):
+    return prediction.impact_estimate(_t(spark, data_dir, "game"))

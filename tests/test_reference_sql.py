@@ -16,11 +16,11 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, name):
     want = duck.execute(reference_sql(name)).fetchall()
     want_cols = [d[0] for d in duck.description]
     assert df.columns == want_cols
-    assert_same_rows(df.collect(), want)
+    assert_same_rows(df.collect(), want, rel=1e-9, abs_tol=1e-9)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     df = getattr(jobs, name)(spark, odd_dir)
     want = duck_odd.execute(reference_sql(name)).fetchall()
-    assert_same_rows(df.collect(), want)
+    assert_same_rows(df.collect(), want, rel=1e-9, abs_tol=1e-9)
