@@ -10,9 +10,9 @@ the training table never leaves the cluster.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import result_code
+from courtside.sources import versions
 from courtside.operators.games import latest_reports, split_sides
 
 SCORING_FEATURES = ("home_avg", "visitor_avg")
@@ -113,32 +114,23 @@ def home_win_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 # --- saved models ----------------------------------------------------------
 
-def _versions_path(path: str) -> str:
-    return f"{path.rstrip('/')}/versions"
-
-
 def latest_saved_model(spark, path: str) -> PipelineModel | None:
     """The most recently saved model below ``path``, or None.
 
-    Every save writes a new version folder and appends a row to a small
-    version table, so a save never deletes an earlier model and a failed save
-    never leaves a half-written current model behind.
+    Every save writes a new version folder and commits it in a small version
+    table, so a save never deletes an earlier model and a failed save never
+    leaves a half-written current model behind.
     """
-    try:
-        versions = spark.read.parquet(_versions_path(path))
-    except AnalysisException:
-        return None
-    latest = versions.orderBy(F.desc("version")).select("model_path").limit(1).collect()
-    return PipelineModel.load(latest[0]["model_path"]) if latest else None
+    model_path = versions.latest_version(spark, path)
+    return PipelineModel.load(model_path) if model_path else None
 
 
 def save_model(spark, model: PipelineModel, path: str) -> str:
     """Save ``model`` as a new version below ``path``; returns its folder."""
-    version = time.time_ns()
-    model_path = f"{path.rstrip('/')}/model-{version}"
+    model_path = f"{path.rstrip('/')}/model-{uuid.uuid4().hex}"
     model.write().save(model_path)
-    (spark.createDataFrame([(version, model_path)], "version long, model_path string")
-     .coalesce(1).write.mode("append").parquet(_versions_path(path)))
+    (spark.createDataFrame([(time.time_ns(), model_path)], "version long, path string")
+     .coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_commits"))
     return model_path
 
 

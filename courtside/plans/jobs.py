@@ -14,6 +14,7 @@ from courtside.operators import (
     team_rating,
 )
 from courtside.session import new_run_folder
+from courtside.sources import loading, text_exports
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 
 
@@ -329,3 +330,21 @@ def score_roster_model(spark, data_dir):
 
 def impact_estimate(spark, data_dir):
     return prediction.impact_estimate(_t(spark, data_dir, "game"))
+
+
+# --- loading and exports -------------------------------------------------
+
+def load_league(spark, data_dir, out_dir: str | None = None):
+    """Clean, type and store the nine league tables below ``out_dir``
+    (default: the shared folder) and register them as views; returns the
+    rows read and written per table."""
+    raw = read_league(spark, data_dir, LEAGUE_TABLES)
+    return loading.load_league(spark, raw, out_dir or new_run_folder(spark, "league"))
+
+
+def export_player_names_csv(spark, data_dir, out_path: str | None = None):
+    """Write player snapshots as CSV with name commas removed; returns the
+    rows read back from the written files."""
+    out_path = out_path or new_run_folder(spark, "player-names-csv")
+    text_exports.export_player_names(_t(spark, data_dir, "player_attributes"), out_path)
+    return text_exports.read_player_names(spark, out_path)

@@ -1,0 +1,50 @@
+"""Append-only versioned tables on shared storage.
+
+Each write goes to a new folder and is then committed by appending one row
+to a small ``_commits`` Parquet table; readers take the committed folder of
+the greatest version. Nothing is ever overwritten or deleted, a failed write
+is never visible, and writing the same version twice (a replayed streaming
+batch) is harmless because both copies hold the same rows.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}/_commits"
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the greatest committed version (below ``before`` if given)."""
+    try:
+        commits = spark.read.parquet(_commits(root))
+    except AnalysisException:
+        return None
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    row = commits.orderBy(F.desc("version"), F.desc("path")).select("path").first()
+    return row["path"] if row else None
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as ``version`` of the table at ``root`` and commit it."""
+    path = f"{root.rstrip('/')}/v-{version:015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    (df.sparkSession.createDataFrame([(version, path)], "version long, path string")
+     .coalesce(1).write.mode("append").parquet(_commits(root)))
+    return path
+
+
+def read_latest(spark: SparkSession, root: str, schema: str,
+                before: int | None = None) -> DataFrame:
+    """The latest committed version of the table, or an empty frame."""
+    path = latest_version(spark, root, before)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)

@@ -55,13 +55,13 @@ def test_saved_model_is_reused_and_refit_replaces_it(spark, sf_dir):
     # a second call must load, not fit: give it no features at all
     again = prediction.load_or_fit_win_model(spark, None, path)
     assert list(again.stages[-1].coefficients) == list(first.stages[-1].coefficients)
-    assert spark.read.parquet(f"{path}/versions").count() == 1
+    assert spark.read.parquet(f"{path}/_commits").count() == 1
     # refit writes a new version, which then takes precedence
     prediction.load_or_fit_win_model(spark, features, path, refit=True)
-    versions = spark.read.parquet(f"{path}/versions").orderBy("version").collect()
+    versions = spark.read.parquet(f"{path}/_commits").orderBy("version").collect()
     assert len(versions) == 2
     latest = prediction.latest_saved_model(spark, path)
-    assert latest.uid == prediction.PipelineModel.load(versions[-1].model_path).uid
+    assert latest.uid == prediction.PipelineModel.load(versions[-1].path).uid
 
 
 def test_matchup_scores_follow_coefficients(spark, sf_dir):
