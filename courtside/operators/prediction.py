@@ -78,7 +78,7 @@ def logistic_pipeline(features: tuple[str, ...], label: str) -> Pipeline:
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="_features", labelCol=label,
         predictionCol="probability", fitIntercept=True, regParam=0.0,
-        maxIter=100, tol=1e-10)
+        maxIter=25, tol=1e-8)
     return Pipeline(stages=[assembler, glm])
 
 
@@ -210,7 +210,8 @@ def _name_part(c: str):
     return F.lower(F.trim(F.col(c)))
 
 
-def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame) -> DataFrame:
+def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Per game and side, the mean season stats of the side's roster
     (snapshots with that abbreviation) minus the players listed inactive for
     that game and team (names compared trimmed and case-blind).
@@ -227,9 +228,9 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame) ->
     totals = roster.groupBy("team_abbr").agg(
         F.count(F.lit(1)).alias("_n"), F.count("pie").alias("_n_pie"), *sums)
     sides = split_sides(latest_reports(game).select(
-        "game_id", *[f"{p}_{s}" for s in ("home", "away") for p in
-                     ("team_id", "team_abbreviation", "team_name", "pts", "wl")])
-    ).select("game_id", "side", "team_id", "team_abbr")
+        "game_id", *keep, *[f"{p}_{s}" for s in ("home", "away") for p in
+                            ("team_id", "team_abbreviation", "team_name", "pts", "wl")]),
+        keep=keep).select("game_id", "side", "team_id", "team_abbr", *keep)
     listed = (inactives.select("game_id", "team_id", _name_part("first_name").alias("_fk"),
                                _name_part("last_name").alias("_lk"))
               .distinct())
@@ -248,7 +249,7 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame) ->
         return F.when(left > 0, value).otherwise(F.lit(0.0))
 
     return per_side.select(
-        "game_id", "side", mean("pts", "_n", "_x").alias("avg_pts"),
+        "game_id", "side", *keep, mean("pts", "_n", "_x").alias("avg_pts"),
         mean("ast", "_n", "_x").alias("avg_ast"), mean("reb", "_n", "_x").alias("avg_reb"),
         mean("pie", "_n_pie", "_xn_pie").alias("avg_pie"))
 
@@ -257,19 +258,23 @@ def roster_training_rows(game: DataFrame, attrs: DataFrame, inactives: DataFrame
                          with_label: bool = True) -> DataFrame:
     """One row per game with roster features on both sides: the six model
     features and, with ``with_label``, ``home_win`` from ``wl_home`` (games
-    without a home result left out)."""
-    feats = roster_features(game, attrs, inactives)
-    home = feats.where("side = 'home'").select(
-        "game_id", *[F.col(f"avg_{s}").alias(f"home_avg_{s}") for s in ("pts", "ast", "reb")])
-    away = feats.where("side = 'away'").select(
-        "game_id", *[F.col(f"avg_{s}").alias(f"away_avg_{s}") for s in ("pts", "ast", "reb")])
-    rows = home.join(away, "game_id")
+    without a home result left out).
+
+    Home and away features are folded into one row by a single aggregate per
+    game rather than a self-join, so the feature lineage runs once.
+    """
+    feats = roster_features(game, attrs, inactives, keep=("wl_home",))
+    home, away = F.col("side") == "home", F.col("side") == "away"
+    pick = [F.max(F.when(cond, F.col(f"avg_{s}"))).alias(f"{side}_avg_{s}")
+            for side, cond in (("home", home), ("away", away)) for s in ("pts", "ast", "reb")]
+    rows = (feats.groupBy("game_id")
+            .agg(F.count_if(home).alias("_h"), F.count_if(away).alias("_a"),
+                 F.max("wl_home").alias("wl_home"), *pick)
+            .where((F.col("_h") > 0) & (F.col("_a") > 0)))
     if with_label:
-        label = (latest_reports(game).select("game_id", "wl_home")
-                 .where(F.col("wl_home").isNotNull())
-                 .select("game_id", (result_code("wl_home") == "W").cast("int").alias("home_win")))
-        rows = rows.join(label, "game_id")
-    return rows
+        rows = (rows.where(F.col("wl_home").isNotNull())
+                .withColumn("home_win", (result_code("wl_home") == "W").cast("int")))
+    return rows.drop("_h", "_a", "wl_home")
 
 
 def fit_roster_model(game: DataFrame, attrs: DataFrame, inactives: DataFrame) -> PipelineModel:
