@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import (
-    form, games, officials, payroll, prediction, players, quality, scoring, seasons, states,
+    form, games, officials, payroll, prediction, players, quality, scoring, seasons, standings,
+    states,
     team_rating,
 )
 from courtside.session import new_run_folder
@@ -348,3 +349,18 @@ def export_player_names_csv(spark, data_dir, out_path: str | None = None):
     out_path = out_path or new_run_folder(spark, "player-names-csv")
     text_exports.export_player_names(_t(spark, data_dir, "player_attributes"), out_path)
     return text_exports.read_player_names(spark, out_path)
+
+
+# --- league tables ---------------------------------------------------------
+
+def season_standings(spark, data_dir):
+    return standings.season_standings(_t(spark, data_dir, "game"))
+
+
+def head_to_head(spark, data_dir):
+    return standings.head_to_head(_t(spark, data_dir, "game"))
+
+
+def team_payroll_history(spark, data_dir):
+    return team_rating.team_payroll_history(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "player_salary"))
