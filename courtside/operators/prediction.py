@@ -255,10 +255,11 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
 
 
 def roster_training_rows(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
-                         with_label: bool = True) -> DataFrame:
+                         with_label: bool = True, keep_label: bool = False) -> DataFrame:
     """One row per game with roster features on both sides: the six model
     features and, with ``with_label``, ``home_win`` from ``wl_home`` (games
-    without a home result left out).
+    without a home result left out). ``keep_label`` keeps every game and a
+    ``home_win`` that is NULL where the result is unknown.
 
     Home and away features are folded into one row by a single aggregate per
     game rather than a self-join, so the feature lineage runs once.
@@ -271,9 +272,11 @@ def roster_training_rows(game: DataFrame, attrs: DataFrame, inactives: DataFrame
             .agg(F.count_if(home).alias("_h"), F.count_if(away).alias("_a"),
                  F.max("wl_home").alias("wl_home"), *pick)
             .where((F.col("_h") > 0) & (F.col("_a") > 0)))
+    label = F.when(F.col("wl_home").isNotNull(), (result_code("wl_home") == "W").cast("int"))
     if with_label:
-        rows = (rows.where(F.col("wl_home").isNotNull())
-                .withColumn("home_win", (result_code("wl_home") == "W").cast("int")))
+        rows = rows.where(F.col("wl_home").isNotNull()).withColumn("home_win", label)
+    elif keep_label:
+        rows = rows.withColumn("home_win", label)
     return rows.drop("_h", "_a", "wl_home")
 
 
@@ -288,7 +291,11 @@ def score_roster_model(model: PipelineModel, game: DataFrame, attrs: DataFrame,
                        inactives: DataFrame) -> DataFrame:
     """Every game with roster features on both sides: the modelled home-win
     probability and the predicted result (1 when above one half)."""
-    rows = roster_training_rows(game, attrs, inactives, with_label=False)
+    return scored_games(model, roster_training_rows(game, attrs, inactives, with_label=False))
+
+
+def scored_games(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``game_id, home_win_prob, predicted_home_win`` for feature rows."""
     scored = home_win_probability(model, rows)
     return scored.select("game_id", "home_win_prob",
                          (F.col("home_win_prob") > 0.5).cast("int").alias("predicted_home_win"))

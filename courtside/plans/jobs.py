@@ -8,13 +8,14 @@ functions directly for other values.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.operators import (
     form, games, officials, payroll, prediction, players, quality, scoring, seasons, standings,
     states,
     team_rating,
 )
-from courtside.session import new_run_folder
+from courtside.session import ensure_checkpoint_dir, new_run_folder
 from courtside.sources import loading, text_exports
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 
@@ -322,11 +323,17 @@ def fit_roster_model(spark, data_dir):
 
 
 def score_roster_model(spark, data_dir):
-    game = _t(spark, data_dir, "game")
-    attrs = _t(spark, data_dir, "player_attributes")
-    inactives = _t(spark, data_dir, "game_inactive_players")
-    model = prediction.fit_roster_model(game, attrs, inactives)
-    return prediction.score_roster_model(model, game, attrs, inactives)
+    """Fit the roster model and score every game with it. The per-game
+    feature rows feed both steps, so they are computed once and
+    checkpointed to the shared folder (which also cuts their lineage)."""
+    ensure_checkpoint_dir(spark)
+    rows = prediction.roster_training_rows(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "player_attributes"),
+        _t(spark, data_dir, "game_inactive_players"), with_label=False,
+        keep_label=True).checkpoint()
+    model = prediction.fit_win_model(rows.where(F.col("home_win").isNotNull()),
+                                     prediction.ROSTER_FEATURES)
+    return prediction.scored_games(model, rows)
 
 
 def impact_estimate(spark, data_dir):

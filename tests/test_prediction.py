@@ -93,3 +93,18 @@ def test_impact_shares_sum_to_one(spark, sf_dir):
     sums = (df.groupBy("game_id").agg({"impact": "sum", "*": "count"})
             .withColumnRenamed("sum(impact)", "s").where("s is not null").collect())
     assert sums and all(abs(r.s - 1) < 1e-9 for r in sums)
+
+
+def test_roster_scores_follow_coefficients(spark, sf_dir):
+    coef = {r.term: r.coefficient for r in jobs.fit_roster_model(spark, sf_dir).collect()}
+    scores = {r.game_id: r for r in jobs.score_roster_model(spark, sf_dir).collect()}
+    rows = prediction.roster_training_rows(
+        read_table(spark, sf_dir, "game"), read_table(spark, sf_dir, "player_attributes"),
+        read_table(spark, sf_dir, "game_inactive_players"), with_label=False).collect()
+    assert len(rows) == len(scores)
+    for r in rows:
+        z = coef["intercept"] + sum(coef[f] * getattr(r, f) for f in prediction.ROSTER_FEATURES)
+        p = 1 / (1 + math.exp(-z))
+        got = scores[r.game_id]
+        assert abs(got.home_win_prob - p) < 1e-6
+        assert got.predicted_home_win == int(p > 0.5) or abs(p - 0.5) < 1e-6
