@@ -2,7 +2,6 @@
 late and replayed reports, a live report replaced by the final one, and a
 restart between arrivals."""
 
-import os
 import tempfile
 
 from pyspark.sql import functions as F
