@@ -63,3 +63,11 @@ def test_select_season_prefers_2021_else_latest(spark, odd_dir):
         "and not coalesce(season like '2021%', false)")
     without = {r.season_start for r in select_season(game).collect()}
     assert without == {2020}
+
+
+def test_standardized_columns_have_mean_zero_and_unit_deviation(spark, odd_dir):
+    z = jobs.standardize_team_stats(spark, odd_dir)
+    stats = z.agg(F.avg("z_win").alias("m"), F.stddev_samp("z_win").alias("s"),
+                  F.avg("z_diff").alias("md"), F.stddev_samp("z_diff").alias("sd")).first()
+    assert abs(stats.m) < 1e-9 and abs(stats.s - 1) < 1e-9
+    assert abs(stats.md) < 1e-9 and abs(stats.sd - 1) < 1e-9
