@@ -87,21 +87,31 @@ def dates_of_games(game: DataFrame) -> DataFrame:
     return latest_reports(game).select("game_id", game_date().alias("game_date"))
 
 
-def target_season(games: DataFrame, preferred: int = 2021) -> DataFrame:
-    """One row, ``target``: the preferred season if any game has it, else the
-    greatest non-NULL ``season_start``. NULL when no game has a season."""
+def target_season(game: DataFrame, preferred: int = 2021) -> DataFrame:
+    """One row, ``target``: the preferred season start year if any game's
+    final report has it, else the greatest non-NULL one; NULL when no game
+    has a season.
+
+    Reads the raw reports: each game's latest season comes from a
+    ``max_by`` hash aggregate over three narrow columns (partial aggregation
+    thins repeated reports before the shuffle), then one global aggregate.
+    """
+    per_game = (game.groupBy("game_id")
+                .agg(F.max_by(season_start(), "file_row").alias("season_start")))
     s = F.col("season_start")
-    return games.agg(
+    return per_game.agg(
         F.coalesce(F.max(F.when(s == preferred, s)), F.max(s)).alias("target"))
 
 
-def in_season(games: DataFrame, preferred: int = 2021) -> DataFrame:
-    """Keep the games of the chosen season (see ``target_season``).
+def in_season(games: DataFrame, game: DataFrame, preferred: int = 2021) -> DataFrame:
+    """Keep the rows of ``games`` (one per game, with ``season_start``) whose
+    season is the chosen one of the raw reports ``game`` (see
+    ``target_season``).
 
     The target is a one-row aggregate, so broadcasting it is always safe; the
     join then runs as a filter inside each task.
     """
-    target = F.broadcast(target_season(games, preferred))
+    target = F.broadcast(target_season(game, preferred))
     return (games.join(target, games["season_start"] == target["target"])
             .drop("target"))
 
@@ -109,7 +119,7 @@ def in_season(games: DataFrame, preferred: int = 2021) -> DataFrame:
 def select_season(game: DataFrame, preferred: int = 2021) -> DataFrame:
     """The ``game_id, season_start`` of every game of the chosen season."""
     games = season_of_games(game).select("game_id", "season_start")
-    return in_season(games, preferred)
+    return in_season(games, game, preferred)
 
 
 def season_team_games(game: DataFrame, preferred: int = 2021,
@@ -125,7 +135,7 @@ def season_team_games(game: DataFrame, preferred: int = 2021,
               ("team_id", "team_abbreviation", "team_name", "pts", "wl")]]
     extras = {"game_date": game_date().alias("game_date")}
     cols += [extras.get(e, F.col(e)) for e in extra]
-    games = in_season(latest_reports(game).select(*cols), preferred)
+    games = in_season(latest_reports(game).select(*cols), game, preferred)
     log = split_sides(games, keep=extra)
     return log.withColumnRenamed("team_name", "team")
 
