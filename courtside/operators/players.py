@@ -66,13 +66,13 @@ def salary_to_value(salary: DataFrame, attrs: DataFrame, team_attributes: DataFr
     first.
 
     Salary team names are full names and snapshot teams are nicknames; they
-    meet through the franchise table (``city + ' ' + nickname``), which has
-    one row per franchise and is broadcast. Unmatched teams drop out.
+    meet through the franchise table (``city + ' ' + nickname``). Unmatched
+    teams drop out.
     """
     payroll = apply_aliases(on_roster_payroll(salary), "name_team", aliases)
-    names = F.broadcast(team_attributes.select(
+    names = team_attributes.select(
         F.concat("city", F.lit(" "), "nickname").alias("name_team"),
-        F.col("nickname").alias("team_name")).distinct())
+        F.col("nickname").alias("team_name")).distinct()
     joined = payroll.join(names, "name_team").join(_active_pie(attrs), "team_name")
     # payroll / (pie_sum / players) == payroll * players / pie_sum, in
     # thousandths so that both sides are whole numbers

@@ -37,9 +37,9 @@ def duration_spot_check(game: DataFrame, n: int = 5) -> DataFrame:
 
 def hosting_teams_known(game: DataFrame, team_attributes: DataFrame) -> DataFrame:
     """Every franchise id that hosted a game, and whether the franchise table
-    has it. The franchise table is a fixed handful of rows and is broadcast."""
-    known = F.broadcast(team_attributes.select(F.col("id").alias("team_id"))
-                        .distinct().withColumn("_known", F.lit(True)))
+    has it."""
+    known = (team_attributes.select(F.col("id").alias("team_id"))
+             .distinct().withColumn("_known", F.lit(True)))
     hosts = game.select(F.col("team_id_home").alias("team_id")).distinct()
     return (hosts.join(known, "team_id", "left")
             .select("team_id", F.coalesce("_known", F.lit(False)).alias("known")))

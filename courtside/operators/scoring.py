@@ -42,16 +42,16 @@ def season_scoring_by_franchise(game: DataFrame,
 
     Only games with both scores count. Means are rounded half away from zero
     to one place; the nickname comes from the franchise table (NULL for an
-    unknown id). The franchise table has one row per franchise, a fixed
-    handful, so it is broadcast.
+    unknown id). The join is left to adaptive execution, which broadcasts the
+    franchise table once it has measured it to be small.
     """
     per_team = (_scored_sides(game, both_scores=True)
                 .groupBy("season", "team_id")
                 .agg(F.sum("pts_for").alias("_for"),
                      F.sum("pts_against").alias("_against"),
                      F.count(F.lit(1)).alias("games_played")))
-    names = F.broadcast(team_attributes.select(
-        F.col("id").alias("team_id"), "nickname").dropDuplicates(["team_id"]))
+    names = team_attributes.select(
+        F.col("id").alias("team_id"), "nickname").dropDuplicates(["team_id"])
     return (per_team.join(names, "team_id", "left")
             .select("season", "team_id", "nickname",
                     round_ratio(F.col("_for"), F.col("games_played"), 1)

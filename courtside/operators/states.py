@@ -71,12 +71,9 @@ def _salary_rows(salary: DataFrame, slugs: Iterable[str], on_roster: bool) -> Da
 def state_payroll_by_lookup(salary: DataFrame, team_states=TEAM_STATES,
                             slugs: Iterable[str] = DEFAULT_SLUGS, k: int = 5) -> DataFrame:
     """The ``k`` states paid the most through an exact team-name lookup
-    (any roster status); teams missing from the lookup drop out.
-
-    The lookup is a short list of teams and is broadcast.
-    """
+    (any roster status); teams missing from the lookup drop out."""
     lookup = _pairs(salary.sparkSession, team_states, "team string, state string")
-    lookup = F.broadcast(lookup.select(F.col("team").alias("name_team"), "state"))
+    lookup = lookup.select(F.col("team").alias("name_team"), "state").dropDuplicates(["name_team"])
     return (_salary_rows(salary, slugs, on_roster=False).join(lookup, "name_team")
             .groupBy("state").agg(F.sum("value").cast("decimal(22,2)").alias("total_salary"))
             .orderBy(F.desc_nulls_last("total_salary"), F.asc_nulls_last("state"))
@@ -89,13 +86,13 @@ def team_states_by_city(salary_teams: DataFrame, team_attributes: DataFrame,
     franchise city occurs inside the team name (case-sensitive); a name can
     contain several cities.
 
-    Only the distinct team names meet the distinct cities, both a few dozen
-    rows, so the substring test runs as a small broadcast nested loop; the
-    salary rows then join back on the exact name.
+    Only the distinct team names meet the distinct franchise cities (one per
+    franchise), so the substring test runs as a small broadcast nested loop
+    with the city list broadcast; the salary rows then join back on the exact
+    name.
     """
     spark = team_attributes.sparkSession
-    states = F.broadcast(_pairs(spark, city_states, "city string, state string")
-                         .dropDuplicates(["city"]))
+    states = _pairs(spark, city_states, "city string, state string").dropDuplicates(["city"])
     cities = (team_attributes.select("city").distinct()
               .join(states, "city", "left")
               .select("city", F.coalesce("state", "city").alias("state")).distinct())
