@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +38,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     Stored tables, streaming checkpoints and lineage cuts all live below it,
     so that every executor can reach them and they survive executor loss.
+    In local mode, where the driver and executors share one machine, an
+    unset folder is replaced by a new temporary one; on a cluster it must be
+    set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that all "
-            "executors share (for example on HDFS or object storage)")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that all "
+                "executors share (for example on HDFS or object storage)")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
