@@ -64,3 +64,37 @@ def officials_by_away_loss_rate(officials: DataFrame, game: DataFrame,
             .orderBy(F.desc_nulls_last("away_loss_percentage"),
                      F.asc_nulls_last("official_id"), F.asc_nulls_last("referee_name"))
             .limit(k))
+
+
+def official_home_bias(officials: DataFrame, game: DataFrame, min_games: int = 50) -> DataFrame:
+    """Per official id with at least ``min_games`` decided games: the home
+    team's win rate in their games beside the league-wide home win rate and
+    the gap between the two, to flag unusual officiating.
+
+    A game is decided when its final report's home result, trimmed and
+    upper-cased, is ``W`` or ``L``; each (official, game) assignment counts
+    once. The league rate is a one-row aggregate and is broadcast. Rates are
+    exact ratios rounded half away from zero to four places; ordered by the
+    absolute gap, largest first, then official id.
+    """
+    decided = (latest_reports(game).select("game_id", result_code("wl_home").alias("_wl"))
+               .where(F.col("_wl").isin("W", "L"))
+               .select("game_id", (F.col("_wl") == "W").cast("int").alias("_home_win")))
+    league = F.broadcast(decided.agg(F.sum("_home_win").alias("_lw"),
+                                     F.count(F.lit(1)).alias("_ln")))
+    per_official = (officials.select("official_id", "game_id").distinct()
+                    .join(decided, "game_id")
+                    .groupBy("official_id")
+                    .agg(F.count(F.lit(1)).alias("games"),
+                         F.sum("_home_win").cast("bigint").alias("home_wins"))
+                    .where(F.col("games") >= min_games))
+    gap_num = F.col("home_wins") * F.col("_ln") - F.col("_lw") * F.col("games")
+    gap_den = F.col("games") * F.col("_ln")
+    return (per_official.join(league, how="inner")
+            .select("official_id", "games", "home_wins",
+                    round_ratio(F.col("home_wins"), F.col("games"), 4).cast("double")
+                    .alias("home_win_pct"),
+                    round_ratio(F.col("_lw"), F.col("_ln"), 4).cast("double")
+                    .alias("league_home_win_pct"),
+                    round_ratio(gap_num, gap_den, 4).cast("double").alias("gap"))
+            .orderBy(F.desc(F.abs("gap")), "official_id"))

@@ -371,3 +371,8 @@ def head_to_head(spark, data_dir):
 def team_payroll_history(spark, data_dir):
     return team_rating.team_payroll_history(
         _t(spark, data_dir, "game"), _t(spark, data_dir, "player_salary"))
+
+
+def official_home_bias(spark, data_dir):
+    return officials.official_home_bias(
+        _t(spark, data_dir, "game_officials"), _t(spark, data_dir, "game"))
