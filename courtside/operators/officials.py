@@ -26,14 +26,15 @@ def officials_by_away_losses(officials: DataFrame, game: DataFrame, k: int = 5)
 
     Officials are grouped by full name as text, so different officials who
     share a name are merged; each (official, game) assignment counts once.
-    The distinct step shuffles on the assignment and the final count uses a
-    map-side partial aggregate, so a very busy official costs no more than
-    any other.
+    Repeated assignments are dropped before the join (a map-side partial
+    aggregate collapses copies before any shuffle), and the final count uses
+    a map-side partial aggregate too, so a very busy official or a game with
+    many copied assignment rows costs no more than any other.
     """
     assignments = officials.select(official_name().alias("official"),
-                                   "official_id", "game_id")
+                                   "official_id", "game_id").distinct()
     losses = assignments.join(away_loss_games(game), "game_id", "left_semi")
-    return (losses.distinct().groupBy("official")
+    return (losses.groupBy("official")
             .agg(F.count(F.lit(1)).alias("away_losses"))
             .orderBy(F.desc("away_losses"), F.asc_nulls_last("official"))
             .limit(k))
@@ -50,8 +51,10 @@ def officials_by_away_loss_rate(officials: DataFrame, game: DataFrame,
     decided = (latest_reports(game).select("game_id", "wl_away")
                .where(F.col("wl_away").isNotNull())
                .select("game_id", (F.col("wl_away") == "L").alias("_loss")))
+    # Each game has one decided row, so dropping repeated assignments before
+    # the join gives the same rows and keeps copies out of the join shuffle.
     worked = (officials.select("official_id", "first_name", "last_name", "game_id")
-              .join(decided, "game_id").distinct())
+              .distinct().join(decided, "game_id"))
     per_official = (worked.groupBy("official_id", "first_name", "last_name")
                     .agg(F.count(F.lit(1)).alias("total_games_officiated"),
                          F.count_if("_loss").alias("away_team_losses"))
