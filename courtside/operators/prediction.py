@@ -129,8 +129,7 @@ def save_model(spark, model: PipelineModel, path: str) -> str:
     """Save ``model`` as a new version below ``path``; returns its folder."""
     model_path = f"{path.rstrip('/')}/model-{uuid.uuid4().hex}"
     model.write().save(model_path)
-    (spark.createDataFrame([(time.time_ns(), model_path)], "version long, path string")
-     .coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_commits"))
+    versions.commit_folder(spark, path, time.time_ns(), model_path)
     return model_path
 
 

@@ -5,6 +5,11 @@ to a small ``_commits`` Parquet table; readers take the committed folder of
 the greatest version. Nothing is ever overwritten or deleted, a failed write
 is never visible, and writing the same version twice (a replayed streaming
 batch) is harmless because both copies hold the same rows.
+
+A commit is either a ``full`` version (the whole table) or a ``delta``
+(rows to apply on top of the latest full version). Tables updated by small
+batches append deltas and only now and then write a full version, so a
+batch costs the size of its own rows rather than the size of the table.
 """
 
 from __future__ import annotations
@@ -15,35 +20,78 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FULL = "full"
+DELTA = "delta"
+
 
-def _commits(root: str) -> str:
+def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the greatest committed version (below ``before`` if given)."""
+def _commits(spark: SparkSession, root: str, before: int | None) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(_commits(root))
+        commits = spark.read.parquet(_commits_path(root))
     except AnalysisException:
         return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
-    row = commits.orderBy(F.desc("version"), F.desc("path")).select("path").first()
+    return commits
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the greatest committed full version (below ``before`` if
+    given)."""
+    commits = _commits(spark, root, before)
+    if commits is None:
+        return None
+    row = (commits.where(F.col("kind") == FULL)
+           .orderBy(F.desc("version"), F.desc("path")).select("path").first())
     return row["path"] if row else None
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as ``version`` of the table at ``root`` and commit it."""
+def latest_with_deltas(spark: SparkSession, root: str,
+                       before: int | None = None) -> tuple[str | None, list[str]]:
+    """The latest full version's folder (or None) and the folders of the
+    deltas committed after it, oldest first (all below ``before`` if given).
+
+    Only the commits after the latest full version reach the driver: as
+    many as there are batches between two full versions.
+    """
+    commits = _commits(spark, root, before)
+    if commits is None:
+        return None, []
+    base = (commits.where(F.col("kind") == FULL)
+            .orderBy(F.desc("version"), F.desc("path")).select("version", "path").first())
+    since = -1 if base is None else base["version"]
+    deltas = (commits.where((F.col("kind") == DELTA) & (F.col("version") > since))
+              .orderBy("version", "path").select("path").collect())
+    return (None if base is None else base["path"]), [r["path"] for r in deltas]
+
+
+def write_version(df: DataFrame, root: str, version: int, kind: str = FULL) -> str:
+    """Write ``df`` as ``version`` of the table at ``root`` and commit it as
+    a ``full`` version or a ``delta``."""
+    if kind not in (FULL, DELTA):
+        raise ValueError(f"unknown commit kind {kind!r}")
     path = f"{root.rstrip('/')}/v-{version:015d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    (df.sparkSession.createDataFrame([(version, path)], "version long, path string")
-     .coalesce(1).write.mode("append").parquet(_commits(root)))
+    commit_folder(df.sparkSession, root, version, path, kind)
     return path
 
 
+def commit_folder(spark: SparkSession, root: str, version: int, path: str,
+                  kind: str = FULL) -> None:
+    """Commit an already written folder as ``version`` of the table at
+    ``root``; readers see it from now on."""
+    if kind not in (FULL, DELTA):
+        raise ValueError(f"unknown commit kind {kind!r}")
+    (spark.createDataFrame([(version, path, kind)], "version long, path string, kind string")
+     .coalesce(1).write.mode("append").parquet(_commits_path(root)))
+
+
 def read_latest(spark: SparkSession, root: str, schema: str,
                 before: int | None = None) -> DataFrame:
-    """The latest committed version of the table, or an empty frame."""
+    """The latest committed full version of the table, or an empty frame."""
     path = latest_version(spark, root, before)
     if path is None:
         return spark.createDataFrame([], schema)

@@ -4,7 +4,8 @@ losses.
 Reports of one game can arrive in any order, in any batch, and be replayed;
 the report with the greatest ``file_row`` always wins. The latest report per
 game lives in Spark's state store (keyed by ``game_id``, checkpointed), so
-each micro-batch touches only the games it carries.
+each micro-batch touches only the games it carries, and the stored table of
+current games grows by deltas rather than being rewritten per batch.
 """
 
 from __future__ import annotations
@@ -49,34 +50,67 @@ def _latest_in(df: DataFrame) -> DataFrame:
 
 # --- upserts into a stored table ------------------------------------------------
 
+def apply_reports(current: DataFrame, reports: DataFrame) -> DataFrame:
+    """Rows of ``current`` (one per game) with ``reports`` applied: per game
+    the row with the greatest ``file_row`` wins, so an older report never
+    replaces a newer stored one.
+
+    Only the games named in ``reports`` are shuffled: the rest of
+    ``current`` passes through an anti-join on the reports' ids, which
+    adaptive execution broadcasts when the reports are small, leaving the
+    stored rows where they are.
+    """
+    ids = reports.select("game_id").distinct()
+    kept = current.join(ids, "game_id", "left_anti")
+    touched = current.join(ids, "game_id", "left_semi").unionByName(reports)
+    return kept.unionByName(_latest_in(touched))
+
+
+def read_current_games(spark: SparkSession, target_path: str,
+                       before: int | None = None) -> DataFrame:
+    """The table of current games: the latest full version with the deltas
+    committed since applied in one step (see ``apply_reports``)."""
+    base_path, delta_paths = versions.latest_with_deltas(spark, target_path, before)
+    base = (spark.read.parquet(base_path) if base_path
+            else spark.createDataFrame([], TARGET_SCHEMA))
+    if not delta_paths:
+        return base
+    return apply_reports(base, spark.read.schema(TARGET_SCHEMA).parquet(*delta_paths))
+
+
 def merge_game_reports(spark: SparkSession, source_path: str, target_path: str,
                        checkpoint_path: str, max_files_per_trigger: int = 1,
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, compact_every: int = 10) -> DataFrame:
     """Upsert arriving reports into the table of current games at
-    ``target_path`` and return its latest version.
+    ``target_path`` and return its current rows.
 
     A streaming ``max_by`` aggregate keyed by ``game_id`` keeps each game's
     latest report in the state store and, in update mode, emits only the
-    games a batch touched. Each batch then replaces those games in the
-    stored table (a new committed version: unchanged rows plus the touched
-    ones), so a late or replayed report never undoes a newer one.
+    games a batch touched. Each batch appends those rows as a delta of the
+    stored table, so a batch writes only its own games; every
+    ``compact_every``-th batch instead writes a new full version with all
+    deltas applied, which bounds the deltas a reader has to merge. Readers
+    apply the deltas by greatest ``file_row``, so a late or replayed report
+    never undoes a newer one, and a replayed batch only writes copies.
     """
+    if compact_every < 1:
+        raise ValueError("compact_every must be at least 1")
     reports = read_game_stream(spark, source_path, max_files_per_trigger)
     latest = (reports.groupBy("game_id")
               .agg(F.max_by(F.struct(*REPORT_COLS[1:]), "file_row").alias("r"))
               .select("game_id", "r.*"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = versions.read_latest(spark, target_path, TARGET_SCHEMA, before=batch_id)
         touched = batch.select(*REPORT_COLS)
-        ids = touched.select("game_id")
-        kept = current.join(ids, "game_id", "left_anti")
-        updated = _latest_in(current.join(ids, "game_id", "left_semi").unionByName(touched))
-        versions.write_version(kept.unionByName(updated), target_path, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            current = read_current_games(spark, target_path, before=batch_id)
+            versions.write_version(apply_reports(current, touched), target_path, batch_id)
+        else:
+            versions.write_version(touched, target_path, batch_id, kind=versions.DELTA)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(upsert),
          checkpoint_path, trigger)
-    return versions.read_latest(spark, target_path, TARGET_SCHEMA)
+    return read_current_games(spark, target_path)
 
 
 # --- live standings ------------------------------------------------------------

@@ -4,6 +4,7 @@ restart between arrivals."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.sources.schemas import league_schema
@@ -37,18 +38,35 @@ def _arrive(spark, rows, folder, files):
     _games(spark, rows).repartition(files).write.mode("append").parquet(folder)
 
 
-def test_merge_game_reports(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_merge_game_reports(spark, compact_every):
     root = tempfile.mkdtemp(prefix="merge-")
     args = (f"{root}/src", f"{root}/target", f"{root}/ckpt")
     _arrive(spark, FIRST, args[0], 2)
-    reports.merge_game_reports(spark, *args)
+    reports.merge_game_reports(spark, *args, compact_every=compact_every)
     _arrive(spark, SECOND, args[0], 3)
-    out = {r.game_id: r for r in reports.merge_game_reports(spark, *args).collect()}
+    out = {r.game_id: r for r in
+           reports.merge_game_reports(spark, *args, compact_every=compact_every).collect()}
     assert {g: r.file_row for g, r in out.items()} == {1: 9, 2: 7, 3: 11, 4: 8}
     assert out[2].wl_away == "l" and out[3].pts_away is None
     # a run without new files changes nothing
-    again = reports.merge_game_reports(spark, *args).collect()
+    again = reports.merge_game_reports(spark, *args, compact_every=compact_every).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in out.values())
+    # one file per batch: batches 0-4; only every compact_every-th writes the whole table
+    kinds = {r.version: r.kind for r in spark.read.parquet(f"{args[1]}/_commits").collect()}
+    assert kinds == {b: ("full" if (b + 1) % compact_every == 0 else "delta") for b in range(5)}
+
+
+def test_apply_reports_keeps_newer_stored_rows(spark):
+    schema = reports.TARGET_SCHEMA
+    current = spark.createDataFrame([(1, 9, 1, 2, "W", "L", "Final"),
+                                     (2, 4, 3, 4, "L", "W", "Final")], schema)
+    # a stale report of game 1 and a newer one of game 2, plus a new game 5
+    incoming = spark.createDataFrame([(1, 3, 0, 0, None, None, "Q1"),
+                                      (2, 6, 5, 4, "W", "L", "Final"),
+                                      (5, 1, None, None, None, None, "Q1")], schema)
+    got = {r.game_id: r.file_row for r in reports.apply_reports(current, incoming).collect()}
+    assert got == {1: 9, 2: 6, 5: 1}
 
 
 def test_live_standings(spark):
