@@ -32,28 +32,42 @@ def with_season_start(games: DataFrame) -> DataFrame:
     return games.withColumn("season_start", season_start())
 
 
-def _side_struct(side: str, other: str) -> Column:
-    pts_for = F.col(f"pts_{side}")
-    pts_against = F.col(f"pts_{other}")
-    return F.struct(
-        F.lit(side).alias("side"),
-        F.col(f"team_id_{side}").alias("team_id"),
-        F.col(f"team_abbreviation_{side}").alias("team_abbr"),
-        F.col(f"team_name_{side}").alias("team_name"),
-        pts_for.alias("pts_for"),
-        pts_against.alias("pts_against"),
-        (pts_for - pts_against).alias("diff"),
-        F.when(result_code(F.col(f"wl_{side}")) == "W", 1).otherwise(0).alias("win"),
-    )
+def _side_struct(side: str, other: str, available: set[str]) -> Column:
+    """The side's fields built from the per-side columns present for both
+    sides: ``team_id``, ``team_abbr``, ``team_name`` from their columns,
+    ``pts_for, pts_against, diff`` from the scores and ``win`` from the
+    results. A caller selects only the columns it needs, so nothing else is
+    read from the scan or carried through a shuffle."""
+    def has(prefix: str) -> bool:
+        return f"{prefix}_{side}" in available and f"{prefix}_{other}" in available
+
+    fields = [F.lit(side).alias("side")]
+    for prefix, name in (("team_id", "team_id"), ("team_abbreviation", "team_abbr"),
+                         ("team_name", "team_name")):
+        if has(prefix):
+            fields.append(F.col(f"{prefix}_{side}").alias(name))
+    if has("pts"):
+        pts_for = F.col(f"pts_{side}")
+        pts_against = F.col(f"pts_{other}")
+        fields += [pts_for.alias("pts_for"), pts_against.alias("pts_against"),
+                   (pts_for - pts_against).alias("diff")]
+    if has("wl"):
+        fields.append(F.when(result_code(F.col(f"wl_{side}")) == "W", 1).otherwise(0)
+                      .alias("win"))
+    return F.struct(*fields)
 
 
 def split_sides(games: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per game, one per side, in a single pass over ``games``.
 
-    ``keep`` lists game-level columns carried to both rows; they stay outside
-    the generated structs so filters on them still reach the scan.
+    The side fields are those whose columns ``games`` has (see
+    ``_side_struct``). ``keep`` lists game-level columns carried to both
+    rows; they stay outside the generated structs so filters on them still
+    reach the scan.
     """
-    sides = F.array(_side_struct("home", "away"), _side_struct("away", "home"))
+    available = set(games.columns)
+    sides = F.array(_side_struct("home", "away", available),
+                    _side_struct("away", "home", available))
     return games.select("game_id", *keep, F.inline(sides))
 
 
@@ -123,16 +137,17 @@ def select_season(game: DataFrame, preferred: int = 2021) -> DataFrame:
 
 
 def season_team_games(game: DataFrame, preferred: int = 2021,
-                      extra: tuple[str, ...] = ()) -> DataFrame:
+                      extra: tuple[str, ...] = (),
+                      fields: tuple[str, ...] = ("team_name", "pts", "wl")) -> DataFrame:
     """The per-side game log of the chosen season.
 
     Columns ``game_id, team, side, pts_for, pts_against, diff, win`` plus any
     ``extra`` game-level columns (such as ``game_date``); ``team`` is the
-    side's full team name.
+    side's full team name. ``fields`` names the per-side column prefixes to
+    read (add ``team_id`` or ``team_abbreviation`` for those fields).
     """
     cols = ["game_id", season_start().alias("season_start"),
-            *[f"{p}_{s}" for s in SIDES for p in
-              ("team_id", "team_abbreviation", "team_name", "pts", "wl")]]
+            *[f"{p}_{s}" for s in SIDES for p in fields]]
     extras = {"game_date": game_date().alias("game_date")}
     cols += [extras.get(e, F.col(e)) for e in extra]
     games = in_season(latest_reports(game).select(*cols), game, preferred)

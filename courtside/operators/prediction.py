@@ -228,7 +228,7 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
         F.count(F.lit(1)).alias("_n"), F.count("pie").alias("_n_pie"), *sums)
     sides = split_sides(latest_reports(game).select(
         "game_id", *keep, *[f"{p}_{s}" for s in ("home", "away") for p in
-                            ("team_id", "team_abbreviation", "team_name", "pts", "wl")]),
+                            ("team_id", "team_abbreviation")]),
         keep=keep).select("game_id", "side", "team_id", "team_abbr", *keep)
     listed = (inactives.select("game_id", "team_id", _name_part("first_name").alias("_fk"),
                                _name_part("last_name").alias("_lk"))

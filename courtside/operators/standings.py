@@ -10,10 +10,10 @@ from courtside.operators.games import SIDES, latest_reports, split_sides
 
 
 def _decided_sides(game: DataFrame) -> DataFrame:
+    """Side rows (team name and scores) of the games with both scores."""
     games = (latest_reports(game)
              .select("game_id", season_start().alias("season_start"),
-                     *[f"{p}_{s}" for s in SIDES for p in
-                       ("team_id", "team_abbreviation", "team_name", "pts", "wl")])
+                     *[f"{p}_{s}" for s in SIDES for p in ("team_name", "pts")])
              .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
     return split_sides(games, keep=("season_start",))
 
@@ -60,3 +60,52 @@ def head_to_head(game: DataFrame) -> DataFrame:
                  F.count_if(F.col("margin_a") < 0).alias("team_b_wins"),
                  F.avg("margin_a").alias("avg_margin_a"))
             .orderBy("team_a", "team_b"))
+
+
+def inactive_impact(game: DataFrame, inactives: DataFrame, attrs: DataFrame,
+                    k: int = 50) -> DataFrame:
+    """Per team id, over games with both scores: the record in games where
+    one of the league's ``k`` highest-impact players (by ``pie``, ties by
+    player id) was listed inactive for that team, beside the record in the
+    team's other games, and the gap between the two win rates.
+
+    A win is the own score being greater. Rates are exact ratios rounded half
+    away from zero to four places; a rate is NULL without games, and so is
+    the gap unless both kinds of game occurred.
+
+    The top-``k`` list is a bounded top-k (``k`` rows) and is broadcast, so
+    the listings are filtered inside each scan task; only the matching
+    (game, team) pairs, deduplicated map-side, meet the game log in a join.
+    """
+    top = F.broadcast(attrs.where(F.col("pie").isNotNull())
+                      .orderBy(F.desc("pie"), F.asc("id")).limit(k)
+                      .select(F.col("id").alias("player_id")))
+    star_out = (inactives.select("game_id", "team_id", "player_id")
+                .join(top, "player_id", "left_semi")
+                .select("game_id", "team_id").distinct()
+                .withColumn("_out", F.lit(True)))
+    # only the ids and scores are read: wider side rows would pull the name
+    # and result columns through the scan and the shuffle for nothing
+    games = (latest_reports(game)
+             .select("game_id", "team_id_home", "team_id_away", "pts_home", "pts_away")
+             .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
+    pair = F.array(*[F.struct(F.col(f"team_id_{own}").alias("team_id"),
+                              (F.col(f"pts_{own}") - F.col(f"pts_{other}")).alias("diff"))
+                     for own, other in (("home", "away"), ("away", "home"))])
+    sides = (games.select("game_id", F.inline(pair))
+             .join(star_out, ["game_id", "team_id"], "left"))
+    out, win = F.col("_out").isNotNull(), F.col("diff") > 0
+    per_team = (sides.groupBy("team_id")
+                .agg(F.count_if(out).alias("games_star_out"),
+                     F.count_if(out & win).alias("wins_star_out"),
+                     F.count_if(~out).alias("games_without"),
+                     F.count_if(~out & win).alias("wins_without")))
+    go, wo = F.col("games_star_out"), F.col("wins_star_out")
+    gw, ww = F.col("games_without"), F.col("wins_without")
+    return (per_team.select(
+                "team_id", "games_star_out", "wins_star_out",
+                round_ratio(wo, go, 4).cast("double").alias("win_pct_star_out"),
+                "games_without", "wins_without",
+                round_ratio(ww, gw, 4).cast("double").alias("win_pct_without"),
+                round_ratio(ww * go - wo * gw, gw * go, 4).cast("double").alias("gap"))
+            .orderBy(F.desc_nulls_last("gap"), "team_id"))

@@ -376,3 +376,9 @@ def team_payroll_history(spark, data_dir):
 def official_home_bias(spark, data_dir):
     return officials.official_home_bias(
         _t(spark, data_dir, "game_officials"), _t(spark, data_dir, "game"))
+
+
+def inactive_impact(spark, data_dir):
+    return standings.inactive_impact(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "game_inactive_players"),
+        _t(spark, data_dir, "player_attributes"))
