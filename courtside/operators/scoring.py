@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from courtside.functions import round_ratio
 from courtside.operators.games import latest_reports, split_sides
 
-_SIDE_COLS = tuple(f"{p}_{s}" for s in ("home", "away") for p in
-                   ("team_id", "team_abbreviation", "team_name", "pts", "wl"))
+def _side_cols(*prefixes: str) -> list[str]:
+    return [f"{p}_{s}" for s in ("home", "away") for p in prefixes]
 
 
-def _scored_sides(game: DataFrame, both_scores: bool) -> DataFrame:
-    games = latest_reports(game).select("game_id", "season", *_SIDE_COLS)
+_BY_NAME = ("team_abbreviation", "team_name", "pts")
+
+
+def _scored_sides(game: DataFrame, both_scores: bool,
+                  prefixes: tuple[str, ...] = _BY_NAME) -> DataFrame:
+    """Side rows with the season text, built from the ``prefixes`` per-side
+    columns only."""
+    games = latest_reports(game).select("game_id", "season", *_side_cols(*prefixes))
     if both_scores:
         games = games.where(F.col("pts_home").isNotNull()
                             & F.col("pts_away").isNotNull())
@@ -45,7 +51,7 @@ def season_scoring_by_franchise(game: DataFrame,
     unknown id). The join is left to adaptive execution, which broadcasts the
     franchise table once it has measured it to be small.
     """
-    per_team = (_scored_sides(game, both_scores=True)
+    per_team = (_scored_sides(game, both_scores=True, prefixes=("team_id", "pts"))
                 .groupBy("season", "team_id")
                 .agg(F.sum("pts_for").alias("_for"),
                      F.sum("pts_against").alias("_against"),
@@ -90,7 +96,7 @@ def best_differential_by_franchise(game: DataFrame, season: str = "2017") -> Dat
     games = (latest_reports(game)
              .where((F.col("season") == season) & F.col("pts_home").isNotNull()
                     & F.col("pts_away").isNotNull())
-             .select("game_id", *_SIDE_COLS))
+             .select("game_id", *_side_cols("team_id", "team_name", "pts")))
     per_team = (split_sides(games).groupBy("team_id", "team_name")
                 .agg(F.sum("diff").alias("_diff"),
                      F.count(F.lit(1)).alias("games_played")))
