@@ -12,7 +12,8 @@ from courtside.sources.tables import read_table
 ANALYSES = ["team_games", "home_away_split", "close_game_record", "offense_defense_rank", "recent_form",
             "officials_by_away_losses", "officials_by_away_loss_rate", "season_scoring_by_franchise",
             "roster_payroll", "salary_to_value", "latest_salary_per_player", "draft_class_by_salary",
-            "composite_team_score", "roster_features", "state_payroll_by_city", "busiest_season"]
+            "composite_team_score", "roster_features", "state_payroll_by_city", "busiest_season",
+            "inactive_impact", "season_standings", "official_home_bias"]
 
 
 def _plan(df):
@@ -36,6 +37,22 @@ def test_scan_reads_only_needed_columns(spark, sf_dir):
     assert "ReadSchema: struct<game_id:bigint>" in plan
 
 
+@pytest.mark.parametrize("name", ["home_away_split", "season_standings", "inactive_impact",
+                                  "season_scoring_by_franchise", "team_payroll_history"])
+def test_side_log_reads_only_the_side_columns_it_uses(spark, sf_dir, name):
+    game_scans = [line for line in _plan(getattr(jobs, name)(spark, sf_dir)).splitlines()
+                  if "FileScan parquet" in line and "game.parquet" in line]
+    assert game_scans
+    for scan in game_scans:
+        assert "team_abbreviation_home" not in scan and "team_abbreviation_away" not in scan
+
+
+def test_inactive_impact_filters_listings_by_a_broadcast_top_list(spark, sf_dir):
+    plan = _plan(jobs.inactive_impact(spark, sf_dir))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "TakeOrderedAndProject" in plan
+
+
 def test_filters_reach_the_scan(spark, sf_dir):
     plan = _plan(jobs.draft_class_by_impact(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(year_draft), EqualTo(year_draft,2018)" in plan
