@@ -109,3 +109,28 @@ def inactive_impact(game: DataFrame, inactives: DataFrame, attrs: DataFrame,
                 round_ratio(ww, gw, 4).cast("double").alias("win_pct_without"),
                 round_ratio(ww * go - wo * gw, gw * go, 4).cast("double").alias("gap"))
             .orderBy(F.desc_nulls_last("gap"), "team_id"))
+
+
+def home_advantage_by_season(game: DataFrame) -> DataFrame:
+    """Per season start year, over final reports with both scores: games,
+    home wins (home score greater), the home win rate and the mean home
+    margin, both exact ratios rounded half away from zero (four and two
+    places). A NULL season is its own row.
+
+    One grouping on the season with a map-side partial aggregate, so a
+    season holding most of the games costs no more than any other.
+    """
+    games = (latest_reports(game)
+             .select(season_start().alias("season_start"), "pts_home", "pts_away")
+             .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
+    per_season = (games.groupBy("season_start")
+                  .agg(F.count(F.lit(1)).alias("games"),
+                       F.count_if(F.col("pts_home") > F.col("pts_away")).alias("home_wins"),
+                       F.sum(F.col("pts_home") - F.col("pts_away")).alias("_margin")))
+    return (per_season.select(
+                "season_start", "games", "home_wins",
+                round_ratio(F.col("home_wins"), F.col("games"), 4).cast("double")
+                .alias("home_win_pct"),
+                round_ratio(F.col("_margin"), F.col("games"), 2).cast("double")
+                .alias("avg_home_margin"))
+            .orderBy(F.asc_nulls_last("season_start")))

@@ -382,3 +382,7 @@ def inactive_impact(spark, data_dir):
     return standings.inactive_impact(
         _t(spark, data_dir, "game"), _t(spark, data_dir, "game_inactive_players"),
         _t(spark, data_dir, "player_attributes"))
+
+
+def home_advantage_by_season(spark, data_dir):
+    return standings.home_advantage_by_season(_t(spark, data_dir, "game"))
