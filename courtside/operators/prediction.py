@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from courtside.functions import result_code
 from courtside.sources import versions
 from courtside.operators.games import latest_reports, split_sides
+from courtside.operators.lookups import broadcast_lookup
 
 SCORING_FEATURES = ("home_avg", "visitor_avg")
 ROSTER_FEATURES = ("home_avg_pts", "home_avg_ast", "home_avg_reb",
@@ -154,11 +155,11 @@ def franchise_matchups(team_attributes: DataFrame) -> DataFrame:
 
     The franchise table is a fixed list (one row per franchise, a few dozen),
     so the pairs are a few hundred rows whatever the size of the game data;
-    one copy is broadcast.
+    one copy is broadcast once its size is checked.
     """
     teams = team_attributes.select("abbreviation").where(F.col("abbreviation").isNotNull()).distinct()
     home = teams.select(F.col("abbreviation").alias("home_team"))
-    visitor = F.broadcast(teams.select(F.col("abbreviation").alias("visitor_team")))
+    visitor = broadcast_lookup(teams.select(F.col("abbreviation").alias("visitor_team")))
     return home.join(visitor, F.col("home_team") != F.col("visitor_team"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import round_ratio
+from courtside.operators.lookups import broadcast_lookup
 
 DEFAULT_SLUGS = ("2020-21", "2021-22")
 
@@ -88,15 +89,15 @@ def team_states_by_city(salary_teams: DataFrame, team_attributes: DataFrame,
 
     Only the distinct team names meet the distinct franchise cities (one per
     franchise), so the substring test runs as a small broadcast nested loop
-    with the city list broadcast; the salary rows then join back on the exact
-    name.
+    with the city list broadcast once its size is checked; the salary rows
+    then join back on the exact name.
     """
     spark = team_attributes.sparkSession
     states = _pairs(spark, city_states, "city string, state string").dropDuplicates(["city"])
     cities = (team_attributes.select("city").distinct()
               .join(states, "city", "left")
               .select("city", F.coalesce("state", "city").alias("state")).distinct())
-    return (salary_teams.join(F.broadcast(cities), F.col("name_team").contains(F.col("city")))
+    return (salary_teams.join(broadcast_lookup(cities), F.col("name_team").contains(F.col("city")))
             .select("name_team", "city", "state"))
 
 
@@ -141,15 +142,16 @@ def team_states_by_rules(salary_teams: DataFrame, rules=STATE_RULES) -> DataFram
     (in list order, or by ascending ``priority`` for a rule frame with
     ``priority, substring, state``) whose substring it contains.
 
-    Distinct team names meet the short rule list in a broadcast nested loop;
-    the winning rule per name is a small top-1 aggregate.
+    Distinct team names meet the rule list in a nested loop, broadcast when
+    the list's size is checked to be small; the winning rule per name is a
+    top-1 aggregate.
     """
     spark = salary_teams.sparkSession
     if not isinstance(rules, DataFrame):
         rules = spark.createDataFrame(
             [(i, sub, state) for i, (sub, state) in enumerate(rules)],
             "priority int, substring string, state string")
-    matches = salary_teams.join(F.broadcast(rules),
+    matches = salary_teams.join(broadcast_lookup(rules),
                                 F.col("name_team").contains(F.col("substring")))
     return (matches.groupBy("name_team")
             .agg(F.min_by("state", "priority").alias("state")))

@@ -88,3 +88,22 @@ def test_standardized_columns_have_mean_zero_and_unit_deviation(spark, odd_dir):
                   F.avg("z_diff").alias("md"), F.stddev_samp("z_diff").alias("sd")).first()
     assert abs(stats.m) < 1e-9 and abs(stats.s - 1) < 1e-9
     assert abs(stats.md) < 1e-9 and abs(stats.sd - 1) < 1e-9
+
+
+def test_lookup_broadcast_only_under_its_size_bound(spark):
+    from courtside.operators.lookups import broadcast_lookup
+
+    names = spark.createDataFrame([("North City Owls",), ("South Bay Hawks",)], "name string")
+    cities = spark.createDataFrame([("North City",), ("South Bay",), ("East Port",)], "city string")
+    cond = F.col("name").contains(F.col("city"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = names.join(broadcast_lookup(cities, max_rows=3), cond)
+        large = names.join(broadcast_lookup(cities, max_rows=2), cond)
+        assert "BroadcastNestedLoopJoin" in _plan(small)
+        assert "BroadcastNestedLoopJoin" not in _plan(large)
+        # both plans give the same rows
+        assert sorted(small.collect()) == sorted(large.collect())
+        assert len(small.collect()) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
