@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.text_arrays import TextChunk, text_chunks
+from courtside.session import new_run_folder
 
 
 def fold(key: str, folds: int) -> Column:
@@ -42,3 +43,12 @@ def map_text(docs: DataFrame, key: str, text: str, schema: str,
     key_type = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
             .mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder of the cluster's shared storage and read
+    it back: later steps start from the written table, also when executors
+    are lost, and do not compute it again."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

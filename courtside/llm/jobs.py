@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import fold
+from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
+from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.sources.tables import read_table
 
 
@@ -22,3 +23,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(docs, model)
     return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score",
                         "languages")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels outside
+    the held-out quarter. Documents of 0.7 and more are predicted good."""
+    stats = stored(with_statistics(read_table(spark, data_dir, "documents")), "quality-stats")
+    labels = (read_table(spark, data_dir, "labels").where(fold("doc_id", 4) != 2)
+              .select("doc_id", F.col("quality").alias("label")))
+    model = fit_quality(stats.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
+    return score_quality(stats, model).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
