@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
+from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.sources.tables import read_table
 
 
@@ -35,3 +36,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(stats, model).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labels outside
+    the held-out fifth. Documents of 0.5 and more are predicted toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs.where(fold("doc_id", 5) != 0), labels.where(fold("doc_id", 5) != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
