@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
+from courtside.llm.nearest import nearest_vectors
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.sources.tables import read_table
@@ -46,3 +47,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
