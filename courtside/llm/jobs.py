@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
+from courtside.llm.mixing import mix_sources
 from courtside.llm.nearest import nearest_vectors
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.sources.tables import read_table
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of every document, learned from the documents with a
@@ -53,3 +56,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, by word
+    count and source weights 5, 2 and 1 in turn."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", F.array("source").alias("sources"),
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
+    return mix_sources(sized).select("doc_id", F.col("size").cast("long").alias("size"), "source_size",
+                                     "target", "taken", "copies")
