@@ -6,6 +6,8 @@ with production parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
 from courtside.llm.mixing import mix_sources
 from courtside.llm.nearest import nearest_vectors
+from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.sources.tables import read_table
@@ -20,6 +23,12 @@ from courtside.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def packing_tokenizer() -> str:
+    """The packing tokenizer, from the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main language of every document, learned from the documents with a
     known language outside the held-out third."""
@@ -66,3 +75,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
     return mix_sources(sized).select("doc_id", F.col("size").cast("long").alias("size"), "source_size",
                                      "target", "taken", "copies")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"), packing_tokenizer())
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
