@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
 from courtside.llm.mixing import mix_sources
+from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.nearest import nearest_vectors
 from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
@@ -81,3 +82,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens."""
     packed = pack_documents(read_table(spark, data_dir, "documents"), packing_tokenizer())
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, five-word shingles
+    overlapping by three quarters or more; one of each group is kept."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
