@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from courtside.llm.frames import batch_columns, stored
 from courtside.llm.running import running_total
 from courtside.llm.text_arrays import text_chunks
-from courtside.llm.tokens import word_encoder
+from courtside.llm.tokens import piece_encoder
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = 2048,
@@ -40,7 +40,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.seterr(over="ignore")
-        encoder = word_encoder(shared.value)
+        encoder = piece_encoder(shared.value)
         for batch in batches:
             for chunk in text_chunks(batch.column(1), 4 << 20):
                 ids, begins = encoder.encode(chunk, last)
