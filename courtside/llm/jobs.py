@@ -18,6 +18,7 @@ from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.nearest import nearest_vectors
 from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
+from courtside.llm.rules import judge, text_counts
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.sources.tables import read_table
 
@@ -88,3 +89,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, five-word shingles
     overlapping by three quarters or more; one of each group is kept."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality rules' verdict on every document, with cutoffs certified
+    against the documents labelled good."""
+    counts = stored(text_counts(read_table(spark, data_dir, "documents")), "text-counts")
+    return judge(counts, read_table(spark, data_dir, "labels"))
