@@ -20,8 +20,11 @@ from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.llm.rules import judge, text_counts
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
+from courtside.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
 from courtside.sources.tables import read_table
 
+URL_RULES = [UrlRule(ALLOW, "org", "/"), UrlRule(BLOCK, "example.org", "/es/"),
+             UrlRule(BLOCK, "example.org", "/en/1"), UrlRule(ALLOW, "com", "/fr/"), UrlRule(BLOCK, "com", "/de/")]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -96,3 +99,9 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     against the documents labelled good."""
     counts = stored(text_counts(read_table(spark, data_dir, "documents")), "text-counts")
     return judge(counts, read_table(spark, data_dir, "labels"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by the listed rules and
+    what they teach about other URLs."""
+    return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
