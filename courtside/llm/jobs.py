@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
+from courtside.llm.licences import ordinary_paragraphs, scan_licences, train_licences
 from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.nearest import nearest_vectors
@@ -105,3 +106,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by the listed rules and
     what they teach about other URLs."""
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its family."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, train_licences(ordinary_paragraphs(docs)))
