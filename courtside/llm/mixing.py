@@ -14,7 +14,6 @@ import heapq
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from courtside.llm.frames import stored
 from courtside.llm.running import running_total
@@ -22,11 +21,6 @@ from courtside.llm.running import running_total
 # Sources and membership patterns are few next to documents; the flow over
 # them runs on the driver and is refused beyond this number.
 MAX_PATTERNS = 20_000
-# Documents per size class that may fill what whole shares leave open. The
-# gap left by a class is smaller than its next document, so all gaps together
-# never take more than three documents of the largest class, nor what then
-# remains more than three of the next.
-FILLERS = 4
 
 Source = str | None
 
@@ -107,6 +101,15 @@ def route(patterns: dict[tuple[Source, ...], int], quotas: dict[Source, int],
             edges[e ^ 1][1] += amount
 
 
+def _reach(size_class: int, classes: list[int]) -> int:
+    """Words that this size class may have to add so that a pattern gives its
+    share. Each class falls short by less than its next document. What larger
+    classes could not fill is less than two documents of the next larger one,
+    and the gaps of this class and below are less than two of its own."""
+    larger = [c for c in classes if c > size_class]
+    return (2 << min(larger) + 1 if larger else 0) + (4 << max(size_class, 0))
+
+
 def _fill_gaps(table: pa.Table) -> pa.Table:
     """Of one pattern's next documents, the larger first, take what fits into
     the words still missing. One more may run over if that ends nearer."""
@@ -165,6 +168,9 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
     targets = share_by_weight(sizes, {s: weights.get(s, 0) for s in names if weights.get(s, 0) > 0},
                               budget * sum(w for p, w in patterns.items() if p), max_repeats)
     taken = route(patterns, {s: round(t) for s, t in targets.items()}, max_repeats)
+    classes: dict[tuple[Source, ...], list[int]] = {}
+    for row in sums:
+        classes.setdefault(tuple(row.pattern), []).append(row.size_class)
     plan = []
     for row in sums:
         pattern = tuple(row.pattern)
@@ -172,9 +178,10 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
         copies, rest = divmod(taken[pattern], words) if words else (0, 0)
         first = pattern[0] if pattern else None
         plan.append((list(pattern), row.size_class, copies, rest, rest * row.words // max(words, 1),
-                     sizes.get(first, 0), float(targets.get(first, 0.0)) if pattern else 0.0))
+                     _reach(row.size_class, classes[pattern]), sizes.get(first, 0),
+                     float(targets.get(first, 0.0)) if pattern else 0.0))
     shares = docs.sparkSession.createDataFrame(
-        plan, "pattern array<string>, size_class int, base long, rest long, quota long, "
+        plan, "pattern array<string>, size_class int, base long, rest long, quota long, reach long, "
               "source_size long, target double")
     counted = running_total(rows, ["pattern", "size_class"], "draw", "row_id", "size", "position")
     drawn = stored(counted.join(F.broadcast(shares), ["pattern", "size_class"]).withColumn(
@@ -182,10 +189,9 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
     missing = (drawn.groupBy("pattern").agg(
         (F.max("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
         .where("missing > 0"))
-    order = Window.partitionBy("pattern", "size_class").orderBy("position", "row_id")
-    spare = (drawn.where(~F.col("extra") & (F.col("size") > 0))
-             .select("pattern", "size_class", "position", "row_id", "size", F.row_number().over(order).alias("n"))
-             .where(F.col("n") <= FILLERS))
+    spare = (drawn.where(~F.col("extra") & (F.col("size") > 0)
+                         & (F.col("position") - F.col("size") < F.col("quota") + F.col("reach")))
+             .select("pattern", "size_class", "position", "row_id", "size"))
     fillers = (spare.join(missing, "pattern").groupBy("pattern").applyInArrow(_fill_gaps, "row_id long")
                .withColumn("fills", F.lit(1)))
     copies = F.when(F.col("size") > 0, F.col("base") + F.col("extra").cast("int") + F.coalesce("fills", F.lit(0)))
