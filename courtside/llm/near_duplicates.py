@@ -24,14 +24,18 @@ from courtside.llm.components import connected_components
 from courtside.llm.frames import batch_columns, map_text, stored
 from courtside.llm.text_arrays import (TextChunk, find_words, lower_ascii, mix, row_shingles,
                                        span_hashes, text_chunks)
+from courtside.operators.lookups import broadcast_lookup
 
 SHINGLE_WORDS = 5
-# 50 bands of 5 bins: of the pairs with a similarity of 0.75, one in 700,000
+# 32 bands of 4 bins: of the pairs with a similarity of 0.75, one in 190,000
 # shares no band.
-BANDS, BAND_BINS = 50, 5
+BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
-# Members of one bucket, or of one star, that a task compares together
+# Documents that are compared together in one place, on average
 BLOCK = 256
+# Ids of candidate documents that are broadcast to pick their texts; beyond
+# this number the texts are shuffled to them
+MAX_FILTER_IDS = 1_000_000
 _ROUND = np.uint64(0xA0761D6478BD642F)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -67,7 +71,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
 
 def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Per document: ``n_shingles``, two checksums that tell its set from all
-    others, its ``bands`` and a byte of each bin (``trace``)."""
+    others, and its ``bands``."""
     def compute(chunk: TextChunk) -> dict[str, np.ndarray | pa.Array]:
         sets = shingle_sets(chunk)
         table = sketches(sets)
@@ -76,17 +80,12 @@ def sketched(docs: DataFrame, key: str, text: str) -> DataFrame:
             bands = mix(bands * _ROUND + table[:, k::BAND_BINS])
         full = np.array([len(s) > 0 for s in sets])
         ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
-        trace = mix(table).astype(np.uint8)
-        places = np.arange(len(sets) + 1, dtype=np.int32) * BINS
         return {"n_shingles": np.array([len(s) for s in sets], np.int64),
                 "sum_a": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                 "sum_b": np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[full].ravel().view(np.int64))),
-                "trace": pa.Array.from_buffers(pa.binary(), len(sets), [
-                    None, pa.py_buffer(places.tobytes()), pa.py_buffer(trace.tobytes())])}
+                "bands": pa.ListArray.from_arrays(pa.array(ends), pa.array(bands[full].ravel().view(np.int64)))}
 
-    return map_text(docs, key, text, "n_shingles long, sum_a long, sum_b long, bands array<long>, trace binary",
-                    compute)
+    return map_text(docs, key, text, "n_shingles long, sum_a long, sum_b long, bands array<long>", compute)
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -124,29 +123,89 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFram
             .select("a", "id", "text").mapInArrow(compare, "a long, b long"))
 
 
-def _alike_by_trace(percent: int):
-    """Pairs of one tile (two blocks of a bucket) that lie in different
-    components and whose sketches allow a link."""
-    # five standard deviations below the threshold, for a byte a bin
-    share = percent / 100
-    least = BINS * (share - 5 * (share * (1 - share) / BINS) ** 0.5)
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections between two lists of sets, as products of
+    membership matrices over the items that more than one set has."""
+    items = np.concatenate([*left, *right])
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(s) for s in [*left, *right]])
+    _, which, count = np.unique(items, return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1
+    held = count[which] > 1
+    owner, column = owner[held], column[which[held]]
+    total = np.zeros((len(left), len(right)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+        a, b = np.searchsorted(column, [first, first + 8192])
+        table = np.zeros((len(left) + len(right), 8192), np.float32)
+        table[owner[a:b], column[a:b] - first] = 1
+        total += table[:len(left)] @ table[len(left):].T
+    return total
 
+
+def _links_of_tile(percent: int):
+    """Compares all documents of one block with all of another and returns a
+    link for each two components that turn out to be one."""
     def find(table: pa.Table) -> pa.Table:
-        ids, component = table["id"].to_numpy(), table["component"].to_numpy()
-        side, tile = table["block"].to_numpy(), (table["low"][0].as_py(), table["high"][0].as_py())
-        trace = np.frombuffer(b"".join(table["trace"].to_pylist()), np.uint8).reshape(len(ids), BINS)
-        right = np.flatnonzero(side == tile[1])
-        found = []
-        for i in np.flatnonzero(side == tile[0]).tolist():
-            others = right[(component[right] != component[i])]
-            if tile[0] == tile[1]:
-                others = others[ids[others] > ids[i]]
-            alike = others[(trace[others] == trace[i]).sum(1) >= least]
-            found.append(np.column_stack([np.full(len(alike), ids[i]), ids[alike]]))
-        pairs = np.sort(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=1)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return find
+        ids, component, block = (table[c].to_numpy() for c in ("id", "component", "block"))
+        texts = table["text"].combine_chunks()
+        sets = [items for chunk in text_chunks(texts) for items in shingle_sets(chunk)]
+        rows, columns = (np.flatnonzero(block == table[side][0].as_py()) for side in ("low", "high"))
+        overlap = _overlaps([sets[i] for i in rows], [sets[i] for i in columns])
+        sizes = np.array([len(s) for s in sets])
+        union = sizes[rows][:, None] + sizes[columns] - overlap
+        alike = (100 * overlap >= percent * union) & (component[rows][:, None] != component[columns])
+        joined: dict[int, int] = {}
+
+        def root(c: int) -> int:
+            while c in joined:
+                c = joined[c]
+            return c
+
+        links = []
+        for i, j in np.argwhere(alike).tolist():
+            x, y = root(int(component[rows[i]])), root(int(component[columns[j]]))
+            if x != y:
+                joined[x] = y
+                links.append((int(ids[rows[i]]), int(ids[columns[j]])))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    def quietly(table: pa.Table) -> pa.Table:
+        with np.errstate(over="ignore"):
+            return find(table)
+
+    return quietly
+
+
+def _tiles(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """Deal the members of buckets that hold several components to tiles, the
+    pairs of blocks that have to be compared.
+
+    Members of the centre's component form blocks of their own, which are only
+    compared with the other members: in a large group with few strangers, the
+    work grows with its size and not with the square. Buckets with the same
+    members count once.
+    """
+    named = components.withColumnRenamed("component", "found")
+    of_centre = named.select(F.col("id").alias("a"), F.col("found").alias("main"))
+    members = (crowded.where("members > 2").join(named, "id", "left").join(of_centre, "a", "left")
+               .select("bucket", "id", F.coalesce("found", "id").alias("component"), F.coalesce("main", "a").alias("main"))
+               .withColumn("stranger", (F.col("component") != F.col("main")).cast("int")))
+    split = (members.groupBy("bucket").agg(
+        F.sum("stranger").alias("strangers"), F.sum(1 - F.col("stranger")).alias("others"),
+        F.sum(F.xxhash64("id") % (1 << 40)).alias("same"), F.sum(F.xxhash64("id", F.lit(1)) % (1 << 40)).alias("members"))
+        .where("strangers > 0").dropDuplicates(["same", "members"])
+        .select("bucket", F.ceil(F.col("strangers") / BLOCK).cast("int").alias("few"),
+                F.ceil(F.col("others") / BLOCK).cast("int").alias("many")))
+    draw = F.xxhash64("id")
+    return (members.join(split, "bucket")
+            .withColumn("block", F.when(F.col("stranger") == 1, F.pmod(draw, "few"))
+                        .otherwise(F.col("few") + F.pmod(draw, "many")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(
+                F.lit(0), F.col("few") - 1 + F.when(F.col("stranger") == 1, F.col("many")).otherwise(0))))
+            .select("bucket", "id", "component", "block", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -158,47 +217,52 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     number; rows that repeat one share its result.
 
     Documents with equal sets form one class, and only a representative goes
-    on. In every bucket (a band value), members are first compared with the
-    smallest id. Buckets that still hold several components are then compared
-    throughout, block by block: sketches rule out most pairs and the rest are
-    checked in full. So no group is expanded into pairs, yet no link between
-    components is missed but by the odds of the sketches. Documents without
-    words, or with a null text, stay alone, and so do rows with a null key.
+    on. Every bucket (a band value) has a centre, its smallest id. A document
+    is first compared with the centre that it shares most buckets with, then
+    with those centres that are still in other components. Buckets that hold
+    several components even then are compared throughout, block by block, and
+    only links between components are returned. So no group is expanded into
+    pairs, yet no link between components is missed but by
+    the odds of the sketches. Documents without words, or with a null text,
+    stay alone. Rows with a null key take no part: they have no component and
+    are kept.
     """
     slim = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     whole = ["n_shingles", "sum_a", "sum_b"]
     rows = stored(sketched(slim, "id", "text"), "sketches")
     full = rows.where("n_shingles > 0 AND id IS NOT NULL")
     classes = stored(full.groupBy(*whole).agg(F.min("id").alias("first")), "classes")
-    firsts = rows.select("id", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-    banded = firsts.dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket"))
+    firsts = (rows.select("id", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+              .dropDuplicates(["id"]))
+    banded = firsts.select("id", F.explode("bands").alias("bucket"))
     centres = (banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("members"))
                .where("members > 1"))
     crowded = stored(banded.join(centres, "bucket"), "buckets")
+    taking_part = crowded.select("id").distinct()
+    texts = stored(slim.join(broadcast_lookup(taking_part, MAX_FILTER_IDS), "id", "left_semi"), "candidates")
+
+    stars = stored(crowded.where("id <> a").groupBy("a", F.col("id").alias("b")).agg(F.count("bucket").alias("shared")),
+                   "stars")
+    nearest = stars.groupBy("b").agg(F.max(F.struct("shared", -F.col("a"))).alias("top")).select(
+        (-F.col("top.col2")).alias("a"), "b")
+    links = stored(confirmed_links(stored(nearest, "pairs"), texts, percent), "links")
+    components = connected_components(links)
+
+    def component_of(df: DataFrame, column: str, name: str) -> DataFrame:
+        own = components.select(F.col("id").alias(column), F.col("component").alias(name))
+        return df.join(own, column, "left").withColumn(name, F.coalesce(name, column))
 
-    stars = crowded.where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = stored(confirmed_links(stars, slim, percent), "links")
+    apart = component_of(component_of(stars, "a", "x"), "b", "y").where("x <> y").select("a", "b")
+    links = links.unionByName(stored(confirmed_links(stored(apart, "pairs"), texts, percent), "links"))
     components = connected_components(links)
 
-    # buckets in which the star left more than one component
-    members = crowded.where("members > 2").join(components, "id", "left").select(
-        "bucket", "id", "members", F.coalesce("component", "id").alias("component"))
-    split = (members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("bucket"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (members.join(split, "bucket", "left_semi")
-             .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-             .join(rows.select("id", "trace").dropDuplicates(["id"]), "id")
-             .select("bucket", "low", "high", "block", "id", "component", "trace"))
-    rest = dealt.groupBy("bucket", "low", "high").applyInArrow(_alike_by_trace(percent), "a long, b long").distinct()
-    more = stored(confirmed_links(stored(rest, "pairs"), slim, percent), "links")
-    components = connected_components(links.unionByName(more))
+    more = (_tiles(crowded, components).join(texts, "id").groupBy("bucket", "low", "high")
+            .applyInArrow(_links_of_tile(percent), "a long, b long"))
+    components = connected_components(links.unionByName(stored(more, "links")))
 
     named = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         *whole, F.coalesce("component", "first").alias("component_id"))
     grouped = rows.select("id", *whole).join(named, whole, "left")
-    component = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("id"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return grouped.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"),
                           F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
