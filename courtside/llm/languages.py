@@ -170,4 +170,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     found = map_text(lettered, key, text, "languages array<struct<lang:string,share:double>>", compute)
     top = F.try_element_at("languages", F.lit(1))
     return found.select(key, "languages", F.coalesce(top["lang"], F.lit(UNDETERMINED)).alias("lang_pred"),
-                        F.coalesce(F.least(top["share"], F.lit(1.0)), F.lit(0.0)).alias("score"))
+                        F.when(top.isNull(), 0.0).otherwise(F.least(top["share"], F.lit(1.0))).alias("score"))
