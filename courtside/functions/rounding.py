@@ -28,7 +28,3 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     value = (signed.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal(38,{places})")
     return F.when(den > 0, value)
 
-
-def round_value(value: Column, places: int) -> Column:
-    """Round an exact decimal half away from zero (Spark's decimal HALF_UP)."""
-    return F.round(value, places)

@@ -13,23 +13,34 @@ from courtside.functions import (
 SIDES = ("home", "away")
 
 
+def is_loaded(game: DataFrame) -> bool:
+    """Whether ``game`` is a stored table of final games, which the league
+    load writes with one row per game and a typed ``season_start``. Raw
+    reports have no such column."""
+    return "season_start" in game.columns
+
+
 def latest_reports(game: DataFrame) -> DataFrame:
     """Each game's report with the greatest ``file_row``.
 
     A later report of a game replaces every earlier one, even when it has
     fewer values. One shuffle on ``game_id``; Spark applies the top-1 limit
     inside each map task before the shuffle (window group limit), so repeated
-    reports are thinned out early. Rows equal in ``file_row`` are copies.
+    reports are thinned out early. Rows equal in ``file_row`` are copies. A
+    loaded table is returned as it is.
     """
+    if is_loaded(game):
+        return game
     w = Window.partitionBy("game_id").orderBy(F.col("file_row").desc())
     return (game.withColumn("_report_rank", F.row_number().over(w))
             .where(F.col("_report_rank") == 1)
             .drop("_report_rank"))
 
 
-def with_season_start(games: DataFrame) -> DataFrame:
-    """Add ``season_start`` from ``season_id`` or the ``season`` text."""
-    return games.withColumn("season_start", season_start())
+def season_of(game: DataFrame) -> Column:
+    """The season start year of each row of ``game``, from the stored column
+    if there is one, so that filters on it choose partitions."""
+    return F.col("season_start") if is_loaded(game) else season_start()
 
 
 def _side_struct(side: str, other: str, available: set[str]) -> Column:
@@ -80,7 +91,7 @@ def team_games(game: DataFrame) -> DataFrame:
     included). No game is dropped.
     """
     games = latest_reports(game).select(
-        "game_id", "season", season_start().alias("season_start"),
+        "game_id", "season", season_of(game).alias("season_start"),
         game_date().alias("game_date"),
         *[f"{p}_{s}" for s in SIDES for p in
           ("team_id", "team_abbreviation", "team_name", "pts", "wl")])
@@ -93,7 +104,7 @@ def team_games(game: DataFrame) -> DataFrame:
 def season_of_games(game: DataFrame) -> DataFrame:
     """One row per game: ``game_id, season_id, season, season_start``."""
     return latest_reports(game).select(
-        "game_id", "season_id", "season", season_start().alias("season_start"))
+        "game_id", "season_id", "season", season_of(game).alias("season_start"))
 
 
 def dates_of_games(game: DataFrame) -> DataFrame:
@@ -106,12 +117,13 @@ def target_season(game: DataFrame, preferred: int = 2021) -> DataFrame:
     final report has it, else the greatest non-NULL one; NULL when no game
     has a season.
 
-    Reads the raw reports: each game's latest season comes from a
-    ``max_by`` hash aggregate over three narrow columns (partial aggregation
-    thins repeated reports before the shuffle), then one global aggregate.
+    From raw reports, each game's latest season comes from a ``max_by`` hash
+    aggregate over three narrow columns (partial aggregation thins repeated
+    reports before the shuffle), then one global aggregate. A loaded table
+    only needs its partition column.
     """
-    per_game = (game.groupBy("game_id")
-                .agg(F.max_by(season_start(), "file_row").alias("season_start")))
+    per_game = game.select("season_start") if is_loaded(game) else (
+        game.groupBy("game_id").agg(F.max_by(season_start(), "file_row").alias("season_start")))
     s = F.col("season_start")
     return per_game.agg(
         F.coalesce(F.max(F.when(s == preferred, s)), F.max(s)).alias("target"))
@@ -122,12 +134,10 @@ def in_season(games: DataFrame, game: DataFrame, preferred: int = 2021) -> DataF
     season is the chosen one of the raw reports ``game`` (see
     ``target_season``).
 
-    The target is a one-row aggregate, so broadcasting it is always safe; the
-    join then runs as a filter inside each task.
+    The target is a scalar subquery, so the filter runs inside each task, and
+    on a loaded table it chooses the partitions to read.
     """
-    target = F.broadcast(target_season(game, preferred))
-    return (games.join(target, games["season_start"] == target["target"])
-            .drop("target"))
+    return games.where(F.col("season_start") == target_season(game, preferred).scalar())
 
 
 def select_season(game: DataFrame, preferred: int = 2021) -> DataFrame:
@@ -146,7 +156,7 @@ def season_team_games(game: DataFrame, preferred: int = 2021,
     side's full team name. ``fields`` names the per-side column prefixes to
     read (add ``team_id`` or ``team_abbreviation`` for those fields).
     """
-    cols = ["game_id", season_start().alias("season_start"),
+    cols = ["game_id", season_of(game).alias("season_start"),
             *[f"{p}_{s}" for s in SIDES for p in fields]]
     extras = {"game_date": game_date().alias("game_date")}
     cols += [extras.get(e, F.col(e)) for e in extra]
@@ -172,7 +182,7 @@ def clean_games(game: DataFrame) -> DataFrame:
     """One typed, final row per game, ready to store partitioned by season."""
     return latest_reports(game).select(
         "game_id", "file_row",
-        season_start().alias("season_start"),
+        season_of(game).alias("season_start"),
         game_date().alias("game_date"),
         "team_id_home", "team_abbreviation_home", "team_name_home",
         "team_id_away", "team_abbreviation_away", "team_name_away",

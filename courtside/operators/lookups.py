@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.session import ensure_checkpoint_dir
+
 # Rows a lookup side (franchise cities, name rules, franchise codes) may have
 # and still be copied to every executor: a few megabytes of short strings.
 MAX_BROADCAST_ROWS = 100_000
@@ -22,3 +24,12 @@ def broadcast_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def computed_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A lookup derived from a large table (means per team, states per team
+    name): computed once, kept in the shared folder and broadcast if its size
+    allows. Joining it as a plain frame would let the planner, which cannot
+    know how few groups there are, shuffle the large side on the group key."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return broadcast_lookup(df.checkpoint(), max_rows)

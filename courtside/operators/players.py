@@ -61,15 +61,16 @@ def team_player_value(attrs: DataFrame, k: int = 5) -> DataFrame:
 
 
 def salary_to_value(salary: DataFrame, attrs: DataFrame, team_attributes: DataFrame,
-                    k: int = 10, aliases=None) -> DataFrame:
+                    k: int = 10, aliases=None, season: int | None = None) -> DataFrame:
     """Teams by on-roster payroll per unit of mean player impact, cheapest
-    first.
+    first, for the latest contract season or the one that starts in
+    ``season``.
 
     Salary team names are full names and snapshot teams are nicknames; they
     meet through the franchise table (``city + ' ' + nickname``). Unmatched
     teams drop out.
     """
-    payroll = apply_aliases(on_roster_payroll(salary), "name_team", aliases)
+    payroll = apply_aliases(on_roster_payroll(salary, season), "name_team", aliases)
     names = team_attributes.select(
         F.concat("city", F.lit(" "), "nickname").alias("name_team"),
         F.col("nickname").alias("team_name")).distinct()
@@ -147,3 +148,41 @@ def draft_class_by_impact(draft: DataFrame, attrs: DataFrame, year: int = 2018,
             .orderBy(F.desc("pie"), F.asc_nulls_last("draft_position"),
                      F.asc_nulls_last("name_player"))
             .limit(k))
+
+
+def player_profiles(player: DataFrame, attrs: DataFrame, draft: DataFrame,
+                    salary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each player with team, draft pick and contracts, and the contracts set
+    aside because they fit no player or several.
+
+    Snapshots and picks join on the player id; of several picks the earliest
+    counts. Contracts carry names only and fit the players with the same name
+    key; repeated contract rows count once. A player is ``matched`` if the
+    contracts fit nobody else, ``shared`` if they do, and ``none`` without
+    any; only matched players get a number and a sum of contracts. Both sides
+    are counted per key before they meet.
+
+    Returns the profiles, one per player row, and the contracts with a
+    ``reason``: ``no player`` or ``several players``.
+    """
+    key = lambda name: F.nullif(name_key(name), F.lit(""))
+    contracts = salary.distinct().withColumn("name_key", key("name_player"))
+    value = contracts.where("name_key IS NOT NULL").groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("_contracts"), F.sum("value").cast("decimal(22,2)").alias("_value"))
+    named = player.select(F.col("id").alias("player_id"), "full_name", key("full_name").alias("name_key"))
+    bearers = named.where("name_key IS NOT NULL").groupBy("name_key").agg(F.count(F.lit(1)).alias("_players"))
+    picks = (draft.where("id_player IS NOT NULL").groupBy(F.col("id_player").alias("player_id"))
+             .agg(F.min(F.struct("year_draft", "number_pick_overall")).alias("_pick")))
+    snapshots = attrs.select(F.col("id").alias("player_id"), "team_id", "rosterstatus")
+    match = (F.when(F.col("_contracts").isNull(), "none").when(F.col("_players") > 1, "shared").otherwise("matched"))
+    matched = F.col("contract_match") == "matched"
+    profiles = (named.join(snapshots, "player_id", "left").join(picks, "player_id", "left")
+                .join(bearers.join(value, "name_key"), "name_key", "left").withColumn("contract_match", match)
+                .select("player_id", "full_name", "team_id", "rosterstatus", "_pick.year_draft",
+                        "_pick.number_pick_overall", "contract_match",
+                        F.when(matched, F.col("_contracts")).otherwise(0).cast("bigint").alias("contracts"),
+                        F.when(matched, F.col("_value")).alias("contract_value")))
+    aside = (contracts.join(bearers, "name_key", "left").where("_players IS NULL OR _players > 1")
+             .withColumn("reason", F.when(F.col("_players").isNull(), "no player").otherwise("several players"))
+             .drop("name_key", "_players"))
+    return profiles, aside

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from courtside.functions import result_code
 from courtside.sources import versions
 from courtside.operators.games import latest_reports, split_sides
-from courtside.operators.lookups import broadcast_lookup
+from courtside.operators.lookups import broadcast_lookup, computed_lookup
 
 SCORING_FEATURES = ("home_avg", "visitor_avg")
 ROSTER_FEATURES = ("home_avg_pts", "home_avg_ast", "home_avg_reb",
@@ -33,8 +33,7 @@ _STATS = ("pts", "ast", "reb", "pie")
 def _scored_games(game: DataFrame) -> DataFrame:
     return (latest_reports(game)
             .select("game_id", "team_abbreviation_home", "team_abbreviation_away",
-                    "team_id_home", "team_id_away", "team_name_home", "team_name_away",
-                    "pts_home", "pts_away", "wl_home", "wl_away")
+                    "pts_home", "pts_away")
             .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
 
 
@@ -60,7 +59,7 @@ def scoring_features(game: DataFrame) -> DataFrame:
     is 0) and the whole-history means of both teams (which include the
     labelled game itself)."""
     games = _scored_games(game)
-    profile = team_scoring_profile(game)
+    profile = computed_lookup(team_scoring_profile(game))
     home = profile.select(F.col("team").alias("home_team"), "home_avg")
     visitor = profile.select(F.col("team").alias("visitor_team"), "visitor_avg")
     return (games.select("game_id", F.col("team_abbreviation_home").alias("home_team"),
@@ -219,18 +218,21 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
     Joining every game to its whole roster would produce games x roster rows.
     Instead the roster totals are computed once per abbreviation, and each
     game subtracts the totals of its few distinct inactive roster players. A
-    side with no roster rows gives no row; means are 0 when nobody remains.
+    game where either side has no roster rows is left out; means are 0 when
+    nobody remains.
     """
     roster = attrs.select(F.col("team_abbreviation").alias("team_abbr"),
                           _name_part("first_name").alias("_fk"),
                           _name_part("last_name").alias("_lk"), *_STATS)
     sums = [F.sum(s).alias(f"_s_{s}") for s in _STATS]
-    totals = roster.groupBy("team_abbr").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("pie").alias("_n_pie"), *sums)
-    sides = split_sides(latest_reports(game).select(
-        "game_id", *keep, *[f"{p}_{s}" for s in ("home", "away") for p in
-                            ("team_id", "team_abbreviation")]),
-        keep=keep).select("game_id", "side", "team_id", "team_abbr", *keep)
+    totals = computed_lookup(roster.groupBy("team_abbr").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("pie").alias("_n_pie"), *sums))
+    games = latest_reports(game).select("game_id", *keep, *[f"{p}_{s}" for s in ("home", "away") for p in
+                                                            ("team_id", "team_abbreviation")])
+    for side in ("home", "away"):
+        games = games.join(totals.select(F.col("team_abbr").alias(f"team_abbreviation_{side}")),
+                           f"team_abbreviation_{side}", "left_semi")
+    sides = split_sides(games, keep=keep).select("game_id", "side", "team_id", "team_abbr", *keep)
     listed = (inactives.select("game_id", "team_id", _name_part("first_name").alias("_fk"),
                                _name_part("last_name").alias("_lk"))
               .distinct())

@@ -127,3 +127,47 @@ def validate_player_attributes(attrs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Audit player snapshots: ``(violations, quarantine)`` as in
     ``validate_game_reports``, with five rules."""
     return _rule_audit(attrs, player_attribute_rules())
+
+
+# Every id by which one league table refers to another: table, column, and
+# the table and column that must hold the value.
+LEAGUE_REFERENCES = (
+    ("game", "team_id_home", "team_attributes", "id"),
+    ("game", "team_id_away", "team_attributes", "id"),
+    ("game_inactive_players", "team_id", "team_attributes", "id"),
+    ("player_attributes", "team_id", "team_attributes", "id"),
+    ("draft", "id_team", "team_attributes", "id"),
+    ("team_history", "id", "team_attributes", "id"),
+    ("game_officials", "game_id", "game", "game_id"),
+    ("game_inactive_players", "game_id", "game", "game_id"),
+    ("game_inactive_players", "player_id", "player", "id"),
+    ("player_attributes", "id", "player", "id"),
+    ("draft", "id_player", "player", "id"),
+)
+
+
+def check_references(tables: dict[str, DataFrame],
+                     references=LEAGUE_REFERENCES) -> tuple[DataFrame, dict[tuple[str, str], DataFrame]]:
+    """Count, per reference, the rows whose id leads nowhere, and the rows
+    themselves.
+
+    Returns ``table_name, column_name, parent_table, rows_checked,
+    orphan_rows, orphan_ids`` for every reference, and by table and column the
+    orphan rows with the reference they break. NULL refers to nothing and is
+    never an orphan. Rows are counted per id before ids meet their parents,
+    so an id with very many rows costs no more than another.
+    """
+    counts, orphans = [], {}
+    for table, column, parent, parent_column in references:
+        known = tables[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
+        ids = tables[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        lost = F.col("_known").isNull()
+        counts.append(ids.join(known.withColumn("_known", F.lit(True)), column, "left").agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_checked"),
+            F.coalesce(F.sum(F.when(lost, F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(lost).alias("orphan_ids")).select(
+                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                F.lit(parent).alias("parent_table"), "rows_checked", "orphan_rows", "orphan_ids"))
+        orphans[table, column] = (tables[table].where(F.col(column).isNotNull()).join(known, column, "left_anti")
+                                  .withColumn("broken_reference", F.lit(f"{column} -> {parent}.{parent_column}")))
+    return reduce(DataFrame.unionByName, counts), orphans

@@ -12,6 +12,7 @@ WITH g AS (SELECT * FROM game QUALIFY row_number() OVER (PARTITION BY game_id OR
       AND lower(trim(i.last_name)) = lower(trim(a.last_name)))
 ), rostered AS (
   SELECT DISTINCT s.game_id, s.side FROM sides s JOIN player_attributes a ON a.team_abbreviation = s.abbr
+  QUALIFY count(DISTINCT s.side) OVER (PARTITION BY s.game_id) = 2
 )
 SELECT r.game_id, r.side, COALESCE(avg(pts), 0.0) AS avg_pts, COALESCE(avg(ast), 0.0) AS avg_ast,
   COALESCE(avg(reb), 0.0) AS avg_reb, COALESCE(avg(pie), 0.0) AS avg_pie

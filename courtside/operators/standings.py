@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import round_ratio, season_start
-from courtside.operators.games import SIDES, latest_reports, split_sides
+from courtside.functions import game_date, round_ratio
+from courtside.operators.games import SIDES, latest_reports, season_of, split_sides
 
 
 def _decided_sides(game: DataFrame) -> DataFrame:
     """Side rows (team name and scores) of the games with both scores."""
     games = (latest_reports(game)
-             .select("game_id", season_start().alias("season_start"),
+             .select("game_id", season_of(game).alias("season_start"),
                      *[f"{p}_{s}" for s in SIDES for p in ("team_name", "pts")])
              .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
     return split_sides(games, keep=("season_start",))
@@ -121,7 +123,7 @@ def home_advantage_by_season(game: DataFrame) -> DataFrame:
     season holding most of the games costs no more than any other.
     """
     games = (latest_reports(game)
-             .select(season_start().alias("season_start"), "pts_home", "pts_away")
+             .select(season_of(game).alias("season_start"), "pts_home", "pts_away")
              .where(F.col("pts_home").isNotNull() & F.col("pts_away").isNotNull()))
     per_season = (games.groupBy("season_start")
                   .agg(F.count(F.lit(1)).alias("games"),
@@ -134,3 +136,74 @@ def home_advantage_by_season(game: DataFrame) -> DataFrame:
                 round_ratio(F.col("_margin"), F.col("games"), 2).cast("double")
                 .alias("avg_home_margin"))
             .orderBy(F.asc_nulls_last("season_start")))
+
+
+def absence_spells(game: DataFrame, inactives: DataFrame) -> DataFrame:
+    """Runs of consecutive games that a player missed for a team.
+
+    A team's games of a season are numbered by date, then id. Of the games a
+    player is listed for, those whose number minus their place in the player's
+    own list agree belong to one spell. Games without a season or a date are
+    left out, and repeated listings count once.
+    """
+    games = (latest_reports(game)
+             .select("game_id", season_of(game).alias("season_start"), game_date().alias("game_date"),
+                     "team_id_home", "team_id_away")
+             .where(F.col("season_start").isNotNull() & F.col("game_date").isNotNull()))
+    order = Window.partitionBy("team_id", "season_start").orderBy("game_date", "game_id")
+    schedule = (split_sides(games, keep=("season_start", "game_date")).drop("side").distinct()
+                .withColumn("n", F.row_number().over(order)))
+    missed = inactives.select("game_id", "team_id", "player_id").distinct().join(schedule, ["game_id", "team_id"])
+    whose = ["player_id", "team_id", "season_start"]
+    spell = F.col("n") - F.row_number().over(Window.partitionBy(*whose).orderBy("n"))
+    return (missed.withColumn("spell", spell).groupBy(*whose, "spell")
+            .agg(F.min_by("game_id", "n").alias("first_game_id"), F.min("game_date").alias("first_date"),
+                 F.max("game_date").alias("last_date"), F.count("n").alias("games_missed"))
+            .drop("spell"))
+
+
+def _solve_ratings(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one season from its pairs of teams: for each team, rating
+    equals mean margin plus the mean rating of its opponents."""
+    teams, place = np.unique(pairs["team_id"], return_inverse=True)
+    opponent = np.searchsorted(teams, pairs["opponent"])
+    meetings = np.zeros((len(teams), len(teams)))
+    np.add.at(meetings, (place, opponent), pairs["games"])
+    games = meetings.sum(1)
+    margin = np.bincount(place, pairs["margin"], len(teams))
+    rating = np.linalg.lstsq(np.diag(games) - meetings, margin, rcond=None)[0]
+    group = np.arange(len(teams))
+    for _ in teams:  # the smallest linked team names the group
+        least = np.where(meetings > 0, group, len(teams)).min(1)
+        if (least >= group).all():
+            break
+        group = np.minimum(group, least)
+    rating -= (np.bincount(group, rating, len(teams)) / np.maximum(np.bincount(group, minlength=len(teams)), 1))[group]
+    return pd.DataFrame({"season_start": pairs["season_start"].iloc[0], "team_id": teams,
+                         "games": games.astype("int64"), "avg_margin": margin / games,
+                         "schedule_strength": meetings @ rating / games, "rating": rating})
+
+
+def season_team_ratings(game: DataFrame) -> DataFrame:
+    """Each season's teams rated by margin and strength of schedule.
+
+    A rating is the team's mean margin plus the mean rating of its opponents,
+    one entry per game; within each group of teams linked by games, ratings
+    average 0. Only games with both scores and a season count. Games are added
+    up per pair of teams first, so what is solved per season has the size of
+    the league and not of its games.
+    """
+    games = (latest_reports(game)
+             .select("game_id", season_of(game).alias("season_start"), "team_id_home", "team_id_away",
+                     "pts_home", "pts_away")
+             .where("season_start IS NOT NULL AND pts_home IS NOT NULL AND pts_away IS NOT NULL"))
+    sides = F.array(
+        F.struct(F.col("team_id_home").alias("team_id"), F.col("team_id_away").alias("opponent"),
+                 (F.col("pts_home") - F.col("pts_away")).alias("margin")),
+        F.struct(F.col("team_id_away").alias("team_id"), F.col("team_id_home").alias("opponent"),
+                 (F.col("pts_away") - F.col("pts_home")).alias("margin")))
+    pairs = (games.select("season_start", F.inline(sides)).groupBy("season_start", "team_id", "opponent")
+             .agg(F.count("margin").alias("games"), F.sum("margin").alias("margin")))
+    return pairs.groupBy("season_start").applyInPandas(
+        _solve_ratings, "season_start int, team_id long, games long, avg_margin double, "
+                        "schedule_strength double, rating double")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import round_ratio
-from courtside.operators.lookups import broadcast_lookup
+from courtside.operators.lookups import broadcast_lookup, computed_lookup
 
 DEFAULT_SLUGS = ("2020-21", "2021-22")
 
@@ -105,7 +105,7 @@ def _rows_by_city(salary, team_attributes, city_states, slugs) -> DataFrame:
     rows = _salary_rows(salary, slugs, on_roster=True)
     mapping = team_states_by_city(rows.select("name_team").distinct(),
                                   team_attributes, city_states)
-    return rows.join(mapping, "name_team")
+    return rows.join(computed_lookup(mapping), "name_team")
 
 
 def state_payroll_by_city(salary: DataFrame, team_attributes: DataFrame,
@@ -164,7 +164,7 @@ def state_payroll_by_rules(salary: DataFrame, rules=STATE_RULES,
     matching no rule are left out."""
     rows = _salary_rows(salary, slugs, on_roster=True)
     mapping = team_states_by_rules(rows.select("name_team").distinct(), rules)
-    return (rows.join(mapping, "name_team")
+    return (rows.join(computed_lookup(mapping), "name_team")
             .groupBy("state").agg(F.sum("value").alias("_sum"))
             .orderBy(F.desc_nulls_last("_sum"), F.asc_nulls_last("state"))
             .limit(k)

@@ -15,7 +15,7 @@ from courtside.operators import (
     states,
     team_rating,
 )
-from courtside.session import ensure_checkpoint_dir, new_run_folder
+from courtside.session import ensure_checkpoint_dir, new_run_folder, shared_folder
 from courtside.sources import loading, text_exports
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 
@@ -31,9 +31,11 @@ def team_games(spark, data_dir):
     return games.team_games(_t(spark, data_dir, "game"))
 
 
-def clean_games(spark, data_dir):
-    """One typed, final row per game."""
-    return games.clean_games(_t(spark, data_dir, "game"))
+def clean_games(spark, data_dir, out_path: str | None = None):
+    """One typed, final row per game, written to ``out_path`` (default: a new
+    folder below the shared folder) as a table partitioned by season."""
+    return loading.store_by_season(games.clean_games(_t(spark, data_dir, "game")),
+                                   out_path or new_run_folder(spark, "clean-games"))
 
 
 def season_start(spark, data_dir):
@@ -163,6 +165,20 @@ def salary_to_value(spark, data_dir):
         _t(spark, data_dir, "team_attributes"))
 
 
+def payroll_by_season(spark, data_dir):
+    """Payroll figures of every team in every contract season."""
+    return payroll.payroll_by_season(_t(spark, data_dir, "player_salary"))
+
+
+def player_profiles(spark, data_dir, quarantine_path: str | None = None):
+    """Each player with team, draft pick and contracts; contracts that fit no
+    player or several are written to ``quarantine_path``."""
+    profiles, aside = players.player_profiles(*(_t(spark, data_dir, name) for name in (
+        "player", "player_attributes", "draft", "player_salary")))
+    aside.write.mode("errorifexists").parquet(quarantine_path or new_run_folder(spark, "contracts-aside"))
+    return profiles
+
+
 def height_inches(spark, data_dir):
     return players.height_inches(_t(spark, data_dir, "player_attributes"))
 
@@ -266,6 +282,16 @@ def validate_player_attributes(spark, data_dir, quarantine_path: str | None = No
     return counts
 
 
+def check_league_references(spark, data_dir, quarantine_path: str | None = None):
+    """How many rows of each table refer to ids that do not exist; the rows
+    are set aside below ``quarantine_path``, a folder per reference."""
+    counts, orphans = quality.check_references(read_league(spark, data_dir, LEAGUE_TABLES))
+    folder = quarantine_path or new_run_folder(spark, "orphans")
+    for (table, column), rows in orphans.items():
+        rows.write.mode("errorifexists").parquet(f"{folder}/{table}-{column}")
+    return counts
+
+
 # --- prediction ----------------------------------------------------------
 
 def team_scoring_profile(spark, data_dir):
@@ -344,10 +370,22 @@ def impact_estimate(spark, data_dir):
 
 def load_league(spark, data_dir, out_dir: str | None = None):
     """Clean, type and store the nine league tables below ``out_dir``
-    (default: the shared folder) and register them as views; returns the
-    rows read and written per table."""
+    (default: ``league`` in the shared folder), in place of the earlier load,
+    and register them as views; returns the rows read and written per
+    table."""
     raw = read_league(spark, data_dir, LEAGUE_TABLES)
-    return loading.load_league(spark, raw, out_dir or new_run_folder(spark, "league"))
+    return loading.load_league(spark, raw, out_dir or f"{shared_folder(spark)}/league")
+
+
+def load_league_files(spark, csv_dir, out_dir: str | None = None):
+    """Load the league from raw CSV files, one folder per table below
+    ``csv_dir``, as ``load_league`` does from columnar tables; returns the
+    stored games."""
+    out_dir = out_dir or f"{shared_folder(spark)}/league-files"
+    loading.load_league(spark, loading.read_league_files(spark, csv_dir, LEAGUE_TABLES), out_dir)
+    stored = loading.open_league(spark, out_dir, LEAGUE_TABLES)["game"]
+    return stored.select("game_id", "pts_home", "pts_away", "season_start", "game_date",
+                         F.col("game_time").alias("game_seconds"), F.col("game_status_text").alias("status"))
 
 
 def export_player_names_csv(spark, data_dir, out_path: str | None = None):
@@ -386,3 +424,14 @@ def inactive_impact(spark, data_dir):
 
 def home_advantage_by_season(spark, data_dir):
     return standings.home_advantage_by_season(_t(spark, data_dir, "game"))
+
+
+def absence_spells(spark, data_dir):
+    """How many games in a row each player missed for a team, and when."""
+    return standings.absence_spells(
+        _t(spark, data_dir, "game"), _t(spark, data_dir, "game_inactive_players"))
+
+
+def season_team_ratings(spark, data_dir):
+    """Every season's teams rated by margin and strength of schedule."""
+    return standings.season_team_ratings(_t(spark, data_dir, "game"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import (
-    form, games, officials, payroll, players, scoring, seasons, team_rating,
+    form, games, officials, payroll, players, scoring, seasons, states, team_rating,
 )
 from courtside.session import new_run_folder
 from courtside.sources import loading
@@ -18,6 +18,20 @@ from courtside.sources.tables import LEAGUE_TABLES, read_league
 
 Tables = dict[str, DataFrame]
 
+
+def franchise_cities(team_attributes: DataFrame) -> DataFrame:
+    """A team lookup from the franchise table: each full team name stands for
+    its city, where no list of states is at hand."""
+    return team_attributes.select(F.concat_ws(" ", "city", "nickname").alias("team"), F.col("city").alias("state"))
+
+
+def nickname_rules(team_attributes: DataFrame) -> DataFrame:
+    """Name rules from the franchise table: a team whose name contains a
+    nickname belongs to that franchise's city, smaller franchise ids first."""
+    return team_attributes.select(F.col("id").alias("priority"), F.col("nickname").alias("substring"),
+                                  F.col("city").alias("state"))
+
+
 # Every analysis question, as a function of the loaded tables.
 ANSWERS: dict[str, Callable[[Tables], DataFrame]] = {
     "tallest_active_player": lambda t: players.tallest_active_player(t["player"], t["player_attributes"]),
@@ -39,6 +53,11 @@ ANSWERS: dict[str, Callable[[Tables], DataFrame]] = {
     "best_differential_by_franchise": lambda t: scoring.best_differential_by_franchise(t["game"]),
     "draft_class_by_salary": lambda t: players.draft_class_by_salary(t["draft"], t["player_salary"]),
     "draft_class_by_impact": lambda t: players.draft_class_by_impact(t["draft"], t["player_attributes"]),
+    "state_payroll_by_lookup": lambda t: states.state_payroll_by_lookup(
+        t["player_salary"], franchise_cities(t["team_attributes"])),
+    "state_payroll_by_city": lambda t: states.state_payroll_by_city(t["player_salary"], t["team_attributes"]),
+    "state_payroll_by_rules": lambda t: states.state_payroll_by_rules(
+        t["player_salary"], nickname_rules(t["team_attributes"])),
     "home_away_split": lambda t: form.home_away_split(t["game"]),
     "close_game_record": lambda t: form.close_game_record(t["game"]),
     "blowout_share": lambda t: form.blowout_share(t["game"]),
@@ -69,8 +88,9 @@ def answer_all(tables: Tables, out_dir: str) -> DataFrame:
 def league_answers_report(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Load the raw tables of ``data_dir`` (cleaned, one report per game),
-    then answer every question over the stored tables."""
+    then answer every question over the stored tables. These keep distinct
+    rows, so repeated salary rows count once here."""
     out_dir = out_dir or new_run_folder(spark, "league-answers")
     loading.load_league(spark, read_league(spark, data_dir, LEAGUE_TABLES), f"{out_dir}/tables")
-    loaded = {name: spark.table(name) for name in LEAGUE_TABLES}
+    loaded = loading.open_league(spark, f"{out_dir}/tables", LEAGUE_TABLES)
     return answer_all(loaded, f"{out_dir}/answers")

@@ -34,7 +34,7 @@ def _typed(text: Column, name: str, data_type: T.DataType) -> Column:
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
-                   multi_line: bool = False) -> DataFrame:
+                   multi_line: bool = False, line_order: str | None = None) -> DataFrame:
     """Load header CSV files with a declared schema.
 
     Fields are read as text and cast column by column inside the scan's
@@ -42,17 +42,28 @@ def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
     type stops the query with an error naming the column. ``multi_line``
     allows line breaks inside quoted fields, at the cost of reading each file
     in a single task; leave it off for large files without them.
+
+    ``line_order`` adds a column of that name by which rows sort in the order
+    of their lines: by file path, then by the place of the split in its file,
+    then by the row in the split. However files are split, the order is the
+    same.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
     raw = spark.read.csv(path, schema=text_schema, header=True, enforceSchema=True,
                          quote='"', escape='"', multiLine=multi_line, mode="FAILFAST",
-                         nullValue=_NO_NULL_TOKEN)
-    return raw.select(*[_typed(F.col(f.name), f.name, f.dataType).alias(f.name)
-                        for f in schema])
+                         nullValue=_NO_NULL_TOKEN, ignoreLeadingWhiteSpace=False,
+                         ignoreTrailingWhiteSpace=False)
+    columns = [_typed(F.col(f.name), f.name, f.dataType).alias(f.name) for f in schema]
+    if line_order:
+        columns.append(F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                F.monotonically_increasing_id().alias("row")).alias(line_order))
+    return raw.select(*columns)
 
 
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV files (NULL as an unquoted empty field,
-    empty text as ``""``). The path must not exist yet."""
+    empty text as ``""``, other text as it is, with its edge spaces). The
+    path must not exist yet."""
     (df.write.mode("errorifexists")
-     .csv(path, header=True, quote='"', escape='"', nullValue="", emptyValue='""'))
+     .csv(path, header=True, quote='"', escape='"', nullValue="", emptyValue='""',
+          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))

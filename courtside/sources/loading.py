@@ -3,14 +3,19 @@ store every table as Parquet and register it for SQL."""
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions import duration_seconds, game_date, result_code, season_start
 from courtside.operators.games import latest_reports
+from courtside.sources import versions
+from courtside.sources.csv_files import read_table_csv
+from courtside.sources.schemas import league_schema
 
 
 def clean_game_table(game: DataFrame) -> DataFrame:
@@ -28,34 +33,76 @@ def clean_game_table(game: DataFrame) -> DataFrame:
             }))
 
 
-def load_league(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
-                max_records_per_file: int = 5_000_000) -> DataFrame:
-    """Write each raw table, cleaned, below a new load folder of ``out_dir``
-    and register it as a temporary view under its own name.
+def store_by_season(games: DataFrame, path: str, files_per_season: int = 16,
+                    max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Write games partitioned by ``season_start`` and read them back.
 
-    ``game`` keeps one row per game and is partitioned by ``season_start``
-    (rows sorted by season inside each task, so each task writes one file per
-    season and queries on a season read only its folder). Other tables keep
-    their distinct rows. A rerun writes a new load folder and re-points the
-    views, so readers never see a half-written load.
+    A season's games are dealt to at most ``files_per_season`` tasks by a hash
+    of ``game_id``, so the number of files does not grow with the number of
+    tasks, and a season with most of the games is not written by one of them.
+    """
+    (games.repartition(F.col("season_start"), F.pmod(F.xxhash64("game_id"), F.lit(files_per_season)))
+     .write.partitionBy("season_start").option("maxRecordsPerFile", max_records_per_file)
+     .mode("errorifexists").parquet(path))
+    return games.sparkSession.read.schema(games.schema).parquet(path).select(*games.columns)
+
+
+def load_league(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each raw table, cleaned, below a new folder of ``out_dir`` and
+    make it the current load.
+
+    ``game`` keeps one row per game and is partitioned by ``season_start``, so
+    queries on a season read only its folder. Other tables keep their distinct
+    rows. The load is committed when all tables are written: from then on
+    ``open_league`` finds it, in any session, in place of the earlier one.
+    Readers never see a half-written load.
 
     Returns one row per table: ``table_name, rows_read, rows_written``.
     """
     load_dir = f"{out_dir.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
-    counts = []
     for name, df in raw.items():
-        path = f"{load_dir}/{name}"
         if name == "game":
-            clean = clean_game_table(df).sortWithinPartitions("season_start", "game_id")
-            writer = clean.write.partitionBy("season_start")
+            store_by_season(clean_game_table(df), f"{load_dir}/{name}")
         else:
-            writer = df.dropDuplicates().write
-        (writer.option("maxRecordsPerFile", max_records_per_file)
-         .mode("errorifexists").parquet(path))
-        stored = spark.read.parquet(path)
-        stored.createOrReplaceTempView(name)
+            df.dropDuplicates().write.mode("errorifexists").parquet(f"{load_dir}/{name}")
+    versions.commit_folder(spark, out_dir, time.time_ns(), load_dir)
+    stored = open_league(spark, out_dir, tuple(raw))
+    counts = []
+    for name, df in raw.items():
         read = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
-        written = stored.agg(F.lit(name).alias("table_name"),
-                             F.count(F.lit(1)).alias("rows_written"))
+        written = stored[name].agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_written"))
         counts.append(read.join(written, "table_name"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def read_league_files(spark: SparkSession, folder: str, names: tuple[str, ...],
+                      multi_line: bool = True) -> dict[str, DataFrame]:
+    """The raw league tables from CSV files, one file or folder per table
+    below ``folder``.
+
+    Game files have no column for the order of their lines, which decides what
+    report of a game is final; it is taken from the files and returned as
+    ``file_row``. Text may hold line breaks; without ``multi_line`` it may not,
+    and large files are read in several splits. A value that does not fit its
+    type fails the load.
+    """
+    tables = {}
+    for name in names:
+        schema = league_schema(name)
+        if name == "game":
+            schema = T.StructType([f for f in schema if f.name != "file_row"])
+        tables[name] = read_table_csv(spark, f"{folder.rstrip('/')}/{name}", schema, multi_line,
+                                      line_order="file_row" if name == "game" else None)
+    return tables
+
+
+def open_league(spark: SparkSession, out_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The tables of the current load below ``out_dir``, also registered as
+    temporary views under their own names."""
+    load_dir = versions.latest_version(spark, out_dir)
+    if load_dir is None:
+        raise ValueError(f"no league has been loaded below {out_dir}")
+    tables = {name: spark.read.parquet(f"{load_dir}/{name}") for name in names}
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return tables

@@ -11,6 +11,16 @@ _SIDE = ("team_id_{s} bigint, team_abbreviation_{s} string, team_name_{s} string
          "min_{s} int, pts_qtr1_{s} int, pts_qtr2_{s} int, pts_qtr3_{s} int, pts_qtr4_{s} int, "
          "wl_{s} string, plus_minus_{s} int")
 
+
+def _shots(names: list[str]) -> str:
+    """A text column per shooting drill, then made, attempted and percentage
+    of each."""
+    results = [f"{n}_made int, {n}_attempted int, {n}_pct decimal(5,2)" for n in names]
+    return ", ".join([*(f"{n} string" for n in names), *results])
+
+
+_SPOTS = ("corner_left", "break_left", "top_key", "break_right", "corner_right")
+
 LEAGUE_DDL = {
     "game": ("game_id bigint, season_id int, " + _SIDE.format(s="home") + ", "
              + _SIDE.format(s="away") + ", matchup_home string, matchup_away string, "
@@ -46,6 +56,20 @@ LEAGUE_DDL = {
                         "generalmanager string, headcoach string, dleagueaffiliation string, "
                         "facebook_website_link string, instagram_website_link string, "
                         "twitter_website_link string"),
+    "draft_combine": (
+        "year_combine int, player_id bigint, first_name string, last_name string, player_name string, "
+        "position string, height_wo_shoes_inches decimal(5,2), height_wo_shoes decimal(5,2), "
+        "weight_lbs decimal(6,2), wingspan_inches decimal(5,2), wingspan decimal(5,2), "
+        "reach_standing_inches decimal(5,2), reach_standing decimal(5,2), "
+        "vertical_leap_standing_inches decimal(5,2), vertical_leap_max_inches decimal(5,2), "
+        "time_lane_agility decimal(5,2), time_three_quarter_court_sprint decimal(5,2), "
+        "reps_bench_press_135 int, pct_body_fat decimal(5,2), height_w_shoes_inches decimal(5,2), "
+        "height_w_shoes decimal(5,2), length_hand_inches decimal(5,2), width_hand_inches decimal(5,2), "
+        "time_modified_lane_agility decimal(5,2), "
+        + _shots([f"spot_{line}_{place}" for line in ("15", "college", "pro") for place in _SPOTS]) + ", "
+        + _shots(["off_dribble_15_break_left", "off_dribble_15_top_key", "off_dribble_15_break_right",
+                  "on_move_15", "on_move_college"]) + ", "
+        + _shots([f"off_dribble_college_{place}" for place in _SPOTS[1:4]])),
     "team_history": "id bigint, city string, nickname string, yearfounded int, yearactivetill int",
 }
 

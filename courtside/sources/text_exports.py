@@ -11,15 +11,17 @@ from courtside.sources.csv_files import read_table_csv, write_table_csv
 from courtside.sources.schemas import league_schema
 
 
-def clean_game_csv(spark: SparkSession, source_path: str, out_path: str) -> None:
+def clean_game_csv(spark: SparkSession, source_path: str, out_path: str,
+                   multi_line: bool = False) -> None:
     """Raw game CSV to cleaned CSV: one line per game, the game's last line
     (greatest ``file_row``), with ``game_time`` rewritten as whole seconds
     (empty when it is not ``digits:digits``). Every other field is kept as
-    text exactly as read; fields with commas stay quoted.
+    text exactly as read; fields with commas stay quoted. ``multi_line`` allows
+    line breaks inside fields (see ``read_table_csv``).
     """
     names = [f.name for f in league_schema("game")]
     text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = read_table_csv(spark, source_path, text)
+    raw = read_table_csv(spark, source_path, text, multi_line)
     order = F.col("file_row").cast("bigint")
     last = (raw.withColumn("_order", order)
             .groupBy("game_id").agg(F.max_by(F.struct(*names), "_order").alias("r"))
@@ -28,12 +30,12 @@ def clean_game_csv(spark: SparkSession, source_path: str, out_path: str) -> None
     write_table_csv(cleaned.select(*names), out_path)
 
 
-def read_clean_game_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_game_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read the cleaning job's output: ``game_id, file_row, game_time_seconds``."""
     names = [f.name for f in league_schema("game")]
     schema = T.StructType([T.StructField(n, T.LongType() if n in ("game_id", "file_row", "game_time")
                                          else T.StringType()) for n in names])
-    return read_table_csv(spark, path, schema).select(
+    return read_table_csv(spark, path, schema, multi_line).select(
         "game_id", "file_row", F.col("game_time").alias("game_time_seconds"))
 
 
@@ -45,7 +47,7 @@ def export_player_names(attrs: DataFrame, out_path: str) -> None:
     write_table_csv(fixed, out_path)
 
 
-def read_player_names(spark: SparkSession, path: str) -> DataFrame:
+def read_player_names(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read an export back: ``id, display_first_last, display_last_comma_first``."""
-    return read_table_csv(spark, path, league_schema("player_attributes")).select(
+    return read_table_csv(spark, path, league_schema("player_attributes"), multi_line).select(
         "id", "display_first_last", "display_last_comma_first")

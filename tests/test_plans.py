@@ -2,18 +2,25 @@
 one scan of the game table for the game log, pruned and pushed-down scans,
 and the game log's laws."""
 
+import os
+import re
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.operators.games import select_season
+from courtside.operators import form
+from courtside.operators.games import clean_games, select_season
 from courtside.plans import jobs
-from courtside.sources.tables import read_table
+from courtside.sources import loading
+from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 
 ANALYSES = ["team_games", "home_away_split", "close_game_record", "offense_defense_rank", "recent_form",
             "officials_by_away_losses", "officials_by_away_loss_rate", "season_scoring_by_franchise",
             "roster_payroll", "salary_to_value", "latest_salary_per_player", "draft_class_by_salary",
             "composite_team_score", "roster_features", "state_payroll_by_city", "busiest_season",
-            "inactive_impact", "season_standings", "official_home_bias"]
+            "inactive_impact", "season_standings", "official_home_bias", "absence_spells",
+            "payroll_by_season"]
 
 
 def _plan(df):
@@ -53,13 +60,50 @@ def test_inactive_impact_filters_listings_by_a_broadcast_top_list(spark, sf_dir)
     assert "TakeOrderedAndProject" in plan
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="load-")
+    loading.load_league(spark, read_league(spark, sf_dir, LEAGUE_TABLES), out)
+    return loading.open_league(spark, out, LEAGUE_TABLES)
+
+
+def test_season_questions_read_one_partition_of_a_loaded_table(loaded):
+    plan = _plan(form.home_away_split(loaded["game"]))
+    assert "(season_start" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "Window" not in plan
+
+
+def test_clean_games_are_stored_by_season(spark, sf_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="clean-"), "games")
+    games = jobs.clean_games(spark, sf_dir, out)
+    seasons = {r.season_start for r in games.select("season_start").distinct().collect()}
+    folders = {f.split("=")[1] for f in os.listdir(out) if f.startswith("season_start=")}
+    assert folders == {"__HIVE_DEFAULT_PARTITION__" if s is None else str(s) for s in seasons}
+    one = _plan(games.where("season_start = 2019"))
+    assert "PartitionFilters: [isnotnull(season_start" in one
+
+
+@pytest.mark.parametrize("name,keys", [
+    ("scoring_features", ("home_team", "visitor_team")), ("roster_features", ("team_abbr", "team_abbreviation")),
+    ("state_payroll_by_city", ("name_team",)), ("state_players_approx", ("name_team",))])
+def test_large_tables_are_not_shuffled_on_team_keys(spark, sf_dir, name, keys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = _plan(getattr(jobs, name)(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for key in keys:
+        assert not re.search(rf"hashpartitioning\({key}\w*#\d+, \d+\)", plan)
+
+
 def test_filters_reach_the_scan(spark, sf_dir):
     plan = _plan(jobs.draft_class_by_impact(spark, sf_dir))
     assert "PushedFilters: [IsNotNull(year_draft), EqualTo(year_draft,2018)" in plan
 
 
 def test_dedupe_limits_before_the_shuffle(spark, sf_dir):
-    plan = _plan(jobs.clean_games(spark, sf_dir))
+    plan = _plan(clean_games(read_table(spark, sf_dir, "game")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +13,7 @@ from courtside.operators import quality
 from courtside.plans import jobs
 from courtside.sources import loading, text_exports
 from courtside.sources.csv_files import read_table_csv, write_table_csv
-from courtside.sources.jdbc import read_table_jdbc, write_table_jdbc
+from courtside.sources.jdbc import column_range, read_table_jdbc, write_table_jdbc
 from courtside.sources.schemas import league_schema
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
 from tests.compare import assert_same_rows
@@ -57,7 +58,7 @@ def test_clean_game_csv_keeps_last_line_and_converts_durations(spark):
              .withColumn("team_name_home", F.lit("Harbor, North")))
     raw = game.unionByName(extra).select(*cols)
     src, out = os.path.join(_new_dir("g-"), "src"), os.path.join(_new_dir("g-"), "out")
-    write_table_csv(raw.orderBy("file_row").coalesce(1), src)
+    write_table_csv(raw, src)
     text_exports.clean_game_csv(spark, src, out)
     cleaned = text_exports.read_clean_game_csv(spark, out)
     assert cleaned.count() == game.select("game_id").distinct().count()
@@ -109,10 +110,54 @@ def test_load_league(spark, odd_dir):
     assert dict(stored.dtypes)["game_time"] == "bigint"
     plan = stored.where("season_start = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(season_start" in plan
-    # a rerun writes a new load and re-points the views
-    loading.load_league(spark, read_league(spark, odd_dir, LEAGUE_TABLES), out)
-    assert len([p for p in os.listdir(out) if p.startswith("load-")]) == 2
-    assert spark.table("game").count() == counts["game"].rows_written
+
+
+def test_a_rerun_replaces_the_load_for_every_session(spark, odd_dir):
+    out = _new_dir("load-")
+    raw = read_league(spark, odd_dir, LEAGUE_TABLES)
+    loading.load_league(spark, raw, out)
+    fewer = {**raw, "game": raw["game"].where("game_id % 2 = 0").repartition(50)}
+    loading.load_league(spark, fewer, out)
+    other = spark.newSession()
+    stored = loading.open_league(other, out, LEAGUE_TABLES)["game"]
+    want = fewer["game"].select("game_id").distinct().count()
+    assert stored.count() == other.table("game").count() == want
+    # files per season are bounded, however many tasks write
+    per_season = stored.select("season_start", F.input_file_name().alias("f")).distinct().groupBy("season_start").count()
+    assert per_season.agg(F.max("count")).first()[0] <= 16
+
+
+def test_text_survives_a_csv_round_trip(spark):
+    texts = ["  80 in ", "", None, 'say "hi"', "a,b", "two\nlines", "\ttab", '""', " "]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, name string")
+    folder = os.path.join(_new_dir("csv-"), "t")
+    write_table_csv(df, folder)
+    back = read_table_csv(spark, folder, df.schema, multi_line=True)
+    assert [r.name for r in back.orderBy("id").collect()] == texts
+
+
+def test_column_range_ignores_the_case_of_names():
+    assert column_range(Row(lo=3, hi=9)) == column_range(Row(LO=3, HI=9)) == (3, 9)
+    assert column_range(Row(lo=None, hi=None)) is column_range(None) is None
+
+
+@pytest.mark.parametrize("split_bytes", ["20k", "128m"])
+def test_line_order_of_raw_files_decides_the_final_report(spark, odd_dir, split_bytes):
+    folder = _new_dir("league-")
+    raw = read_league(spark, odd_dir, LEAGUE_TABLES)
+    # one file in file order; the test data has no line breaks in it
+    write_table_csv(raw["game"].orderBy("file_row").drop("file_row").coalesce(1), f"{folder}/game")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        tables = loading.read_league_files(spark, folder, ("game",), multi_line=False)
+        assert (tables["game"].rdd.getNumPartitions() > 3) == (split_bytes == "20k")
+        loading.load_league(spark, tables, f"{folder}/out")
+        got = loading.open_league(spark, f"{folder}/out", ("game",))["game"].drop("file_row").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = loading.clean_game_table(raw["game"]).drop("file_row")
+    assert_same_rows(got, want.select(*got[0].__fields__).collect())
 
 
 def test_game_audit_quarantine_matches_counts(spark, odd_dir):
