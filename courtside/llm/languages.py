@@ -105,9 +105,9 @@ def _proportions(odds: np.ndarray, ends: np.ndarray, allowed: np.ndarray,
     shares = allowed / np.maximum(allowed.sum(1, keepdims=True), 1)
     for _ in range(rounds):
         weights = odds * np.repeat(shares, counts, axis=0)
-        weights /= weights.sum(1, keepdims=True)
+        weights /= np.einsum("ij->i", weights)[:, None]
         shares = _segment_sums(weights, ends) / np.maximum(counts, 1)[:, None]
-    likelihood = np.log((odds * np.repeat(shares, counts, axis=0)).sum(1, keepdims=True))
+    likelihood = np.log(np.einsum("ij,ij->i", odds, np.repeat(shares, counts, axis=0)))[:, None]
     return shares, _segment_sums(likelihood, ends)[:, 0]
 
 
@@ -126,17 +126,28 @@ def mixture(chunk: TextChunk, model: LanguageModel, max_languages: int, penalty:
         return shares
     # the blanks after a word count for nothing
     scores = np.add.reduceat(model.log_probs.T[bins] * inside[1:-1, None], starts, axis=0)
-    odds = np.exp(np.maximum(scores - scores.max(1, keepdims=True), -60.0)).astype(np.float64)
-    everything = np.ones_like(shares)
-    full, _ = _proportions(odds, ends, everything, rounds)
+    best = scores.max(1, keepdims=True)
+    odds = np.exp(np.maximum(scores - best, -60.0)).astype(np.float64)
+    full, most = _proportions(odds, ends, np.ones_like(shares), rounds)
     order = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
-    best = np.full(chunk.rows, -np.inf)
     words = np.diff(ends)
-    for size in range(1, min(max_languages, len(model.languages)) + 1):
+    price = penalty * np.log(np.maximum(words, 2))
+    single = order == 0
+    shares[single & (words > 0)[:, None]] = 1
+    reached = (_segment_sums(np.log(odds), ends) * single).sum(1)
+    # no set of languages fits better than all of them together, so most
+    # documents need no further search
+    open_rows = np.flatnonzero(most - reached > price)
+    if not len(open_rows):
+        return shares
+    odds = odds[np.isin(np.repeat(np.arange(chunk.rows), words), open_rows)]
+    ends = np.concatenate([[0], np.cumsum(words[open_rows])])
+    reached, order, price = reached[open_rows], order[open_rows], price[open_rows]
+    for size in range(2, min(max_languages, len(model.languages)) + 1):
         fitted, likelihood = _proportions(odds, ends, (order < size).astype(float), rounds)
-        value = likelihood - penalty * (size - 1) * np.log(np.maximum(words, 2))
-        better = value > best
-        shares[better], best[better] = fitted[better], value[better]
+        value = likelihood - price * (size - 1)
+        better = value > reached
+        shares[open_rows[better]], reached[better] = fitted[better], value[better]
     return shares
 
 
