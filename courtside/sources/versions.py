@@ -17,36 +17,50 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 FULL = "full"
 DELTA = "delta"
+# Commits are kept in folders of so many versions, so that a reader of the
+# latest ones opens a bounded number of them however old the table is.
+BLOCK = 100
 
 
 def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def _commits(spark: SparkSession, root: str, before: int | None) -> DataFrame | None:
+def _blocks(spark: SparkSession, root: str, before: int | None) -> list[int]:
+    """The blocks that hold commits below version ``before``, newest first,
+    from the names of the commit files alone."""
     try:
-        commits = spark.read.parquet(_commits_path(root))
+        files = spark.read.parquet(_commits_path(root)).inputFiles()
     except AnalysisException:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("version") < before)
-    return commits
+        return []
+    blocks = {int(file.split("/block=")[1].split("/")[0]) for file in files}
+    return sorted((b for b in blocks if before is None or b * BLOCK < before), reverse=True)
+
+
+def _since_latest_full(spark: SparkSession, root: str, before: int | None) -> list[Row]:
+    """The commits from the latest full version on, newest first; blocks are
+    read back from the newest until one holds a full version."""
+    found: list[Row] = []
+    for block in _blocks(spark, root, before):
+        commits = spark.read.parquet(f"{_commits_path(root)}/block={block}")
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        for row in commits.orderBy(F.desc("version"), F.desc("path")).collect():
+            found.append(row)
+            if row.kind == FULL:
+                return found
+    return found
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
     """Folder of the greatest committed full version (below ``before`` if
     given)."""
-    commits = _commits(spark, root, before)
-    if commits is None:
-        return None
-    row = (commits.where(F.col("kind") == FULL)
-           .orderBy(F.desc("version"), F.desc("path")).select("path").first())
-    return row["path"] if row else None
+    return latest_with_deltas(spark, root, before)[0]
 
 
 def latest_with_deltas(spark: SparkSession, root: str,
@@ -54,18 +68,13 @@ def latest_with_deltas(spark: SparkSession, root: str,
     """The latest full version's folder (or None) and the folders of the
     deltas committed after it, oldest first (all below ``before`` if given).
 
-    Only the commits after the latest full version reach the driver: as
-    many as there are batches between two full versions.
+    As many commits reach the driver as there are between two full versions,
+    and at most a block more.
     """
-    commits = _commits(spark, root, before)
-    if commits is None:
-        return None, []
-    base = (commits.where(F.col("kind") == FULL)
-            .orderBy(F.desc("version"), F.desc("path")).select("version", "path").first())
-    since = -1 if base is None else base["version"]
-    deltas = (commits.where((F.col("kind") == DELTA) & (F.col("version") > since))
-              .orderBy("version", "path").select("path").collect())
-    return (None if base is None else base["path"]), [r["path"] for r in deltas]
+    commits = _since_latest_full(spark, root, before)
+    base = next((row for row in commits if row.kind == FULL), None)
+    return (base and base.path), [row.path for row in reversed(commits)
+                                  if row.kind == DELTA and (base is None or row.version > base.version)]
 
 
 def write_version(df: DataFrame, root: str, version: int, kind: str = FULL) -> str:
@@ -86,7 +95,7 @@ def commit_folder(spark: SparkSession, root: str, version: int, path: str,
     if kind not in (FULL, DELTA):
         raise ValueError(f"unknown commit kind {kind!r}")
     (spark.createDataFrame([(version, path, kind)], "version long, path string, kind string")
-     .coalesce(1).write.mode("append").parquet(_commits_path(root)))
+     .coalesce(1).write.mode("append").parquet(f"{_commits_path(root)}/block={version // BLOCK}"))
 
 
 def read_latest(spark: SparkSession, root: str, schema: str,

@@ -10,13 +10,12 @@ current games grows by deltas rather than being rewritten per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from courtside.functions import result_code
 from courtside.sources import versions
 from courtside.sources.schemas import league_schema
 
@@ -113,41 +112,49 @@ def merge_game_reports(spark: SparkSession, source_path: str, target_path: str,
     return read_current_games(spark, target_path)
 
 
-# --- live standings ------------------------------------------------------------
+# --- counts that follow the latest state of each game ---------------------------
 
-_GAME_STATE = "file_row long, home long, away long, pts_home int, pts_away int"
-_TEAM_DELTA = "team_id long, games long, wins long"
+def _keep_counts(latest: DataFrame, counted: Callable[[DataFrame], DataFrame], out_path: str,
+                 checkpoint_path: str, trigger: dict | None, compact_every: int = 10) -> DataFrame:
+    """Keep sums current over a stream of each game's latest state.
 
+    ``latest`` emits the games that a batch touched, with their newest state.
+    ``counted`` turns states into rows of a key and numbers to be summed per
+    key. Each batch stores its states as a delta, adds what they count to the
+    sums and takes away what the same games' earlier states counted. Earlier
+    states and sums are read as of the batch before, so a replayed batch
+    computes the same version again instead of counting twice.
+    """
+    spark = latest.sparkSession
+    states, sums = f"{out_path.rstrip('/')}/states", f"{out_path.rstrip('/')}/sums"
+
+    def current(before: int) -> DataFrame | None:
+        base, deltas = versions.latest_with_deltas(spark, states, before)
+        paths = [p for p in (base, *deltas) if p]
+        if not paths:
+            return None
+        newest = Window.partitionBy("game_id").orderBy(F.desc("batch"))
+        return (spark.read.parquet(*paths).withColumn("_n", F.row_number().over(newest))
+                .where("_n = 1").drop("_n"))
 
-def _int_or_none(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-def _standing_rows(home, away, pts_home, pts_away, sign):
-    if pts_home is None or pts_away is None:
-        return []
-    return [(home, sign, sign if pts_home > pts_away else 0),
-            (away, sign, sign if pts_away > pts_home else 0)]
-
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        path = versions.write_version(batch.withColumn("batch", F.lit(batch_id)), states, batch_id, versions.DELTA)
+        touched = spark.read.parquet(path)
+        before = current(batch_id)
+        change = counted(touched)
+        key, *numbers = change.columns
+        if before is not None:
+            old = counted(before.join(touched.select("game_id"), "game_id", "left_semi"))
+            change = change.unionByName(old.select(key, *[(-F.col(n)).alias(n) for n in numbers]))
+            kept = versions.latest_version(spark, sums, batch_id)
+            change = change.unionByName(spark.read.parquet(kept))
+        merged = (change.groupBy(key).agg(*[F.sum(n).alias(n) for n in numbers]).where(F.col(numbers[0]) != 0))
+        versions.write_version(merged, sums, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            versions.write_version(current(batch_id + 1), states, batch_id)
 
-def _standings_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one game: keep its latest report in the state and emit the change
-    in (games, wins) per team that replacing the previous report causes."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        row = pdf.loc[pdf["file_row"].idxmax()]
-        if best is None or int(row["file_row"]) > best[0]:
-            best = (int(row["file_row"]), int(row["team_id_home"]), int(row["team_id_away"]),
-                    _int_or_none(row["pts_home"]), _int_or_none(row["pts_away"]))
-    if best is old:
-        return
-    state.update(best)
-    rows = _standing_rows(*best[1:], 1)
-    if old is not None:
-        rows += _standing_rows(*old[1:], -1)
-    if rows:
-        yield pd.DataFrame(rows, columns=["team_id", "games", "wins"])
+    _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint_path, trigger)
+    return spark.read.parquet(versions.latest_version(spark, sums))
 
 
 def live_standings_stream(spark: SparkSession, source_path: str, standings_path: str,
@@ -155,60 +162,22 @@ def live_standings_stream(spark: SparkSession, source_path: str, standings_path:
                           trigger: dict | None = None) -> DataFrame:
     """Keep ``team_id, games, wins, losses`` current while reports arrive.
 
-    Only games with both scores count; a side wins when its score is
-    greater. Each game's latest report is operator state; when a newer
-    report replaces it, the old contribution is withdrawn and the new one
-    added. Per batch the few changed teams are added onto the previous
-    standings version (read as of the batch before, so a replay recomputes
-    the same version instead of adding twice).
+    Only games with both scores count; a side wins when its score is greater.
+    When a newer report replaces a game's latest one, the old result is
+    withdrawn and the new one added.
     """
-    reports = read_game_stream(spark, source_path, max_files_per_trigger).select(
-        "game_id", "file_row", "team_id_home", "team_id_away", "pts_home", "pts_away")
-    deltas = reports.groupBy("game_id").applyInPandasWithState(
-        _standings_deltas, _TEAM_DELTA, _GAME_STATE, "append", GroupStateTimeout.NoTimeout)
-    schema = "team_id bigint, games bigint, wins bigint"
+    columns = ("file_row", "team_id_home", "team_id_away", "pts_home", "pts_away")
+    latest = (read_game_stream(spark, source_path, max_files_per_trigger).groupBy("game_id")
+              .agg(F.max_by(F.struct(*columns), "file_row").alias("r")).select("game_id", "r.*"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        base = versions.read_latest(spark, standings_path, schema, before=batch_id)
-        merged = (base.unionByName(batch.select("team_id", "games", "wins"))
-                  .groupBy("team_id").agg(F.sum("games").alias("games"),
-                                          F.sum("wins").alias("wins"))
-                  .where(F.col("games") != 0))
-        versions.write_version(merged, standings_path, batch_id)
-
-    _run(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint_path, trigger)
-    return (versions.read_latest(spark, standings_path, schema)
-            .select("team_id", "games", "wins", (F.col("games") - F.col("wins")).alias("losses")))
-
-
-# --- officials' away losses ------------------------------------------------------
-
-_EVENT_SCHEMA = "game_id long, file_row long, wl_away string, official_id long"
-_OFFICIAL_STATE = "file_row long, loss boolean, officials string"
-_OFFICIAL_DELTA = "official_id long, away_losses long"
-
-
-def _official_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """For one game: track its latest report's away result and its distinct
-    officials; emit +1 / -1 per official whose away-loss count changes."""
-    file_row, loss, ids = (state.get if state.exists else (-1, False, ""))
-    old_loss = loss
-    old = {int(x) for x in ids.split(",") if x}
-    new = set(old)
-    for pdf in batches:
-        reports = pdf[pdf["official_id"].isna()]
-        if len(reports):
-            row = reports.loc[reports["file_row"].idxmax()]
-            if int(row["file_row"]) > file_row:
-                file_row = int(row["file_row"])
-                wl = row["wl_away"]
-                loss = isinstance(wl, str) and wl.upper() == "L"
-        new |= {int(x) for x in pdf["official_id"].dropna()}
-    state.update((file_row, bool(loss), ",".join(str(x) for x in sorted(new))))
-    rows = [(o, int(loss) - int(old_loss and o in old)) for o in new]
-    rows = [r for r in rows if r[1] != 0]
-    if rows:
-        yield pd.DataFrame(rows, columns=["official_id", "away_losses"])
+    def counted(states: DataFrame) -> DataFrame:
+        sides = [F.struct(F.col(f"team_id_{own}").alias("team_id"), F.lit(1).cast("long").alias("games"),
+                          (F.col(f"pts_{own}") > F.col(f"pts_{other}")).cast("long").alias("wins"))
+                 for own, other in (("home", "away"), ("away", "home"))]
+        return states.where("pts_home IS NOT NULL AND pts_away IS NOT NULL").select(F.inline(F.array(*sides)))
+
+    standings = _keep_counts(latest, counted, standings_path, checkpoint_path, trigger)
+    return standings.select("team_id", "games", "wins", (F.col("games") - F.col("wins")).alias("losses"))
 
 
 def officials_stream_away_losses(spark: SparkSession, game_source: str, officials_source: str,
@@ -219,8 +188,8 @@ def officials_stream_away_losses(spark: SparkSession, game_source: str, official
     reports and assignments stream in.
 
     Both streams are merged into one stream of events keyed by ``game_id``;
-    the state of a game holds its latest away result and its set of
-    officials, so repeated assignments count once and a later report that
+    the state of a game is its latest away result and its set of officials
+    (a handful), so repeated assignments count once and a later report that
     turns a loss into a win withdraws it.
     """
     reports = read_game_stream(spark, game_source, max_files_per_trigger).select(
@@ -229,17 +198,11 @@ def officials_stream_away_losses(spark: SparkSession, game_source: str, official
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(officials_source)
                    .select("game_id", F.lit(None).cast("long").alias("file_row"),
                            F.lit(None).cast("string").alias("wl_away"), "official_id"))
-    deltas = reports.unionByName(assignments).groupBy("game_id").applyInPandasWithState(
-        _official_deltas, _OFFICIAL_DELTA, _OFFICIAL_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    schema = "official_id bigint, away_losses bigint"
+    latest = reports.unionByName(assignments).groupBy("game_id").agg(
+        F.max_by(F.struct("wl_away"), "file_row").alias("report"), F.collect_set("official_id").alias("officials"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        base = versions.read_latest(spark, out_path, schema, before=batch_id)
-        merged = (base.unionByName(batch)
-                  .groupBy("official_id").agg(F.sum("away_losses").alias("away_losses"))
-                  .where(F.col("away_losses") > 0))
-        versions.write_version(merged, out_path, batch_id)
-
-    _run(deltas.writeStream.outputMode("append").foreachBatch(apply), checkpoint_path, trigger)
-    return versions.read_latest(spark, out_path, schema)
+    def counted(states: DataFrame) -> DataFrame:
+        return (states.where(result_code("report.wl_away") == "L")
+                .select(F.explode("officials").alias("official_id"), F.lit(1).cast("long").alias("away_losses")))
+
+    return _keep_counts(latest, counted, out_path, checkpoint_path, trigger)
