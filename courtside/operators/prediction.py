@@ -12,6 +12,8 @@ from __future__ import annotations
 import time
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import result_code
 from courtside.sources import versions
-from courtside.operators.games import latest_reports, split_sides
+from courtside.operators.games import latest_reports, season_of, split_sides
 from courtside.operators.lookups import broadcast_lookup, computed_lookup
 
 SCORING_FEATURES = ("home_avg", "visitor_avg")
@@ -203,6 +205,61 @@ def predict_home_winner(model: PipelineModel, game: DataFrame, home: str,
     return _winner(home_win_probability(model, rows))
 
 
+def _backtest_season(games: pd.DataFrame) -> pd.DataFrame:
+    """Fit on a season's earlier games and score its own. ``games`` has one
+    row per season and pair of teams, with sums of its games."""
+    target = games["target"].iloc[0]
+    past, own = games[games["season_start"] < target], games[games["season_start"] == target]
+    played = past.groupby("home")[["points_home", "games"]].sum(), past.groupby("away")[["points_away", "games"]].sum()
+    home_avg = played[0]["points_home"] / played[0]["games"]
+    away_avg = played[1]["points_away"] / played[1]["games"]
+
+    def features(rows: pd.DataFrame) -> np.ndarray:
+        return np.column_stack([np.ones(len(rows)), rows["home"].map(home_avg).fillna(0.0),
+                                rows["away"].map(away_avg).fillna(0.0)])
+
+    x, n, wins = features(past), past["games"].to_numpy(float), past["home_wins"].to_numpy(float)
+    centre = np.append(0.0, np.average(x[:, 1:], axis=0, weights=n))
+    beta = np.zeros(3)
+    for _ in range(50):  # Newton steps on centred features
+        p = 1 / (1 + np.exp(-np.clip((x - centre) @ beta, -700, 700)))
+        step = np.linalg.lstsq(((x - centre) * (n * p * (1 - p))[:, None]).T @ (x - centre),
+                               (x - centre).T @ (wins - n * p), rcond=None)[0]
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    p = 1 / (1 + np.exp(-np.clip((features(own) - centre) @ beta, -700, 700)))
+    n, wins = own["games"].to_numpy(), own["home_wins"].to_numpy()
+    return pd.DataFrame({
+        "season_start": [target], "training_games": [past["games"].sum()], "games": [n.sum()], "home_wins": [wins.sum()],
+        "accuracy": [np.where(p > 0.5, wins, n - wins).sum() / n.sum()],
+        "brier": [(wins * (1 - p) ** 2 + (n - wins) * p ** 2).sum() / n.sum()]})
+
+
+def backtest_win_model(game: DataFrame) -> DataFrame:
+    """How well the home-win model predicts each season from the seasons
+    before it: ``season_start, training_games, games, home_wins, accuracy,
+    brier``, for every season but the first.
+
+    Team means and coefficients come from earlier games only. Both depend on
+    games through sums per pair of teams, so games are added up per season and
+    pair, and each season's fit works on a table of the league's size.
+    """
+    games = (latest_reports(game)
+             .select("game_id", season_of(game).alias("season_start"), F.col("team_abbreviation_home").alias("home"),
+                     F.col("team_abbreviation_away").alias("away"), "pts_home", "pts_away")
+             .where("season_start IS NOT NULL AND pts_home IS NOT NULL AND pts_away IS NOT NULL"))
+    pairs = computed_lookup(games.groupBy("season_start", "home", "away").agg(
+        F.count("game_id").alias("games"), F.count_if(F.col("pts_home") > F.col("pts_away")).alias("home_wins"),
+        F.sum("pts_home").alias("points_home"), F.sum("pts_away").alias("points_away")))
+    seasons = pairs.select(F.col("season_start").alias("target")).distinct()
+    first = pairs.agg(F.min("season_start").alias("first"))
+    return (seasons.join(first, F.col("target") > F.col("first")).drop("first")
+            .join(pairs, F.col("season_start") <= F.col("target")).groupBy("target")
+            .applyInPandas(_backtest_season, "season_start int, training_games long, games long, home_wins long, "
+                                             "accuracy double, brier double"))
+
+
 # --- roster features ---------------------------------------------------------
 
 def _name_part(c: str):

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import (
     form, games, officials, payroll, prediction, players, quality, scoring, seasons, standings,
-    states,
-    team_rating,
+    states, team_names, team_rating,
 )
 from courtside.session import ensure_checkpoint_dir, new_run_folder, shared_folder
 from courtside.sources import loading, text_exports
@@ -244,6 +243,12 @@ def composite_team_score(spark, data_dir):
         _t(spark, data_dir, "game_inactive_players"))
 
 
+def resolve_team_names(spark, data_dir):
+    """The franchise that each team spelling of the league means."""
+    return team_names.resolve_team_names(read_league(spark, data_dir, (
+        *team_names.SPELLINGS, "player_salary")))
+
+
 # --- quality -------------------------------------------------------------
 
 def post_load_row_counts(spark, data_dir):
@@ -335,6 +340,11 @@ def predict_home_winner(spark, data_dir, home: str, visitor: str, path: str | No
     return prediction.predict_home_winner(model, game, home, visitor)
 
 
+def backtest_win_model(spark, data_dir):
+    """How well the home-win model predicts each season from earlier ones."""
+    return prediction.backtest_win_model(_t(spark, data_dir, "game"))
+
+
 def roster_features(spark, data_dir):
     return prediction.roster_features(
         _t(spark, data_dir, "game"), _t(spark, data_dir, "player_attributes"),

@@ -4,8 +4,12 @@ worked out by hand, with the order and the types of the answers."""
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from courtside.operators import form, games, officials, payroll, players, prediction, scoring, seasons, standings, team_rating
+from courtside.operators import (
+    form, games, officials, payroll, players, prediction, scoring, seasons, standings, team_names, team_rating,
+)
+from courtside.sources.tables import read_table
 from courtside.sources.schemas import league_schema
 
 
@@ -186,6 +190,46 @@ def test_player_profiles(spark):
     assert sorted((r.name_player, r.reason) for r in aside.collect()) == [("B Poe", "several players"), ("Nobody", "no player")]
 
 
+def test_team_spellings(spark):
+    def table(name, *people):
+        schema = league_schema(name)
+        return spark.createDataFrame([tuple(p.get(f.name) for f in schema) for p in people], schema)
+
+    teams = [{"id": 1, "abbreviation": "OWL", "city": "Ash", "nickname": "Owls"},
+             {"id": 2, "abbreviation": "NOW", "city": "Elm", "nickname": "Night Owls"}]
+    tables = {"game": game_table(spark, [(1, "A", "B", 1, 2)]), "team_attributes": table("team_attributes", *teams),
+              "team_history": table("team_history", {"id": 3, "city": "Ash", "nickname": "Elks"},
+                                    {"id": 4, "city": "Oak", "nickname": "Elks"}),
+              "player_salary": salaries(spark, [("2020-21", t, "x", True, 1) for t in (
+                  "Old Night Owls", "Owls of Ash", "Howls", "The Elks", "A City", None)]),
+              **{name: table(name) for name in ("game_inactive_players", "player_attributes", "draft")}}
+    got = {r.spelling: (r.team_id, r["match"]) for r in team_names.resolve_team_names(tables).collect()}
+    assert got == {"A": (65, "exact"), "B": (66, "exact"), "A City": (65, "exact"), "B City": (66, "exact"),
+                   "OWL": (1, "exact"), "NOW": (2, "exact"), "Owls": (1, "exact"), "Night Owls": (2, "exact"),
+                   "Ash Owls": (1, "exact"), "Elm Night Owls": (2, "exact"), "Elks": (None, "shared"),
+                   "Ash Elks": (3, "exact"), "Oak Elks": (4, "exact"), "Old Night Owls": (2, "nickname"),
+                   "Owls of Ash": (1, "nickname"), "Howls": (None, "none"), "The Elks": (None, "shared")}
+
+
+def test_backtest_equals_a_fit_on_the_earlier_games(spark, sf_dir):
+    game = read_table(spark, sf_dir, "game")
+    final = games.latest_reports(game).withColumn("start", games.season_start())
+    got = {r.season_start: r for r in prediction.backtest_win_model(game).collect()}
+    year = sorted(got)[4]
+    past = final.where(F.col("start") < year).drop("start")
+    model = prediction.fit_win_model(prediction.scoring_features(past))
+    own = (final.where(F.col("start") == year).where("pts_home IS NOT NULL AND pts_away IS NOT NULL")
+           .selectExpr("team_abbreviation_home AS home_team", "team_abbreviation_away AS visitor_team",
+                       "CAST(pts_home > pts_away AS int) AS won"))
+    profile = prediction.team_scoring_profile(past)
+    rows_of = (own.join(profile.selectExpr("team AS home_team", "home_avg"), "home_team", "left")
+               .join(profile.selectExpr("team AS visitor_team", "visitor_avg"), "visitor_team", "left").fillna(0.0))
+    scored = prediction.home_win_probability(model, rows_of).collect()
+    assert (got[year].games, got[year].home_wins) == (len(scored), sum(r.won for r in scored))
+    assert got[year].brier == pytest.approx(sum((r.home_win_prob - r.won) ** 2 for r in scored) / len(scored), abs=1e-6)
+    assert got[year].accuracy == pytest.approx(sum((r.home_win_prob > 0.5) == r.won for r in scored) / len(scored))
+
+
 def test_season_calendar_order(spark):
     game = game_table(spark, [(1, "A", "B", 1, 2, {"season": "x"}), (2, "B", "A", 1, 2), (3, "A", "B", 1, 2)])
     assert [r.total_games for r in seasons.season_calendar(game).collect()] == [2, 1]
