@@ -42,7 +42,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int
         np.seterr(over="ignore")
         encoder = piece_encoder(shared.value)
         for batch in batches:
-            for chunk in text_chunks(batch.column(1), 4 << 20):
+            for chunk in text_chunks(batch.column(1), 2 << 20):
                 ids, begins = encoder.encode(chunk, last)
                 sizes = np.diff(begins)
                 pieces = -(-sizes // sequence_tokens)

@@ -66,15 +66,17 @@ def text_chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Text
     """Cut an Arrow text column into chunks of whole texts. Null is empty."""
     if not len(column):
         return
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.null_count:
+        column = column.fill_null("")
     _, ends, data = column.buffers()
-    offsets = np.frombuffer(ends, np.int64)[column.offset:column.offset + len(column) + 1]
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(ends, width)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1
+        last = int(np.searchsorted(offsets, int(offsets[first]) + max_bytes, side="right")) - 1
         last = min(max(last, first + 1), len(column))
-        part = offsets[first:last + 1]
+        part = offsets[first:last + 1].astype(np.int64)
         yield TextChunk(first, data[part[0]:part[-1]], part - part[0])
         first = last
 

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from courtside.llm.text_arrays import TextChunk, find_words, lower_ascii, span_hashes
 
 # Pieces kept per worker; beyond it, only those of the latest texts stay.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 700_000
 
 _LETTER, _SIGN = 1, 2
 _KIND = np.zeros(256, np.uint8)
