@@ -243,8 +243,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     stars = stored(crowded.where("id <> a").groupBy("a", F.col("id").alias("b")).agg(F.count("bucket").alias("shared")),
                    "stars")
-    nearest = stars.groupBy("b").agg(F.max(F.struct("shared", -F.col("a"))).alias("top")).select(
-        (-F.col("top.col2")).alias("a"), "b")
+    nearest = stars.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a")).select("a", "b")
     links = stored(confirmed_links(stored(nearest, "pairs"), texts, percent), "links")
     components = connected_components(links)
 

@@ -15,7 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE_ROWS = 2048
@@ -75,7 +75,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             own = slice(start, start + TILE_ROWS)
             product = (q_codes[own] @ codes.T) * q_scale[own, None] * scale
             # |qx - q'x'| <= |q - q'| |x| + |q'| |x - x'|, and room for float rounding
-            bound = (q_error[own, None] * length + q_norm[own, None] * error) * (1 + 1e-6) + 1e-12 * q_norm[own, None] * length
+            bound = ((q_error[own, None] * length + q_norm[own, None] * error) * (1 + 1e-6)
+                     + 1e-12 * q_norm[own, None] * length)
             least = product - bound
             least[query_ids[own, None] == tile_ids] = -np.inf
             if least.shape[1] > k:

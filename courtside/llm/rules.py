@@ -107,8 +107,8 @@ def binomial_tail(losses: Column, trials: Column, share: float, terms: int = 200
              + k * math.log(share) + (n - k) * math.log1p(-share))
     fall = lambda j: (k - j) * (1 - share) / ((n - k + j + 1) * share)
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
-    added = F.aggregate(F.sequence(F.lit(0), F.least(losses.cast("int"), F.lit(terms))), start,
-                        lambda a, j: F.struct((a["term"] * fall(j)).alias("term"), (a["sum"] + a["term"] * fall(j)).alias("sum")))
+    add = lambda a, j: F.struct((a["term"] * fall(j)).alias("term"), (a["sum"] + a["term"] * fall(j)).alias("sum"))
+    added = F.aggregate(F.sequence(F.lit(0), F.least(losses.cast("int"), F.lit(terms))), start, add)
     rest = added["term"] / (1 - fall(F.lit(0)))
     return F.when(k >= n * share, F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.exp(first) * (added["sum"] + rest)))
 

@@ -32,7 +32,8 @@ def test_notices_are_found_where_they_stand(spark):
 
 
 def test_odd_rows(spark):
-    odd = frame(spark, [(i, t, None, None) for i, t in enumerate(ODD_TEXTS)] + [(50, "\n\nMIT License terms\n", None, None)] * 2)
+    rows = [(i, t, None, None) for i, t in enumerate(ODD_TEXTS)]
+    odd = frame(spark, rows + [(50, "\n\nMIT License terms\n", None, None)] * 2)
     model = train_licences(ordinary_paragraphs(odd))
     assert [(r.doc_id, r.paragraph) for r in scan_licences(odd, model).collect()] == [(50, 2)] * 2
     assert scan_licences(odd.limit(0), train_licences([])).collect() == []

@@ -76,4 +76,5 @@ def test_connected_components(spark):
         for a, b in links:
             least[a] = least[b] = min(least[a], least[b])
     found = connected_components(spark.createDataFrame(links + [(5, 5)], "a long, b long")).collect()
-    assert {r.id: r.component for r in found} == {i: c for i, c in least.items() if any(i in x and x[0] != x[1] for x in links)}
+    linked = {i for a, b in links if a != b for i in (a, b)}
+    assert {r.id: r.component for r in found} == {i: least[i] for i in linked}

@@ -98,7 +98,8 @@ def test_documents_come_back_whole(spark, tokenizer_json):
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for i, text in rows:
         own = [pieces[i][n] for n in range(len(pieces[i]))]
-        assert np.concatenate([ids for _, ids in own]).tolist() == plain.encode(text or "", add_special_tokens=False).ids + [0]
+        want = plain.encode(text or "", add_special_tokens=False).ids + [0]
+        assert np.concatenate([ids for _, ids in own]).tolist() == want
         assert [start for start, _ in own] == [64 * n for n in range(len(own))]
     for own in sequences.values():
         own.sort()
