@@ -18,19 +18,28 @@ from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
+from courtside.operators.lookups import computed_lookup
 from courtside.sources.tables import read_table
 
+# Ids of documents that a stage may broadcast; beyond it, documents are
+# shuffled to the decisions about them
+MAX_IDS = 1_000_000
 # A document stays if a language was found that makes up so much of it
 LEAST_LANGUAGE_SHARE = 0.3
 LEAST_QUALITY = 0.7
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``rejected``. As long as
+    these are few, the texts stay where they are."""
+    return docs.join(computed_lookup(rejected.select("doc_id").distinct(), MAX_IDS), "doc_id", "left_anti")
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters, and those
     in which no language of the corpus holds a fair share."""
     found = identify_languages(docs, fit_languages(docs))
-    clear = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
-    return docs.join(clear.select("doc_id"), "doc_id", "left_semi")
+    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +49,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     labels = (read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2)
               .select("doc_id", F.col("quality").alias("label")))
     model = fit_quality(stats.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
-    good = score_quality(stats, model).where(F.col("score") >= (0 if model is None else LEAST_QUALITY))
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    return docs if model is None else without(docs, score_quality(stats, model).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return without(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +63,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     sized = docs.select("doc_id", F.array("source").alias("sources"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
     copies = mix_sources(sized).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    return (docs.join(computed_lookup(copies, MAX_IDS), "doc_id")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
 
