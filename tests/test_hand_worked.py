@@ -187,7 +187,8 @@ def test_player_profiles(spark):
     got = {r.player_id: tuple(r)[4:] for r in profiles.collect()}
     assert got == {1: (2018, 9, "matched", 2, Decimal("5.00")), 2: (None, None, "shared", 0, None),
                    3: (None, None, "shared", 0, None), 4: (None, None, "none", 0, None)}
-    assert sorted((r.name_player, r.reason) for r in aside.collect()) == [("B Poe", "several players"), ("Nobody", "no player")]
+    reasons = {r.name_player: r.reason for r in aside.collect()}
+    assert reasons == {"B Poe": "several players", "Nobody": "no player"}
 
 
 def test_team_spellings(spark):
