@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import (
-    form, games, officials, payroll, players, prediction, scoring, seasons, standings, team_names, team_rating,
+    form, games, officials, payroll, players, prediction, scoring, seasons, standings, states, team_names,
+    team_rating,
 )
 from courtside.sources.tables import read_table
 from courtside.sources.schemas import league_schema
@@ -38,6 +39,12 @@ def salaries(spark, rows):
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in full], schema)
 
 
+def table(spark, name, *people):
+    """A league table of rows given as dicts, other columns NULL."""
+    schema = league_schema(name)
+    return spark.createDataFrame([tuple(p.get(f.name) for f in schema) for p in people], schema)
+
+
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
@@ -192,18 +199,14 @@ def test_player_profiles(spark):
 
 
 def test_team_spellings(spark):
-    def table(name, *people):
-        schema = league_schema(name)
-        return spark.createDataFrame([tuple(p.get(f.name) for f in schema) for p in people], schema)
-
     teams = [{"id": 1, "abbreviation": "OWL", "city": "Ash", "nickname": "Owls"},
              {"id": 2, "abbreviation": "NOW", "city": "Elm", "nickname": "Night Owls"}]
-    tables = {"game": game_table(spark, [(1, "A", "B", 1, 2)]), "team_attributes": table("team_attributes", *teams),
-              "team_history": table("team_history", {"id": 3, "city": "Ash", "nickname": "Elks"},
+    tables = {"game": game_table(spark, [(1, "A", "B", 1, 2)]), "team_attributes": table(spark, "team_attributes", *teams),
+              "team_history": table(spark, "team_history", {"id": 3, "city": "Ash", "nickname": "Elks"},
                                     {"id": 4, "city": "Oak", "nickname": "Elks"}),
               "player_salary": salaries(spark, [("2020-21", t, "x", True, 1) for t in (
                   "Old Night Owls", "Owls of Ash", "Howls", "The Elks", "A City", None)]),
-              **{name: table(name) for name in ("game_inactive_players", "player_attributes", "draft")}}
+              **{name: table(spark, name) for name in ("game_inactive_players", "player_attributes", "draft")}}
     got = {r.spelling: (r.team_id, r["match"]) for r in team_names.resolve_team_names(tables).collect()}
     assert got == {"A": (65, "exact"), "B": (66, "exact"), "A City": (65, "exact"), "B City": (66, "exact"),
                    "OWL": (1, "exact"), "NOW": (2, "exact"), "Owls": (1, "exact"), "Night Owls": (2, "exact"),
@@ -234,3 +237,100 @@ def test_backtest_equals_a_fit_on_the_earlier_games(spark, sf_dir):
 def test_season_calendar_order(spark):
     game = game_table(spark, [(1, "A", "B", 1, 2, {"season": "x"}), (2, "B", "A", 1, 2), (3, "A", "B", 1, 2)])
     assert [r.total_games for r in seasons.season_calendar(game).collect()] == [2, 1]
+
+
+def test_heights_of_active_players(spark):
+    people = table(spark, "player", {"id": 1, "full_name": "Ann", "is_active": True}, {"id": 2, "full_name": "Bea", "is_active": True},
+                   {"id": 3, "full_name": "Cy", "is_active": False}, {"id": 4, "full_name": "Di", "is_active": True})
+    attrs = table(spark, "player_attributes", {"id": 1, "height": "80.0"}, {"id": 2, "height": "80.0"},
+                  {"id": 3, "height": "99.0"}, {"id": 4, "height": "6-7"})
+    assert rows(players.tallest_active_player(people, attrs)) == [("Ann", 80.0)]
+    assert rows(players.shortest_active_player(people, attrs)) == [("Ann", 80.0)]
+    assert sorted((r.id, r.height_in) for r in players.height_inches(attrs).collect())[-1] == (4, None)
+
+
+def test_player_value_of_teams(spark):
+    active = lambda i, team, pie, status="Active": {"id": i, "team_name": team, "rosterstatus": status, "pie": pie}
+    attrs = table(spark, "player_attributes", active(1, "Owls", 0.1), active(2, "Owls", 0.125), active(3, "Elks", 0.2),
+                  active(4, "Elks", 0.9, "Inactive"), active(5, "Bats", 0.0))
+    assert rows(players.team_player_value(attrs)) == [("Owls", 0.113, 0.225, 2), ("Elks", 0.2, 0.2, 1), ("Bats", 0.0, 0.0, 1)]
+    teams = table(spark, "team_attributes", *({"id": i, "city": "Ash", "nickname": n} for i, n in enumerate(("Owls", "Elks", "Bats"))))
+    pay = salaries(spark, [("2021-22", f"Ash {n}", "x", True, 9) for n in ("Owls", "Elks", "Bats")])
+    assert [tuple(r)[::3] for r in players.salary_to_value(pay, attrs, teams).collect()] == [
+        ("Ash Elks", 45.0), ("Ash Owls", 80.0), ("Ash Bats", None)]
+
+
+def test_draft_classes(spark):
+    pick = lambda name, number, i, rnd=1: {"year_draft": 2018, "name_player": name, "number_round": rnd, "id_player": i,
+                                           "number_pick_overall": number}
+    draft = table(spark, "draft", pick("Ann Roe", 1, 1), pick("bea", 2, 2), pick("Cy", 31, 3, rnd=2), pick("..", 4, 4))
+    pay = salaries(spark, [("2020-21", "A", "ANN ROE", True, 9), ("2021-22", "A", "Ann. Roe", True, 3),
+                           ("2021-22", "B", "Bea", True, 5), ("2021-22", "B", "Cy", True, 99), ("2021-22", "B", "!!", True, 99)])
+    assert rows(players.draft_class_by_salary(draft, pay)) == [("bea", "2021-22", Decimal("5.00"))]
+    attrs = table(spark, "player_attributes", {"id": 1, "pie": 0.1}, {"id": 2, "pie": None}, {"id": 3, "pie": 0.2})
+    assert [r.name_player for r in players.draft_class_by_impact(draft, attrs).collect()] == ["Cy", "Ann Roe"]
+
+
+def test_best_margins_of_a_season(spark):
+    season = {"season": "2017", "season_id": 22017}
+    game = game_table(spark, [(1, "A", "B", 10, 7, season), (2, "C", "B", 12, 10, season), (3, "C", "A", 99, 1)])
+    assert [tuple(r)[1:] for r in scoring.best_differential_by_name(game, (2017,)).collect()] == [("A", "A City", 3.0)]
+    assert rows(scoring.best_differential_by_franchise(game)) == [("2017", 65, "A City", 3.0, 1)]
+
+
+def test_busiest_and_longest_season(spark):
+    day = lambda season, d: {"season": season, "game_date": f"{d} 00:00:00"}
+    game = game_table(spark, [(1, "A", "B", 1, 2, day("x", "2020-01-01")), (2, "A", "B", 1, 2, day("x", "2020-01-04")),
+                              (3, "B", "A", 1, 2, day("x", "2020-01-02")), (4, "A", "B", 1, 2, day("y", "2021-01-01")),
+                              (5, "A", "B", 1, 2, day("y", "2021-02-01"))])
+    busiest, longest = seasons.busiest_season(game).first(), seasons.longest_season(game).first()
+    assert (busiest.season, busiest.total_games, busiest.unique_teams) == ("x", 3, 2)
+    assert (longest.season, longest.duration_days) == ("y", 31)
+
+
+def test_salaries_per_state(spark):
+    # Ash has two franchises; "Elm Ash Kites" contains two cities
+    teams = table(spark, "team_attributes", {"id": 1, "city": "Ash"}, {"id": 2, "city": "Ash"}, {"id": 3, "city": "Elm"})
+    pay = salaries(spark, [("2020-21", "Ash Owls", "x", True, 5), ("2021-22", "Elm Ash Kites", "y", True, 4),
+                           ("2021-22", "Hornets", "z", True, 3), ("2019-20", "Ash Owls", "x", True, 50),
+                           ("2021-22", "Elm Nets", "z", False, 7)])
+    assert [tuple(r)[:3] for r in states.state_payroll_by_city(pay, teams, [("Elm", "EL")]).collect()] == [
+        ("Ash", Decimal(9), 2), ("EL", Decimal(4), 1)]
+    assert rows(states.state_payroll_by_rules(pay, [("Nets", "N"), ("Ash", "A"), ("Elm", "E")])) == [("A", Decimal(9))]
+    assert rows(states.state_payroll_by_lookup(pay, [("Elm Nets", "N"), ("Ash Owls", "A")])) == [
+        ("N", Decimal("7.00")), ("A", Decimal("5.00"))]
+
+
+def test_team_ratings_of_a_season(spark):
+    game = game_table(spark, [(1, "A", "B", 9, 1), (2, "B", "A", 3, 5), (3, "A", "B", 1, 2)])
+    pay = salaries(spark, [("2021-22", "A City", "x", True, 4_000_000), ("2021-22", "B City", "y", False, 500_000)])
+    assert [(r.team, r.wins, r.wins_per_million) for r in team_rating.payroll_efficiency(game, pay).collect()] == [
+        ("A City", 2, 0.5), ("B City", 1, 2.0)]
+    listed = table(spark, "game_inactive_players", *({"game_id": g, "team_name": "A City", "player_id": p, "team_id": 65}
+                                                     for g, p in ((1, 1), (1, 2), (9, 1))))
+    absences = {r.team: r.inactives_per_game for r in team_rating.inactives_per_game(game, listed).collect()}
+    assert absences == {"A City": pytest.approx(2 / 3), "B City": 0.0}
+    z = {r.team: (r.z_win, r.z_diff) for r in team_rating.standardize_team_stats(game).collect()}
+    assert z["A City"] == (pytest.approx(0.5 ** 0.5), pytest.approx(0.5 ** 0.5))
+    history = rows(team_rating.team_payroll_history(game, pay))
+    assert history[0] == ("A City", "2021-22", Decimal("4000000.00"), 3, 2, pytest.approx(2 / 3))
+
+
+def test_league_tables(spark):
+    game = game_table(spark, [(1, "A", "B", 9, 1), (2, "B", "A", 3, 5), (3, "C", "B", 1, 2), (4, "A", "C", None, 2)])
+    assert [tuple(r)[1:5] + (r.season_rank,) for r in standings.season_standings(game).collect()] == [
+        ("A City", 2, 2, 0, 1), ("B City", 3, 1, 2, 2), ("C City", 1, 0, 1, 3)]
+    assert rows(standings.head_to_head(game)) == [("A City", "B City", 2, 2, 0, 5.0), ("B City", "C City", 1, 1, 0, 1.0)]
+    assert rows(standings.home_advantage_by_season(game)) == [(2021, 3, 1, 0.3333, 1.67)]
+
+
+def test_stars_out_and_officials(spark):
+    game = game_table(spark, [(1, "A", "B", 9, 1), (2, "A", "B", 3, 5)])
+    stars = table(spark, "player_attributes", {"id": 1, "pie": 0.5}, {"id": 2, "pie": 0.1})
+    listed = table(spark, "game_inactive_players", {"game_id": 2, "team_id": 65, "player_id": 1},
+                   {"game_id": 1, "team_id": 65, "player_id": 2})
+    impact = {r.team_id: r for r in standings.inactive_impact(game, listed, stars, k=1).collect()}
+    assert (impact[65].games_star_out, impact[65].wins_star_out, impact[65].games_without, impact[65].wins_without) == (1, 0, 1, 1)
+    calls = table(spark, "game_officials", {"official_id": 7, "game_id": 1}, {"official_id": 7, "game_id": 1},
+                  {"official_id": 8, "game_id": 1}, {"official_id": 8, "game_id": 2})
+    assert rows(officials.official_home_bias(calls, game, min_games=1)) == [(7, 1, 1, 1.0, 0.5, 0.5), (8, 2, 1, 0.5, 0.5, 0.0)]
