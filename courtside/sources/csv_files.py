@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 # Spark maps fields equal to ``nullValue`` to NULL. A value that never occurs
 # leaves only truly empty (unquoted) fields NULL and keeps ``""`` as text.
 _NO_NULL_TOKEN = "\u0000\u0001null\u0001\u0000"
-_WHOLE_NUMBER = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
 
 
 def _typed(text: Column, name: str, data_type: T.DataType) -> Column:
@@ -25,12 +24,11 @@ def _typed(text: Column, name: str, data_type: T.DataType) -> Column:
         return text
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         # whole-valued decimals such as 18729.0 are accepted for integers
-        whole = F.regexp_replace(text, r"\.0*\s*$", "")
-        value = F.when(text.rlike(_WHOLE_NUMBER), F.trim(whole).try_cast(data_type))
+        value = F.regexp_replace(text, r"\.0*\s*$", "").try_cast(data_type)
     else:
-        value = F.trim(text).try_cast(data_type)
+        value = text.try_cast(data_type)
     message = F.concat(F.lit(f"CSV load failed: column {name} cannot hold "), text)
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)).cast(data_type))
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,

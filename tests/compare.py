@@ -20,8 +20,9 @@ def _key(row):
                  for v in row)
 
 
-def normalise(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+def normalise(rows, ordered=False):
+    rows = [tuple(_norm(v) for v in r) for r in rows]
+    return rows if ordered else sorted(rows, key=_key)
 
 
 def close(a, b, rel=1e-9, abs_tol=1e-9):
@@ -32,8 +33,9 @@ def close(a, b, rel=1e-9, abs_tol=1e-9):
     return a == b
 
 
-def assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9):
-    got, want = normalise(got), normalise(want)
+def assert_same_rows(got, want, rel=1e-9, abs_tol=1e-9, ordered=False):
+    """``ordered`` compares row by row, else the order does not matter."""
+    got, want = normalise(got, ordered), normalise(want, ordered)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert len(g) == len(w), (g, w)

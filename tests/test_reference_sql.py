@@ -16,7 +16,8 @@ def test_job_matches_reference_sql(spark, sf_dir, duck, name):
     want = duck.execute(reference_sql(name)).fetchall()
     want_cols = [d[0] for d in duck.description]
     assert df.columns == want_cols
-    assert_same_rows(df.collect(), want, rel=1e-9, abs_tol=1e-9)
+    ordered = "ORDER BY" in reference_sql(name).rpartition(")")[2]
+    assert_same_rows(df.collect(), want, rel=1e-9, abs_tol=1e-9, ordered=ordered)
 
 
 @pytest.mark.parametrize("name", NAMES)
