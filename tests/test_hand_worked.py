@@ -155,7 +155,8 @@ def test_roster_features(spark):
     attrs = spark.createDataFrame([tuple(p.get(f.name) for f in schema) for p in people], schema)
     game = game_table(spark, [(1, "A", "B", 2, 1), (2, "A", "C", 2, 1)])
     # the whole roster of A is out; C has no roster, so its game is dropped
-    out = spark.createDataFrame([(1, " ann", "ROE ", None, 65, "A", "Aces", "A", 1)], league_schema("game_inactive_players"))
+    out = spark.createDataFrame([(1, " ann", "ROE ", None, 65, "A", "Aces", "A", 1)],
+                                league_schema("game_inactive_players"))
     got = sorted(rows(prediction.roster_features(game, attrs, out)))
     assert got == [(1, "away", 6.0, 1.0, 1.0, 0.0), (1, "home", 0.0, 0.0, 0.0, 0.0)]
 
@@ -240,8 +241,8 @@ def test_season_calendar_order(spark):
 
 
 def test_heights_of_active_players(spark):
-    people = table(spark, "player", {"id": 1, "full_name": "Ann", "is_active": True}, {"id": 2, "full_name": "Bea", "is_active": True},
-                   {"id": 3, "full_name": "Cy", "is_active": False}, {"id": 4, "full_name": "Di", "is_active": True})
+    people = table(spark, "player", *({"id": i, "full_name": name, "is_active": name != "Cy"}
+                                      for i, name in enumerate(("Ann", "Bea", "Cy", "Di"), 1)))
     attrs = table(spark, "player_attributes", {"id": 1, "height": "80.0"}, {"id": 2, "height": "80.0"},
                   {"id": 3, "height": "99.0"}, {"id": 4, "height": "6-7"})
     assert rows(players.tallest_active_player(people, attrs)) == [("Ann", 80.0)]
@@ -253,8 +254,10 @@ def test_player_value_of_teams(spark):
     active = lambda i, team, pie, status="Active": {"id": i, "team_name": team, "rosterstatus": status, "pie": pie}
     attrs = table(spark, "player_attributes", active(1, "Owls", 0.1), active(2, "Owls", 0.125), active(3, "Elks", 0.2),
                   active(4, "Elks", 0.9, "Inactive"), active(5, "Bats", 0.0))
-    assert rows(players.team_player_value(attrs)) == [("Owls", 0.113, 0.225, 2), ("Elks", 0.2, 0.2, 1), ("Bats", 0.0, 0.0, 1)]
-    teams = table(spark, "team_attributes", *({"id": i, "city": "Ash", "nickname": n} for i, n in enumerate(("Owls", "Elks", "Bats"))))
+    assert rows(players.team_player_value(attrs)) == [
+        ("Owls", 0.113, 0.225, 2), ("Elks", 0.2, 0.2, 1), ("Bats", 0.0, 0.0, 1)]
+    teams = table(spark, "team_attributes", *({"id": i, "city": "Ash", "nickname": n}
+                                              for i, n in enumerate(("Owls", "Elks", "Bats"))))
     pay = salaries(spark, [("2021-22", f"Ash {n}", "x", True, 9) for n in ("Owls", "Elks", "Bats")])
     assert [tuple(r)[::3] for r in players.salary_to_value(pay, attrs, teams).collect()] == [
         ("Ash Elks", 45.0), ("Ash Owls", 80.0), ("Ash Bats", None)]
@@ -265,7 +268,8 @@ def test_draft_classes(spark):
                                            "number_pick_overall": number}
     draft = table(spark, "draft", pick("Ann Roe", 1, 1), pick("bea", 2, 2), pick("Cy", 31, 3, rnd=2), pick("..", 4, 4))
     pay = salaries(spark, [("2020-21", "A", "ANN ROE", True, 9), ("2021-22", "A", "Ann. Roe", True, 3),
-                           ("2021-22", "B", "Bea", True, 5), ("2021-22", "B", "Cy", True, 99), ("2021-22", "B", "!!", True, 99)])
+                           ("2021-22", "B", "Bea", True, 5), ("2021-22", "B", "Cy", True, 99),
+                           ("2021-22", "B", "!!", True, 99)])
     assert rows(players.draft_class_by_salary(draft, pay)) == [("bea", "2021-22", Decimal("5.00"))]
     attrs = table(spark, "player_attributes", {"id": 1, "pie": 0.1}, {"id": 2, "pie": None}, {"id": 3, "pie": 0.2})
     assert [r.name_player for r in players.draft_class_by_impact(draft, attrs).collect()] == ["Cy", "Ann Roe"]
@@ -330,7 +334,8 @@ def test_stars_out_and_officials(spark):
     listed = table(spark, "game_inactive_players", {"game_id": 2, "team_id": 65, "player_id": 1},
                    {"game_id": 1, "team_id": 65, "player_id": 2})
     impact = {r.team_id: r for r in standings.inactive_impact(game, listed, stars, k=1).collect()}
-    assert (impact[65].games_star_out, impact[65].wins_star_out, impact[65].games_without, impact[65].wins_without) == (1, 0, 1, 1)
+    assert tuple(impact[65])[1:3] == (1, 0) and tuple(impact[65])[4:6] == (1, 1)
     calls = table(spark, "game_officials", {"official_id": 7, "game_id": 1}, {"official_id": 7, "game_id": 1},
                   {"official_id": 8, "game_id": 1}, {"official_id": 8, "game_id": 2})
-    assert rows(officials.official_home_bias(calls, game, min_games=1)) == [(7, 1, 1, 1.0, 0.5, 0.5), (8, 2, 1, 0.5, 0.5, 0.0)]
+    assert rows(officials.official_home_bias(calls, game, min_games=1)) == [
+        (7, 1, 1, 1.0, 0.5, 0.5), (8, 2, 1, 0.5, 0.5, 0.0)]
