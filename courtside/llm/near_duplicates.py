@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -33,6 +33,9 @@ BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
 # Documents that are compared together in one place, on average
 BLOCK = 256
+# Shingles that one side of such a comparison holds, on average; long texts
+# make for smaller blocks
+BLOCK_SHINGLES = 1 << 18
 # Ids of candidate documents that are broadcast to pick their texts; beyond
 # this number the texts are shuffled to them
 MAX_FILTER_IDS = 1_000_000
@@ -190,14 +193,18 @@ def _tiles(crowded: DataFrame, components: DataFrame) -> DataFrame:
     named = components.withColumnRenamed("component", "found")
     of_centre = named.select(F.col("id").alias("a"), F.col("found").alias("main"))
     members = (crowded.where("members > 2").join(named, "id", "left").join(of_centre, "a", "left")
-               .select("bucket", "id", F.coalesce("found", "id").alias("component"), F.coalesce("main", "a").alias("main"))
+               .select("bucket", "id", "n_shingles", F.coalesce("found", "id").alias("component"),
+                       F.coalesce("main", "a").alias("main"))
                .withColumn("stranger", (F.col("component") != F.col("main")).cast("int")))
+    def blocks(own: Column) -> Column:
+        """How many blocks the members take for which ``own`` is 1."""
+        size = F.greatest(F.sum(own) / BLOCK, F.sum(own * F.col("n_shingles")) / BLOCK_SHINGLES)
+        return F.ceil(size).cast("int")
+
     split = (members.groupBy("bucket").agg(
-        F.sum("stranger").alias("strangers"), F.sum(1 - F.col("stranger")).alias("others"),
+        blocks(F.col("stranger")).alias("few"), blocks(1 - F.col("stranger")).alias("many"),
         F.sum(F.xxhash64("id") % (1 << 40)).alias("same"), F.sum(F.xxhash64("id", F.lit(1)) % (1 << 40)).alias("members"))
-        .where("strangers > 0").dropDuplicates(["same", "members"])
-        .select("bucket", F.ceil(F.col("strangers") / BLOCK).cast("int").alias("few"),
-                F.ceil(F.col("others") / BLOCK).cast("int").alias("many")))
+        .where("few > 0").dropDuplicates(["same", "members"]).select("bucket", "few", "many"))
     draw = F.xxhash64("id")
     return (members.join(split, "bucket")
             .withColumn("block", F.when(F.col("stranger") == 1, F.pmod(draw, "few"))
@@ -232,9 +239,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = stored(sketched(slim, "id", "text"), "sketches")
     full = rows.where("n_shingles > 0 AND id IS NOT NULL")
     classes = stored(full.groupBy(*whole).agg(F.min("id").alias("first")), "classes")
-    firsts = (rows.select("id", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    firsts = (rows.select("id", "n_shingles", "bands").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
               .dropDuplicates(["id"]))
-    banded = firsts.select("id", F.explode("bands").alias("bucket"))
+    banded = firsts.select("id", "n_shingles", F.explode("bands").alias("bucket"))
     centres = (banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("id").alias("members"))
                .where("members > 1"))
     crowded = stored(banded.join(centres, "bucket"), "buckets")
