@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.frames import fold, stored
 from courtside.llm.jobs import WORD, packing_tokenizer
-from courtside.llm.languages import UNDETERMINED, fit_languages, identify_languages
+from courtside.llm.languages import UNDETERMINED, fit_languages, identify_languages, least_fits
 from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.packing import pack_documents
@@ -24,8 +24,9 @@ from courtside.sources.tables import read_table
 # Ids of documents that a stage may broadcast; beyond it, documents are
 # shuffled to the decisions about them
 MAX_IDS = 1_000_000
-# A document stays if a language was found that makes up so much of it
-LEAST_LANGUAGE_SHARE = 0.3
+# A document goes if it is so much less likely, as a logarithm, than text that
+# just reaches its language's least fit; a few odd letters are no evidence
+LANGUAGE_EVIDENCE = 7.0
 LEAST_QUALITY = 0.7
 
 
@@ -37,9 +38,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters, and those
-    in which no language of the corpus holds a fair share."""
-    found = identify_languages(docs, fit_languages(docs))
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)))
+    that no language of the corpus explains about as well as it explains the
+    documents known to be in it. Without any known language all stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = stored(identify_languages(docs, model).select("doc_id", "lang_pred", "letters", "fit"), "languages")
+    cutoffs = least_fits(found.join(docs.select("doc_id", "lang"), "doc_id"))
+    short = F.coalesce("least_fit", F.lit(0.0)) - F.col("fit")
+    return without(docs, found.join(F.broadcast(cutoffs), "lang_pred", "left").where(
+        (F.col("lang_pred") == UNDETERMINED) | (F.col("letters") * short > LANGUAGE_EVIDENCE)))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

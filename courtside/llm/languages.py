@@ -112,8 +112,11 @@ def _proportions(odds: np.ndarray, ends: np.ndarray, allowed: np.ndarray,
 
 
 def mixture(chunk: TextChunk, model: LanguageModel, max_languages: int, penalty: float,
-            rounds: int = 12) -> np.ndarray:
-    """Language proportions of each text of the chunk (all 0 without words)."""
+            rounds: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language proportions of each text of the chunk (all 0 without words),
+    its number of letters in bytes, and its fit: the log-likelihood of a letter
+    if every word is in the language that explains it best, above that of
+    trigrams drawn at random."""
     letters, bins = _trigrams(chunk)
     inside = np.zeros(len(letters) + 2, bool)
     inside[1:-1] = letters != _BLANK
@@ -122,11 +125,14 @@ def mixture(chunk: TextChunk, model: LanguageModel, max_languages: int, penalty:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | border[:-1]))
     ends = np.searchsorted(starts, chunk.offsets)
     shares = np.zeros((chunk.rows, len(model.languages)))
+    held = np.concatenate([[0], np.cumsum(inside[1:-1])])
+    sizes = np.diff(held[chunk.offsets])
     if not len(starts) or not model.languages:
-        return shares
+        return shares, sizes, np.zeros(chunk.rows)
     # the blanks after a word count for nothing
     scores = np.add.reduceat(model.log_probs.T[bins] * inside[1:-1, None], starts, axis=0)
     best = scores.max(1, keepdims=True)
+    fit = _segment_sums(best, ends)[:, 0] / np.maximum(sizes, 1) + np.log(TRIGRAM_BINS) * (sizes > 0)
     odds = np.exp(np.maximum(scores - best, -60.0)).astype(np.float64)
     full, most = _proportions(odds, ends, np.ones_like(shares), rounds)
     order = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
@@ -139,7 +145,7 @@ def mixture(chunk: TextChunk, model: LanguageModel, max_languages: int, penalty:
     # documents need no further search
     open_rows = np.flatnonzero(most - reached > price)
     if not len(open_rows):
-        return shares
+        return shares, sizes, fit
     odds = odds[np.isin(np.repeat(np.arange(chunk.rows), words), open_rows)]
     ends = np.concatenate([[0], np.cumsum(words[open_rows])])
     reached, order, price = reached[open_rows], order[open_rows], price[open_rows]
@@ -148,7 +154,7 @@ def mixture(chunk: TextChunk, model: LanguageModel, max_languages: int, penalty:
         value = likelihood - price * (size - 1)
         better = value > reached
         shares[open_rows[better]], reached[better] = fitted[better], value[better]
-    return shares
+    return shares, sizes, fit
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
@@ -157,7 +163,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     """The languages of every document.
 
     Returns ``key``, ``languages`` (array of ``lang`` and ``share``, largest
-    share first), ``lang_pred`` (the first of them) and ``score`` (its share).
+    share first), ``lang_pred`` (the first of them), ``score`` (its share),
+    ``letters`` (their bytes) and ``fit``: how much likelier than random
+    trigrams a letter is, as a logarithm, if each word is in the language that
+    explains it best. Shares only compare languages with each other; ``fit``
+    is low for text in none of them.
     ``max_languages`` bounds the languages of one document; a further language
     must raise the log-likelihood by ``penalty`` times the log of the word
     count. A text that is null or has no letter is ``und`` with score 0 and no
@@ -167,7 +177,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     names = np.array(model.languages, dtype=object)
 
     def compute(chunk: TextChunk) -> dict[str, np.ndarray | pa.Array]:
-        shares = mixture(chunk, model, max_languages, penalty)
+        shares, letters, fit = mixture(chunk, model, max_languages, penalty)
         order = np.argsort(-shares, axis=1, kind="stable")[:, :max_languages]
         sizes = np.minimum((shares > 0).sum(1), max_languages)
         held = np.arange(order.shape[1])[None] < sizes[:, None]
@@ -175,10 +185,35 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
         picked = pa.StructArray.from_arrays(
             [pa.array(names[order[held]], pa.string()),
              pa.array(np.take_along_axis(shares, order, 1)[held], pa.float64())], ["lang", "share"])
-        return {"languages": pa.ListArray.from_arrays(offsets, picked)}
+        return {"languages": pa.ListArray.from_arrays(offsets, picked), "letters": letters.astype(np.int64), "fit": fit}
 
     lettered = docs.withColumn(text, F.when(F.col(text).rlike(r"\p{L}"), F.col(text)))
-    found = map_text(lettered, key, text, "languages array<struct<lang:string,share:double>>", compute)
+    found = map_text(lettered, key, text,
+                     "languages array<struct<lang:string,share:double>>, letters long, fit double", compute)
     top = F.try_element_at("languages", F.lit(1))
     return found.select(key, "languages", F.coalesce(top["lang"], F.lit(UNDETERMINED)).alias("lang_pred"),
-                        F.when(top.isNull(), 0.0).otherwise(F.least(top["share"], F.lit(1.0))).alias("score"))
+                        F.when(top.isNull(), 0.0).otherwise(F.least(top["share"], F.lit(1.0))).alias("score"),
+                        "letters", "fit")
+
+
+def least_fits(found: DataFrame, lang: str = "lang", loss: float = 0.001) -> DataFrame:
+    """The least ``fit`` of text in each language (``lang_pred, least_fit``).
+
+    ``found`` has the columns of ``identify_languages`` and the known language
+    of each document, or null. At most the share ``loss`` of the documents
+    known to be in a language lie below its cutoff, which is never less than
+    0, the fit of random trigrams.
+    """
+    counts: dict[str, dict[int, int]] = {}
+    known = found.where(F.col(lang) == F.col("lang_pred"))
+    for row in known.groupBy("lang_pred", F.floor(F.col("fit") * 100).alias("step")).count().collect():
+        counts.setdefault(row.lang_pred, {})[row.step] = row["count"]
+    cutoffs = []
+    for name, steps in sorted(counts.items()):
+        below, most = 0, loss * sum(steps.values())
+        for step in sorted(steps):
+            below += steps[step]
+            if below > most:
+                cutoffs.append((name, max(step / 100, 0.0)))
+                break
+    return found.sparkSession.createDataFrame(cutoffs, "lang_pred string, least_fit double")

@@ -9,6 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.documents import prose
 
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
@@ -23,7 +25,7 @@ def data_dir(spark, tmp_path_factory):
     rows += [(1000 + i, rows[i][1] + " Tail.", *rows[i][2:]) for i in range(20)]  # near copies
     rows += [(2000, None, None, None, None), (2001, " ", "aa", "s1", 1), (2002, "123 456", "bb", None, 7)]
     folder = str(tmp_path_factory.mktemp("corpus"))
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame(rows, SCHEMA)
     docs.write.parquet(os.path.join(folder, "documents.parquet"))
     docs.selectExpr("doc_id", "CAST(doc_id % 10 <> 3 AS int) AS quality", "0 AS toxic").write.parquet(
         os.path.join(folder, "labels.parquet"))
@@ -57,3 +59,22 @@ def test_empty_corpus(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir)
         assert docs.collect() == []
+
+
+def test_text_in_no_learned_language_is_dropped(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, "aa" if i % 2 else "bb", 80), "aa" if i % 2 else "bb", "s", 1) for i in range(100)]
+    rows += [(200 + i, prose(rng, "cc", 80), None, "s", 1) for i in range(5)]
+    # made-up gibberish: letters drawn at random
+    rows += [(300 + i, " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)),
+              None, "s", 1) for i in range(5)]
+    rows += [(400, prose(rng, "aa", 80), None, "s", 1), (401, prose(rng, "aa", 60) + prose(rng, "bb", 60), None, "s", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert kept == {*range(100), 400, 401}
+
+
+def test_a_corpus_without_known_languages_stays_whole(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, prose(rng, "aa", 50), None, "s", 1) for i in range(10)], SCHEMA)
+    assert corpus_pipeline.keep_languages(spark, docs, "").count() == 10
