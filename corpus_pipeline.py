@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` with the columns of the documents
 table and returns the documents it keeps; the last one returns the pieces of
-the packed sequences. ``run`` applies them in order and stores what each stage
+the packed sequences. Stages decide on rows, not on ids: a row without a
+``doc_id``, or with that of another row, is a document like any other. ``run`` applies them in order and stores what each stage
 returns, so that the next starts from a table on shared storage.
 """
 
@@ -21,7 +22,9 @@ from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.operators.lookups import computed_lookup
 from courtside.sources.tables import read_table
 
-# Ids of documents that a stage may broadcast; beyond it, documents are
+# Number of a row within a stage
+ROW = "stage_row"
+# Rows of documents that a stage may broadcast; beyond it, documents are
 # shuffled to the decisions about them
 MAX_IDS = 1_000_000
 # A document goes if it is so much less likely, as a logarithm, than text that
@@ -30,10 +33,16 @@ LANGUAGE_EVIDENCE = 7.0
 LEAST_QUALITY = 0.7
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in ``rejected``. As long as
-    these are few, the texts stay where they are."""
-    return docs.join(computed_lookup(rejected.select("doc_id").distinct(), MAX_IDS), "doc_id", "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row. The table is stored, since the
+    numbers would change if the rows were computed again in another order."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``rows`` whose number is not in ``rejected``. As long
+    as these are few, the texts stay where they are."""
+    return rows.join(computed_lookup(rejected.select(ROW), MAX_IDS), ROW, "left_anti").drop(ROW)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,35 +52,45 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    found = stored(identify_languages(docs, model).select("doc_id", "lang_pred", "letters", "fit"), "languages")
-    cutoffs = least_fits(found.join(docs.select("doc_id", "lang"), "doc_id"))
+    rows = numbered(docs)
+    found = stored(identify_languages(rows, model, ROW).select(ROW, "lang_pred", "letters", "fit"), "languages")
+    cutoffs = least_fits(found.join(rows.select(ROW, "lang"), ROW))
     short = F.coalesce("least_fit", F.lit(0.0)) - F.col("fit")
-    return without(docs, found.join(F.broadcast(cutoffs), "lang_pred", "left").where(
+    return without(rows, found.join(F.broadcast(cutoffs), "lang_pred", "left").where(
         (F.col("lang_pred") == UNDETERMINED) | (F.col("letters") * short > LANGUAGE_EVIDENCE)))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably of poor quality, as learned from the
     labels outside the held-out quarter."""
-    stats = stored(with_statistics(docs), "quality-stats")
+    rows = numbered(docs)
+    stats = stored(with_statistics(rows, ROW), "quality-stats")
     labels = (read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2)
               .select("doc_id", F.col("quality").alias("label")))
-    model = fit_quality(stats.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
-    return docs if model is None else without(docs, score_quality(stats, model).where(F.col("score") < LEAST_QUALITY))
+    labelled = rows.select(ROW, F.col("doc_id").alias("key")).join(labels.withColumnRenamed("doc_id", "key"), "key")
+    model = fit_quality(stats.join(labelled, ROW))
+    return docs if model is None else without(rows, score_quality(stats, model, ROW).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group of near-duplicates, that with the
+    smallest ``doc_id``. Rows that repeat a document form such a group."""
+    rows = numbered(docs)
+    groups = stored(near_duplicates(rows, ROW).select(ROW, "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    kept = (groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id")
+            .agg(F.min(order)[ROW].alias(ROW)).select(ROW))
+    return without(rows, groups.join(kept, ROW, "left_anti"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the source weights ask: some not at all,
     some up to three times, each time as a row of its own."""
-    sized = docs.select("doc_id", F.array("source").alias("sources"),
+    rows = numbered(docs)
+    sized = rows.select(ROW, F.array("source").alias("sources"), F.xxhash64("doc_id", "text").alias("order"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
-    copies = mix_sources(sized).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(computed_lookup(copies, MAX_IDS), "doc_id")
+    copies = mix_sources(sized, key=ROW, order="order").where("copies > 0").select(ROW, "copies")
+    return (rows.join(computed_lookup(copies, MAX_IDS), ROW)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
 

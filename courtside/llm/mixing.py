@@ -127,7 +127,7 @@ def _fill_gaps(table: pa.Table) -> pa.Table:
 
 def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key: str = "doc_id",
                 sources: str = "sources", size: str = "size", budget: float = 1.0,
-                max_repeats: int = 3, seed: int = 17) -> DataFrame:
+                max_repeats: int = 3, seed: int = 17, order: str | None = None) -> DataFrame:
     """How often to take each document so that sources reach their weights.
 
     ``docs`` has a ``key``, the ``sources`` of each document (an array; a null
@@ -139,18 +139,17 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
     Returns ``key, sources, size, copies, taken`` (copies times size) and per
     document ``source_size`` and ``target`` of its first source. Documents are
     taken whole, at most ``max_repeats`` times, and those of one pattern
-    differ by one copy at most; a seeded order decides who gets the extra one,
-    drawn alike from all sizes. Each source ends nearer to its target than half
+    differ by one copy at most; a seeded order, drawn from the column ``order``
+    (by default the key), decides who gets the extra one, alike in all sizes. Each source ends nearer to its target than half
     its smallest spare documents. Documents of size 0 or null, or without
     sources, are not taken. A repeated row counts as a document of its own.
     Reruns on the same rows give the same result.
     """
     columns = docs.select(F.col(key).alias("key"), F.coalesce(F.sort_array(F.array_distinct(sources)),
                                                               F.array().cast("array<string>")).alias("pattern"),
-                          F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("size"))
+                          F.coalesce(F.col(size).cast("long"), F.lit(0)).alias("size"), F.xxhash64(F.lit(seed), order or key).alias("draw"))
     rows = stored(columns.withColumns({
         "row_id": F.monotonically_increasing_id(),
-        "draw": F.xxhash64(F.lit(seed), "key"),
         "size_class": F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(-1).cast("int")}), "mix")
     sums = rows.groupBy("pattern", "size_class").agg(F.sum("size").alias("words")).limit(
         64 * MAX_PATTERNS + 1).collect()

@@ -78,3 +78,18 @@ def test_a_corpus_without_known_languages_stays_whole(spark):
     rng = random.Random(6)
     docs = spark.createDataFrame([(i, prose(rng, "aa", 50), None, "s", 1) for i in range(10)], SCHEMA)
     assert corpus_pipeline.keep_languages(spark, docs, "").count() == 10
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark, data_dir):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, "aa", 80), "aa", "s", 1) for i in range(60)]
+    unnamed = [(None, prose(rng, "aa", 80), "aa", "s", 1) for _ in range(5)]
+    empty = [(None, "12 34", "aa", "s", 1)]
+    docs = spark.createDataFrame(rows + unnamed + empty + rows[:1] * 4, SCHEMA)
+    spoken = corpus_pipeline.keep_languages(spark, docs, data_dir)
+    assert sorted(r.text for r in spoken.collect()) == sorted(r[1] for r in rows + unnamed + rows[:1] * 4)
+    single = corpus_pipeline.drop_near_duplicates(spark, spoken, data_dir)
+    assert sorted(r.text for r in single.collect()) == sorted(r[1] for r in rows + unnamed)
+    # one source is taken whole, once: also where rows are repeated
+    mixed = corpus_pipeline.mix_to_weights(spark, spoken, data_dir)
+    assert sorted(r.text for r in mixed.collect()) == sorted(r.text for r in spoken.collect())
