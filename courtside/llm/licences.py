@@ -57,6 +57,9 @@ OPENINGS = {
 }
 
 _BITS = 18
+# Lines are classified in windows of so many words, one every few words, so
+# that a notice weighs the same however long its line is
+WINDOW, STEP = 16, 4
 # Letters and digits; everything else but the line break separates words
 _WORDS = np.full(256, 0x20, np.uint8)
 _WORDS[0x80:] = np.arange(0x80, 0x100)
@@ -73,17 +76,37 @@ def _paragraphs(chunk: TextChunk) -> tuple[np.ndarray, Words]:
     return starts, find_words(TextChunk(0, _WORDS[chunk.data], ends))
 
 
-def _ngrams(chunk: TextChunk, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed runs of one, two and three words and the line of each."""
+def _ngrams(chunk: TextChunk, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed runs of one, two and three words, the line of each, and its
+    first and last word."""
     hashes, line = span_hashes(_WORDS[chunk.data], words.starts, words.ends), words.rows
-    codes, lines, run = [], [], np.zeros(len(hashes), np.uint64)
+    codes, firsts, lasts, run = [], [], [], np.zeros(len(hashes), np.uint64)
     for size in (1, 2, 3):
         n = max(len(hashes) - size + 1, 0)
         run = mix(run[:n] + hashes[size - 1:] * np.uint64(2 * size + 1))
-        held = line[:n] == line[size - 1:]
+        held = np.flatnonzero(line[:n] == line[size - 1:])
         codes.append((run[held] >> np.uint64(64 - _BITS)).astype(np.int64))
-        lines.append(line[:n][held])
-    return np.concatenate(codes), np.concatenate(lines)
+        firsts.append(held)
+        lasts.append(held + size - 1)
+    first = np.concatenate(firsts)
+    return np.concatenate(codes), line[first], first, np.concatenate(lasts)
+
+
+def _windows(words: Words, lines: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Deal n-grams to the windows of their lines. Returns pairs of an n-gram
+    and a window that holds it, and the line of each window."""
+    counts = words.counts
+    number = np.maximum(-(-(counts - WINDOW) // STEP), 0) + 1
+    start = np.cumsum(number) - number
+    begin, end = first - words.row_ends[lines], last - words.row_ends[lines]
+    newest = np.minimum(begin // STEP, number[lines] - 1)
+    grams, windows = [], []
+    for back in range(WINDOW // STEP):
+        at = newest - back
+        held = np.flatnonzero((at >= 0) & (end < at * STEP + WINDOW))
+        grams.append(held)
+        windows.append((start[lines] + at)[held])
+    return np.concatenate(grams), np.concatenate(windows), np.repeat(np.arange(len(counts)), number)
 
 
 @dataclass
@@ -110,13 +133,50 @@ class LicenceModel:
         np.add.at(scores, row, self.weights[at])
         return _softmax(scores / self.temperature)
 
-    def likeness(self, family: str, codes: np.ndarray) -> float:
-        """The largest overlap (Dice) of a line with a notice of the family;
-        for an unknown one, with any notice."""
+    def likeness(self, family: str, codes: np.ndarray) -> tuple[float, np.ndarray]:
+        """The largest part of a notice of the family that the n-grams
+        contain, and that notice; for an unknown family, of any notice."""
         own = np.unique(codes)
         known = [family] if family != UNKNOWN else [f for f in self.templates if f != NONE]
-        return max((2 * len(np.intersect1d(own, t, assume_unique=True)) / (len(own) + len(t))
-                    for f in known for t in self.templates.get(f, [])), default=0.0)
+        return max(((len(np.intersect1d(own, t, assume_unique=True)) / len(t), t)
+                    for f in known for t in self.templates.get(f, [])), key=lambda x: x[0])
+
+
+@dataclass
+class Notice:
+    """A notice found in a line, with its first and last word."""
+
+    line: int
+    family: str
+    probability: float
+    likeness: float
+    first: int
+    last: int
+
+    def meets(self, other: Notice) -> bool:
+        return self.line == other.line and self.first <= other.last and other.first <= self.last
+
+
+def _single(found: list[Notice]) -> list[Notice]:
+    """One notice for each place: windows see parts of the same notice, and
+    some parts read like another family. ``found`` is in the order of lines."""
+    out: list[Notice] = []
+    for _, group in itertools.groupby(found, key=lambda n: n.line):
+        joined: list[Notice] = []
+        for new in group:
+            old = next((n for n in reversed(joined) if n.family == new.family and n.meets(new)), None)
+            if old is None:
+                joined.append(new)
+                continue
+            best = max(old, new, key=lambda n: (n.likeness, n.probability))
+            old.likeness, old.probability = best.likeness, best.probability
+            old.first, old.last = min(old.first, new.first), max(old.last, new.last)
+        kept: list[Notice] = []
+        for notice in sorted(joined, key=lambda n: (n.family == UNKNOWN, -n.likeness, -n.probability, n.first)):
+            if not any(notice.meets(other) for other in kept):
+                kept.append(notice)
+        out += sorted(kept, key=lambda n: n.first)
+    return out
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -128,7 +188,7 @@ def _features(texts: list[str]) -> list[np.ndarray]:
     out: list[np.ndarray] = []
     for chunk in text_chunks(pa.array(texts, pa.string())):
         flat = TextChunk(0, np.where(chunk.data == 0x0A, 0x20, chunk.data).astype(np.uint8), chunk.offsets)
-        codes, rows = _ngrams(flat, find_words(TextChunk(0, _WORDS[flat.data], flat.offsets)))
+        codes, rows, _, _ = _ngrams(flat, find_words(TextChunk(0, _WORDS[flat.data], flat.offsets)))
         order = np.argsort(rows, kind="stable")
         out += [np.unique(part) for part in np.split(codes[order], np.searchsorted(rows[order], np.arange(1, chunk.rows)))]
     return out
@@ -188,11 +248,13 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
     """One row per licence notice in the whole text of every document.
 
     Returns ``key, paragraph`` (number of the line in the text, from 0)``,
-    family, probability, likeness`` (to the family's notices, 0 to 1) and
-    ``notice`` (the line). A family whose notices resemble the line by less
-    than ``least_likeness`` is reported as ``unknown``, and a line that is less
-    than half as like to any notice is not reported. A null or empty text
-    has no notices; repeated rows are scanned alike.
+    family, probability, likeness`` (the part of one of the family's notices
+    that stands there, 0 to 1) and ``notice`` (the line; of a line of more than
+    ``WINDOW`` words, which may hold several notices, the words that are like
+    one). A notice that has less than ``least_likeness`` of the notices of its
+    family is reported as ``unknown``, and not at all if it has less than that
+    of any notice. A null or empty text has no notices; repeated rows are
+    scanned alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -203,22 +265,41 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 starts, words = _paragraphs(chunk)
-                codes, lines = _ngrams(chunk, words)
-                # a line without a single known n-gram is ordinary text
-                chosen = np.unique(lines[own.place[codes] >= 0])
-                odds = own.probabilities(codes, lines, chosen)
-                found = []
+                codes, lines, first, last = _ngrams(chunk, words)
+                # words that no notice has say nothing
+                known = np.flatnonzero(own.place[codes] >= 0)
+                codes, first, last = codes[known], first[known], last[known]
+                grams, windows, line_of = _windows(words, lines[known], first, last)
+                order = np.argsort(windows, kind="stable")
+                grams, windows = grams[order], windows[order]
+                chosen = np.unique(windows)
+                odds = own.probabilities(codes[grams], windows, chosen)
+                notices = []
                 for at in np.flatnonzero(odds.argmax(1) != none).tolist():
-                    line = int(chosen[at])
+                    held = grams[slice(*np.searchsorted(windows, [chosen[at], chosen[at] + 1]))]
                     family = own.families[int(odds[at].argmax())]
-                    likeness = own.likeness(family, codes[lines == line])
-                    if likeness < least_likeness / 2:
+                    likeness, notice = own.likeness(family, codes[held])
+                    if likeness < least_likeness and family != UNKNOWN:
+                        family = UNKNOWN
+                        likeness, notice = own.likeness(family, codes[held])
+                    if not likeness or likeness < least_likeness:
                         continue
+                    # the longest runs of words in common tell where it stands
+                    held = held[np.isin(codes[held], notice)]
+                    size = last[held] - first[held]
+                    held = held[size == size.max()]
+                    notices.append(Notice(int(line_of[chosen[at]]), family, float(odds[at].max()), likeness,
+                                          int(first[held].min()), int(last[held].max())))
+                found = []
+                for notice in _single(notices):
+                    line = notice.line
                     document = int(np.searchsorted(chunk.offsets, starts[line], side="right")) - 1
-                    end = starts[line + 1] if line + 1 < len(starts) else len(chunk.data)
+                    begin, end = starts[line], starts[line + 1] if line + 1 < len(starts) else len(chunk.data)
+                    if words.counts[line] > WINDOW:
+                        begin, end = words.starts[notice.first], words.ends[notice.last]
                     found.append((document, line - int(np.searchsorted(starts, chunk.offsets[document])),
-                                  family if likeness >= least_likeness else UNKNOWN, float(odds[at].max()), likeness,
-                                  chunk.data[starts[line]:end].tobytes().decode("utf-8", "replace").strip()))
+                                  notice.family, notice.probability, notice.likeness,
+                                  chunk.data[begin:end].tobytes().decode("utf-8", "replace").strip()))
                 if found:
                     row, paragraph, family, probability, likeness, notice = map(list, zip(*found))
                     yield batch_columns({

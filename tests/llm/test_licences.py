@@ -37,3 +37,16 @@ def test_odd_rows(spark):
     model = train_licences(ordinary_paragraphs(odd))
     assert [(r.doc_id, r.paragraph) for r in scan_licences(odd, model).collect()] == [(50, 2)] * 2
     assert scan_licences(odd.limit(0), train_licences([])).collect() == []
+
+
+def test_notices_inside_long_lines(spark):
+    rng = random.Random(6)
+    plain = [prose(rng, "aa", 100) for _ in range(60)]
+    rows = [(i, f"{plain[i]} {notice} {plain[i + 20]}", None, None) for i, notice in enumerate(NOTICES)]
+    rows += [(10, f"{plain[10]} Released under the MIT License.", None, None),
+             (11, f"Released under the MIT License. {plain[11]} Data licensed under CC BY 4.0.", None, None),
+             (12, " ".join(plain), None, None)]
+    found = scan_licences(frame(spark, rows), train_licences(plain)).collect()
+    want = [(i, family) for i, family in enumerate(NOTICES.values())]
+    assert sorted((r.doc_id, r.family) for r in found) == want + [(10, "MIT"), (11, "CC-BY"), (11, "MIT")]
+    assert [r.notice for r in found if r.doc_id == 10] == ["Released under the MIT License"]
