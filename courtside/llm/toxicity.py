@@ -17,21 +17,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.frames import map_text
-from courtside.llm.text_arrays import TextChunk, mix
+from courtside.llm.text_arrays import TextChunk, mix, span_hashes
 
 FEATURE_BITS = 20
 # Lengths in bytes of the word beginnings that count as features beside the
 # whole word; they carry over to inflected and compounded forms.
 STEM_BYTES = (4, 5, 6)
+# Lengths of the character runs that count in scripts written without blanks
+RUN_CHARACTERS = (2, 3, 4)
+# Those scripts, by the first two bytes of their characters in UTF-8: Thai, Lao
+# and Tibetan; Burmese; Khmer; kana and Han; their
+# compatibility forms; rare Han
+_UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE9BF),
+                    (0xEFA4, 0xEFAB), (0xEFBD, 0xEFBE), (0xF0A0, 0xF0BF)):
+    _UNSPACED[_low:_high + 1] = True
 _LETTERS = np.full(256, 0x20, np.uint8)
 _LETTERS[0x80:] = np.arange(0x80, 0x100)
 _LETTERS[0x41:0x5B] = _LETTERS[0x61:0x7B] = np.arange(0x61, 0x7B)
 
 
+def _character_runs(chunk: TextChunk) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Text and hash of every run of ``RUN_CHARACTERS`` characters in scripts
+    written without blanks, where a word may begin anywhere."""
+    if not len(chunk.data) or chunk.data.max() < 0xE0:
+        return []
+    starts = np.flatnonzero((chunk.data & 0xC0) != 0x80)
+    ends = np.append(starts[1:], len(chunk.data))
+    held = _UNSPACED[(chunk.data[starts].astype(np.int64) << 8) | chunk.data[np.minimum(starts + 1, ends[-1] - 1)]]
+    starts, ends = starts[held], ends[held]
+    if not len(starts):
+        return []
+    of = np.searchsorted(chunk.offsets, starts, side="right") - 1
+    # characters in a row, within one text, share a stretch
+    stretch = np.concatenate([[0], np.cumsum((starts[1:] != ends[:-1]) | (of[1:] != of[:-1]))])
+    characters = span_hashes(chunk.data, starts, ends)
+    found, run = [], characters
+    for size in range(2, max(RUN_CHARACTERS) + 1):
+        n = max(len(characters) - size + 1, 0)
+        run = mix(run[:n] + characters[size - 1:] * np.uint64(2 * size + 1))
+        whole = stretch[:n] == stretch[size - 1:]
+        if size in RUN_CHARACTERS:
+            found.append((of[:n][whole], run[whole]))
+    return found
+
+
 def word_features(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of each text: hashes of its words (runs of
-    letters in lower case) and of their beginnings. Returns the features and
-    the place of each text's first, plus their number."""
+    letters in lower case), of their beginnings, and of runs of characters in
+    scripts written without blanks. Returns the features and the place of each
+    text's first, plus their number."""
     letters = _LETTERS[chunk.data]
     border = np.zeros(len(letters) + 1, bool)
     border[chunk.offsets] = border[0] = border[-1] = True
@@ -40,17 +75,15 @@ def word_features(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | border[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | border[1:])) + 1
     of = np.searchsorted(chunk.offsets, starts, side="right") - 1
-    padded = np.concatenate([letters, np.zeros(16, np.uint8)])
-    # hash of the first 16 bytes of a word, with its length
+    padded = np.concatenate([letters, np.zeros(max(STEM_BYTES), np.uint8)])
     rolling = np.zeros(len(starts), np.uint64)
-    found = []
-    for k in range(16):
+    found = [(of, span_hashes(letters, starts, ends)), *_character_runs(chunk)]
+    for k in range(max(STEM_BYTES)):
         held = starts + k < ends
         byte = np.where(held, padded[starts + k], 0).astype(np.uint64)
         rolling = rolling * np.uint64(0x100000001B3) + byte
         if k + 1 in STEM_BYTES:
             found.append((of[held], mix(rolling[held] + np.uint64(k + 1))))
-    found.append((of, mix(rolling + (ends - starts).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))))
     rows = np.concatenate([a for a, _ in found]).astype(np.uint64)
     code = np.concatenate([b for _, b in found]) >> np.uint64(64 - FEATURE_BITS)
     both = np.unique((rows << np.uint64(FEATURE_BITS)) | code)

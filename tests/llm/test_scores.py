@@ -3,12 +3,15 @@ rows."""
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from courtside.llm.frames import fold
 from courtside.llm.languages import fit_languages, identify_languages
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
-from courtside.llm.toxicity import fit_toxicity, score_toxicity
+from courtside.llm.text_arrays import text_chunks
+from courtside.llm.toxicity import fit_toxicity, score_toxicity, word_features
 from tests.llm.documents import ODD_TEXTS, SYLLABLES, frame, prose
 
 
@@ -101,3 +104,26 @@ def test_toxicity_of_odd_rows(spark, corpus):
     rows = score_toxicity(odd, fit_toxicity(odd, labels)).collect()
     assert len(rows) == len(ODD_TEXTS) and all(r.score < 0.5 for r in rows)
     assert score_toxicity(odd.limit(0), fit_toxicity(odd.limit(0), labels)).collect() == []
+
+
+def test_toxic_wording_is_seen_in_text_without_blanks(spark):
+    rng = random.Random(10)
+    # characters drawn at random; the insult is made up for the test
+    characters, insult = [chr(c) for c in range(0x4E00, 0x4F00)], "\u9F98\u9F49\u7228"
+    rows = []
+    for i in range(600):
+        text = "".join(rng.choices(characters, k=rng.randint(40, 120)))
+        rows.append((i, text[:30] + insult + text[30:] if i % 6 == 0 else text, None, None))
+    docs = frame(spark, rows)
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "CAST(doc_id % 6 = 0 AS int) AS toxic")
+    scores = by_id(score_toxicity(docs, fit_toxicity(docs.where("doc_id < 450"), labels)))
+    right = [(scores[i].score >= 0.5) == (i % 6 == 0) for i in range(300, 600)]
+    assert sum(right) >= 0.98 * len(right)
+
+
+def test_long_words_count_whole():
+    texts = pa.array(["donaudampfschifffahrt", "donaudampfschifffahrx"])
+    with np.errstate(over="ignore"):
+        (features, ends), = (word_features(chunk) for chunk in text_chunks(texts))
+    first, second = (set(features[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:]))
+    assert len(first - second) == len(second - first) == 1
