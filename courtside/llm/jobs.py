@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.fingerprints import fingerprint_groups
 from courtside.llm.frames import fold, stored
 from courtside.llm.languages import fit_languages, identify_languages
 from courtside.llm.licences import ordinary_paragraphs, scan_licences, train_licences
@@ -19,6 +20,8 @@ from courtside.llm.near_duplicates import near_duplicates
 from courtside.llm.nearest import nearest_vectors
 from courtside.llm.packing import pack_documents
 from courtside.llm.quality import fit_quality, score_quality, with_statistics
+from courtside.llm.ranking import rank_documents
+from courtside.llm.resampling import resample
 from courtside.llm.rules import judge, text_counts
 from courtside.llm.toxicity import fit_toxicity, score_toxicity
 from courtside.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
@@ -112,3 +115,20 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents, with its family."""
     docs = read_table(spark, data_dir, "documents")
     return scan_licences(docs, train_licences(ordinary_paragraphs(docs)))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like
+    those of the benchmark texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def fingerprint_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and its group of documents whose
+    fingerprints differ in two bits or fewer."""
+    return fingerprint_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark text."""
+    return rank_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))

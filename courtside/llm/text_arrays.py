@@ -23,8 +23,11 @@ CHUNK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SHINGLE_BASE = np.uint64(0xD1342543DE82EF95)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+# Everything in ASCII but digits and letters: cuts text into plain terms
+SIGNS = np.zeros(256, bool)
+SIGNS[[*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -99,10 +102,11 @@ class Words:
         return np.repeat(np.arange(len(self.row_ends) - 1), self.counts)
 
 
-def find_words(chunk: TextChunk) -> Words:
-    """The words of each text; a word never runs over into the next text."""
+def find_words(chunk: TextChunk, blank: np.ndarray = SPACES) -> Words:
+    """The words of each text; a word never runs over into the next text.
+    ``blank`` tells for every byte whether it separates words."""
     size = len(chunk.data)
-    inside = ~_IS_SPACE[chunk.data]
+    inside = ~blank[chunk.data]
     border = np.zeros(size + 1, bool)
     border[chunk.offsets] = True
     border[0] = border[size] = True
