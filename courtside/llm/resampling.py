@@ -158,7 +158,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, key: str = "
         n = np.bincount(table.rows, minlength=chunk.rows)
         return {"n_features": n, "weight": total // np.maximum(n, 1), "n_words": table.words}
 
-    weighed = map_text(docs, key, text, "n_features long, weight long, n_words long", weigh)
+    # stored, since dealing rows by ranges reads them once more to find the ranges
+    weighed = stored(map_text(docs, key, text, "n_features long, weight long, n_words long", weigh), "weights")
     named = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit("")))
     draw = F.conv(F.substring(F.sha2(named, 256), 1, 8), 16, 10).cast("long")
     noise = F.floor(-1000 * F.ln(-F.ln((draw + 0.5) / 4294967296.0)))
