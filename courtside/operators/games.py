@@ -13,11 +13,21 @@ from courtside.functions import (
 SIDES = ("home", "away")
 
 
+# Mark on ``game_id`` of tables that hold one final row per game. It is kept
+# with the column when the table is written and read back.
+ONE_ROW_PER_GAME = {"one_row_per_game": True}
+
+
+def mark_final(game: DataFrame) -> DataFrame:
+    """Mark ``game`` as a table of final games: one row per game, with a typed
+    ``season_start``. Analyses then do not search it for final reports."""
+    return game.withMetadata("game_id", ONE_ROW_PER_GAME)
+
+
 def is_loaded(game: DataFrame) -> bool:
-    """Whether ``game`` is a stored table of final games, which the league
-    load writes with one row per game and a typed ``season_start``. Raw
-    reports have no such column."""
-    return "season_start" in game.columns
+    """Whether ``game`` is marked as a table of final games. Raw reports are
+    not, whatever columns they have."""
+    return game.schema["game_id"].metadata.items() >= ONE_ROW_PER_GAME.items()
 
 
 def latest_reports(game: DataFrame) -> DataFrame:
@@ -101,6 +111,21 @@ def team_games(game: DataFrame) -> DataFrame:
                       "pts_against", "diff", "win")
 
 
+def dated_games(game: DataFrame, fields: tuple[str, ...] = ("team_id",)) -> DataFrame:
+    """The games with a known season and date: ``game_id, season_start,
+    game_date`` and the per-side columns that start with ``fields``."""
+    return (latest_reports(game)
+            .select("game_id", season_of(game).alias("season_start"), game_date().alias("game_date"),
+                    *[f"{p}_{s}" for s in SIDES for p in fields])
+            .where(F.col("season_start").isNotNull() & F.col("game_date").isNotNull()))
+
+
+def team_schedule(game: DataFrame) -> DataFrame:
+    """Each team's games with a known season and date: ``game_id,
+    season_start, game_date, team_id``."""
+    return split_sides(dated_games(game), keep=("season_start", "game_date")).drop("side").distinct()
+
+
 def season_of_games(game: DataFrame) -> DataFrame:
     """One row per game: ``game_id, season_id, season, season_start``."""
     return latest_reports(game).select(
@@ -180,7 +205,7 @@ def team_directory(game: DataFrame) -> DataFrame:
 
 def clean_games(game: DataFrame) -> DataFrame:
     """One typed, final row per game, ready to store partitioned by season."""
-    return latest_reports(game).select(
+    return mark_final(latest_reports(game).select(
         "game_id", "file_row",
         season_of(game).alias("season_start"),
         game_date().alias("game_date"),
@@ -190,7 +215,7 @@ def clean_games(game: DataFrame) -> DataFrame:
         result_code("wl_home").alias("wl_home"),
         result_code("wl_away").alias("wl_away"),
         duration_seconds("game_time").alias("game_seconds"),
-        F.col("game_status_text").alias("status"))
+        F.col("game_status_text").alias("status")))
 
 
 def reset_game_durations(game: DataFrame, reset: bool = False) -> DataFrame:

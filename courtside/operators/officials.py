@@ -101,3 +101,30 @@ def official_home_bias(officials: DataFrame, game: DataFrame, min_games: int = 5
                     .alias("league_home_win_pct"),
                     round_ratio(gap_num, gap_den, 4).cast("double").alias("gap"))
             .orderBy(F.desc(F.abs("gap")), "official_id"))
+
+
+def official_crews(officials: DataFrame, game: DataFrame) -> DataFrame:
+    """Every two officials who worked games together, with the home win rate
+    and the mean points and fouls of these games, each beside the gap to the
+    same measure over all games of the league.
+
+    Officials are gathered per game, a handful, and paired there, so that
+    assignments are not joined with themselves. Repeated assignments count
+    once. Fouls skip games where a side's are unknown.
+    """
+    games = latest_reports(game).where("pts_home IS NOT NULL AND pts_away IS NOT NULL").select(
+        "game_id", (F.col("pts_home") > F.col("pts_away")).cast("int").alias("home_win"),
+        (F.col("pts_home") + F.col("pts_away")).alias("points"), (F.col("pf_home") + F.col("pf_away")).alias("fouls"))
+    measures = {"home_win_rate": F.avg("home_win"), "avg_points": F.avg("points"), "avg_fouls": F.avg("fouls")}
+    league = F.broadcast(games.agg(*(m.alias(f"league_{name}") for name, m in measures.items())))
+    crew = F.array_sort("crew")
+    pairs = F.flatten(F.transform(crew, lambda a, i: F.transform(
+        F.slice(crew, i + 2, F.size(crew)), lambda b: F.struct(a.alias("official_id_1"), b.alias("official_id_2")))))
+    crews = officials.groupBy("game_id").agg(F.collect_set("official_id").alias("crew")).where(F.size("crew") > 1)
+    together = (games.join(crews, "game_id").select(F.inline(pairs), "home_win", "points", "fouls")
+                .groupBy("official_id_1", "official_id_2")
+                .agg(F.count("home_win").alias("games"), *(m.alias(name) for name, m in measures.items())))
+    gaps = {"home_win_gap": "home_win_rate", "points_gap": "avg_points", "fouls_gap": "avg_fouls"}
+    return together.join(league).select(
+        "official_id_1", "official_id_2", "games", *measures,
+        *((F.col(name) - F.col(f"league_{name}")).alias(gap) for gap, name in gaps.items()))

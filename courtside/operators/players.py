@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import name_key, numeric_text, round_ratio
+from courtside.operators.lookups import broadcast_lookup
 from courtside.operators.payroll import apply_aliases, on_roster_payroll
 
 
@@ -186,3 +187,27 @@ def player_profiles(player: DataFrame, attrs: DataFrame, draft: DataFrame,
              .withColumn("reason", F.when(F.col("_players").isNull(), "no player").otherwise("several players"))
              .drop("name_key", "_players"))
     return profiles, aside
+
+
+def roster_sketches(salary: DataFrame) -> DataFrame:
+    """One summary per contract season of the players on a roster:
+    ``slug_season, sketch``. Players are told apart by name key."""
+    keyed = salary.where("is_on_roster").select("slug_season", name_key("name_player").alias("key")).where("key <> ''")
+    return keyed.groupBy("slug_season").agg(F.hll_sketch_agg("key", F.lit(14)).alias("sketch"))
+
+
+def roster_players_by_seasons(sketches: DataFrame) -> DataFrame:
+    """How many different players were on a roster in every range of seasons,
+    ``first_season`` to ``last_season``, from the seasons' summaries alone.
+
+    Summaries merge without counting a player twice; the number is estimated
+    with a standard error under one percent. ``sketches`` has a row per season
+    and should be a stored table.
+    """
+    seasons = sketches.select("slug_season")
+    first = broadcast_lookup(seasons.withColumnRenamed("slug_season", "first_season"))
+    last = broadcast_lookup(seasons.withColumnRenamed("slug_season", "last_season"))
+    return (sketches.join(first, F.col("first_season") <= F.col("slug_season"))
+            .join(last, F.col("last_season") >= F.col("slug_season"))
+            .groupBy("first_season", "last_season")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("players")))

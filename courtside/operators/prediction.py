@@ -260,6 +260,36 @@ def backtest_win_model(game: DataFrame) -> DataFrame:
                                              "accuracy double, brier double"))
 
 
+def project_standings(model: PipelineModel, game: DataFrame) -> DataFrame:
+    """Every season's standings, with the wins that ``model`` expects from
+    games without a result yet: ``season_start, team_id, wins, losses,
+    open_games, expected_wins, projected_wins``.
+
+    A game without both scores is open. Its home side wins with the modelled
+    probability, from the home team's mean score at home and the visitor's
+    away, 0 for an unknown team.
+    """
+    profile = computed_lookup(team_scoring_profile(game))
+    home = profile.select(F.col("team").alias("team_abbreviation_home"), "home_avg")
+    visitor = profile.select(F.col("team").alias("team_abbreviation_away"), "visitor_avg")
+    games = (latest_reports(game)
+             .select(season_of(game).alias("season_start"), "team_id_home", "team_id_away", "team_abbreviation_home",
+                     "team_abbreviation_away", "pts_home", "pts_away")
+             .where("season_start IS NOT NULL")
+             .join(home, "team_abbreviation_home", "left").join(visitor, "team_abbreviation_away", "left")
+             .fillna(0.0, ["home_avg", "visitor_avg"]))
+    p = F.col("home_win_prob")
+    is_open = F.col("pts_home").isNull() | F.col("pts_away").isNull()
+    sides = F.array(*(F.struct(F.col(f"team_id_{own}").alias("team_id"), is_open.alias("open"),
+                               F.coalesce(F.col(f"pts_{own}") > F.col(f"pts_{other}"), F.lit(False)).alias("won"),
+                               F.when(is_open, chance).otherwise(0.0).alias("chance"))
+                      for own, other, chance in (("home", "away", p), ("away", "home", 1 - p))))
+    return (home_win_probability(model, games).select("season_start", F.inline(sides)).groupBy("season_start", "team_id")
+            .agg(F.count_if("won").alias("wins"), F.count_if(~F.col("open") & ~F.col("won")).alias("losses"),
+                 F.count_if("open").alias("open_games"), F.sum("chance").alias("expected_wins"))
+            .withColumn("projected_wins", F.col("wins") + F.col("expected_wins")))
+
+
 # --- roster features ---------------------------------------------------------
 
 def _name_part(c: str):

@@ -171,3 +171,70 @@ def check_references(tables: dict[str, DataFrame],
         orphans[table, column] = (tables[table].where(F.col(column).isNotNull()).join(known, column, "left_anti")
                                   .withColumn("broken_reference", F.lit(f"{column} -> {parent}.{parent_column}")))
     return reduce(DataFrame.unionByName, counts), orphans
+
+
+def box_score_rules(side: str, other: str) -> list[tuple[str, tuple[str, ...], Column]]:
+    """What one side's numbers must satisfy: the rule, the columns that it
+    reads, and whether they hold."""
+    own = {c: f"{c}_{side}" for c in ("pts", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "oreb", "dreb", "reb",
+                                      "plus_minus", "wl")}
+    opponent = f"pts_{other}"
+    c = {name: F.col(column) for name, column in own.items()}
+    result = F.upper(F.trim(c["wl"]))
+    rules = [
+        ("points", ("pts", "fgm", "fg3m", "ftm"), c["pts"] == 2 * c["fgm"] + c["fg3m"] + c["ftm"]),
+        ("rebounds", ("reb", "oreb", "dreb"), c["reb"] == c["oreb"] + c["dreb"]),
+        ("shots", ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta"),
+         (c["fgm"] <= c["fga"]) & (c["fg3m"] <= c["fg3a"]) & (c["ftm"] <= c["fta"])),
+        ("plus_minus", ("plus_minus", "pts"), c["plus_minus"] == c["pts"] - F.col(opponent)),
+        ("result", ("wl", "pts"), ((result == "W") & (c["pts"] > F.col(opponent)))
+         | ((result == "L") & (c["pts"] < F.col(opponent)))),
+    ]
+    return [(rule, (*(own[r] for r in reads), *((opponent,) if rule in ("plus_minus", "result") else ())), holds)
+            for rule, reads, holds in rules]
+
+
+def reconcile_box_scores(game: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Find reports whose numbers contradict each other, as when a stray comma
+    shifts the columns of a line.
+
+    Returns ``rule, side, reports_checked, violations`` for every rule and
+    side, and the reports that break a rule, once per ``side`` and ``rule``. A
+    report is checked if no value that the rule reads is NULL. All reports
+    count, earlier ones too, and are read once.
+    """
+    checks = [(rule, side, reduce(Column.__and__, (F.col(c).isNotNull() for c in reads)), holds)
+              for side, other in (("home", "away"), ("away", "home"))
+              for rule, reads, holds in box_score_rules(side, other)]
+    counts = game.agg(F.array(*(
+        F.struct(F.lit(rule).alias("rule"), F.lit(side).alias("side"), F.count_if(known).alias("reports_checked"),
+                 F.count_if(known & ~holds).alias("violations")) for rule, side, known, holds in checks)).alias("r"))
+    broken = F.filter(F.array(*(F.when(known & ~holds, F.struct(F.lit(side).alias("side"), F.lit(rule).alias("rule")))
+                                for rule, side, known, holds in checks)), lambda x: x.isNotNull())
+    return counts.select(F.inline("r")), game.select("*", F.inline(broken))
+
+
+def load_differences(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows that two loads of a table do not share, with the ``load`` they
+    come from (``earlier`` or ``later``) and their number (``copies``).
+
+    Rows equal in every column cancel out one for one, NULL being equal to
+    NULL, so the table needs no ids and may repeat rows. Equal rows are
+    counted before they are shuffled.
+    """
+    sign = F.lit(1).cast("long")
+    both = later.select("*", sign.alias("_n")).unionByName(earlier.select("*", (-sign).alias("_n")))
+    return (both.groupBy(*later.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+            .withColumn("load", F.when(F.col("_n") > 0, "later").otherwise("earlier"))
+            .withColumn("copies", F.abs("_n")).drop("_n"))
+
+
+def count_changes(differences: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """How many rows were added, removed and changed per ``key``, from what
+    ``load_differences`` gives: a row removed and one added under the same key
+    are one changed row."""
+    of = {load: F.coalesce(F.sum(F.when(F.col("load") == load, F.col("copies"))), F.lit(0)) for load in ("earlier", "later")}
+    changed = F.least("_earlier", "_later")
+    return (differences.groupBy(*key).agg(of["earlier"].alias("_earlier"), of["later"].alias("_later"))
+            .select(*key, (F.col("_later") - changed).alias("added"), (F.col("_earlier") - changed).alias("removed"),
+                    changed.alias("changed")))

@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import game_date, round_ratio
-from courtside.operators.games import SIDES, latest_reports, season_of, split_sides
+from courtside.functions import round_ratio
+from courtside.operators.games import SIDES, latest_reports, season_of, split_sides, team_schedule
 
 
 def _decided_sides(game: DataFrame) -> DataFrame:
@@ -146,13 +146,8 @@ def absence_spells(game: DataFrame, inactives: DataFrame) -> DataFrame:
     own list agree belong to one spell. Games without a season or a date are
     left out, and repeated listings count once.
     """
-    games = (latest_reports(game)
-             .select("game_id", season_of(game).alias("season_start"), game_date().alias("game_date"),
-                     "team_id_home", "team_id_away")
-             .where(F.col("season_start").isNotNull() & F.col("game_date").isNotNull()))
     order = Window.partitionBy("team_id", "season_start").orderBy("game_date", "game_id")
-    schedule = (split_sides(games, keep=("season_start", "game_date")).drop("side").distinct()
-                .withColumn("n", F.row_number().over(order)))
+    schedule = team_schedule(game).withColumn("n", F.row_number().over(order))
     missed = inactives.select("game_id", "team_id", "player_id").distinct().join(schedule, ["game_id", "team_id"])
     whose = ["player_id", "team_id", "season_start"]
     spell = F.col("n") - F.row_number().over(Window.partitionBy(*whose).orderBy("n"))

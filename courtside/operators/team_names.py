@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.operators.games import SIDES, latest_reports, season_of, split_sides
 from courtside.operators.lookups import broadcast_lookup
 
 # Columns that spell a team beside the column with its franchise id
@@ -57,3 +58,30 @@ def resolve_team_names(tables: dict[str, DataFrame]) -> DataFrame:
             .unionByName(found.withColumn("match", F.when(one, "nickname").when(F.size("owners") == 0, "none")
                                           .otherwise("shared")))
             .select("spelling", F.when(one, F.col("owners")[0]).alias("team_id"), "match"))
+
+
+def team_names_by_era(game: DataFrame, draft: DataFrame, history: DataFrame) -> DataFrame:
+    """Whether each team name in games and drafts was the franchise's name in
+    that year: ``source, year, team_id, team_name, uses, verdict``.
+
+    An era gives a franchise the name ``city nickname`` for its years, both
+    ends included; the greatest closing year of the table means that the era is
+    still open. Where eras overlap, each of their names is right. ``other_era``
+    is a name that the franchise had in other years, ``unknown`` one that it
+    never had. Names are counted per year before they meet the eras.
+    """
+    games = latest_reports(game).select("game_id", season_of(game).alias("year"),
+                                        *[f"{p}_{s}" for s in SIDES for p in ("team_id", "team_name")])
+    names = (split_sides(games.where("year IS NOT NULL"), keep=("year",))
+             .select(F.lit("game").alias("source"), "year", "team_id", "team_name")
+             .unionByName(draft.select(F.lit("draft").alias("source"), F.col("year_draft").alias("year"),
+                                       F.col("id_team").alias("team_id"), F.col("name_team").alias("team_name"))))
+    used = names.groupBy("source", "year", "team_id", "team_name").agg(F.count(F.lit(1)).alias("uses"))
+    still_open = F.col("yearactivetill") == history.agg(F.max("yearactivetill")).scalar()
+    eras = (history.select(F.col("id").alias("team_id"), F.concat("city", F.lit(" "), "nickname").alias("team_name"),
+                           F.struct("yearfounded", F.when(~still_open, F.col("yearactivetill")).alias("until")).alias("era"))
+            .groupBy("team_id", "team_name").agg(F.collect_set("era").alias("eras")))
+    covers = F.exists("eras", lambda e: (e.yearfounded <= F.col("year")) & (e.until.isNull() | (F.col("year") <= e.until)))
+    return used.join(eras, ["team_id", "team_name"], "left").select(
+        "source", "year", "team_id", "team_name", "uses",
+        F.when(F.col("eras").isNull(), "unknown").when(covers, "right").otherwise("other_era").alias("verdict"))

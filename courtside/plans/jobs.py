@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import (
-    form, games, officials, payroll, prediction, players, quality, scoring, seasons, standings,
-    states, team_names, team_rating,
+    form, games, officials, payroll, prediction, players, quality, schedule, scoring, seasons, standings,
+    states, team_names, team_rating, totals,
 )
 from courtside.session import ensure_checkpoint_dir, new_run_folder, shared_folder
 from courtside.sources import loading, text_exports
@@ -297,6 +297,22 @@ def check_league_references(spark, data_dir, quarantine_path: str | None = None)
     return counts
 
 
+def reconcile_box_scores(spark, data_dir, quarantine_path: str | None = None):
+    """How many game reports contradict themselves, per rule and side; the
+    reports are written to ``quarantine_path`` with the rule they break."""
+    counts, broken = quality.reconcile_box_scores(_t(spark, data_dir, "game"))
+    broken.write.mode("errorifexists").parquet(quarantine_path or new_run_folder(spark, "box-score-quarantine"))
+    return counts
+
+
+def compare_contract_loads(spark, earlier, later, out_path: str | None = None):
+    """Contracts added, removed and changed between two loads, per season,
+    team and player; the differing rows are stored at ``out_path``."""
+    out_path = out_path or new_run_folder(spark, "contract-differences")
+    quality.load_differences(earlier, later).write.mode("errorifexists").parquet(out_path)
+    return quality.count_changes(spark.read.parquet(out_path), ("slug_season", "name_team", "name_player"))
+
+
 # --- prediction ----------------------------------------------------------
 
 def team_scoring_profile(spark, data_dir):
@@ -345,6 +361,12 @@ def backtest_win_model(spark, data_dir):
     return prediction.backtest_win_model(_t(spark, data_dir, "game"))
 
 
+def project_standings(spark, data_dir):
+    """Final standings of every season: wins so far and expected ones."""
+    game = _t(spark, data_dir, "game")
+    return prediction.project_standings(prediction.fit_win_model(prediction.scoring_features(game)), game)
+
+
 def roster_features(spark, data_dir):
     return prediction.roster_features(
         _t(spark, data_dir, "game"), _t(spark, data_dir, "player_attributes"),
@@ -398,6 +420,15 @@ def load_league_files(spark, csv_dir, out_dir: str | None = None):
                          F.col("game_time").alias("game_seconds"), F.col("game_status_text").alias("status"))
 
 
+def load_draft_combine(spark, csv_dir, out_dir: str | None = None):
+    """Load the draft combine files in ``csv_dir/draft_combine`` like a league
+    table: typed, without repeated lines, stored and registered as a view."""
+    out_dir = out_dir or f"{shared_folder(spark)}/draft-combine"
+    names = ("draft_combine",)
+    loading.load_league(spark, loading.read_league_files(spark, csv_dir, names), out_dir)
+    return loading.open_league(spark, out_dir, names)["draft_combine"]
+
+
 def export_player_names_csv(spark, data_dir, out_path: str | None = None):
     """Write player snapshots as CSV with name commas removed; returns the
     rows read back from the written files."""
@@ -445,3 +476,50 @@ def absence_spells(spark, data_dir):
 def season_team_ratings(spark, data_dir):
     """Every season's teams rated by margin and strength of schedule."""
     return standings.season_team_ratings(_t(spark, data_dir, "game"))
+
+
+def league_totals(spark, data_dir):
+    """League totals by season, team and side with every subtotal."""
+    return totals.league_totals(_t(spark, data_dir, "game"))
+
+
+# --- schedules ---------------------------------------------------------------
+
+def rest_and_results(spark, data_dir):
+    """Each team's results by days of rest before the game."""
+    return schedule.rest_and_results(_t(spark, data_dir, "game"))
+
+
+def form_before_game(spark, data_dir):
+    """Both teams' form over the ten games before every game."""
+    return schedule.form_before_game(_t(spark, data_dir, "game"))
+
+
+def absence_cost(spark, data_dir):
+    """What each team paid a player for the games missed in a season."""
+    return schedule.absence_cost(*(_t(spark, data_dir, name) for name in (
+        "game", "game_inactive_players", "player", "player_salary")))
+
+
+def official_crews(spark, data_dir):
+    """Which officials work together, and how their games differ."""
+    return officials.official_crews(_t(spark, data_dir, "game_officials"), _t(spark, data_dir, "game"))
+
+
+def team_names_by_era(spark, data_dir):
+    """Whether teams bore the names that games and drafts give them."""
+    return team_names.team_names_by_era(*(_t(spark, data_dir, name) for name in ("game", "draft", "team_history")))
+
+
+def draft_return_by_team(spark, data_dir):
+    """Which franchises draft better than their positions let expect."""
+    return totals.draft_return_by_team(_t(spark, data_dir, "draft"), _t(spark, data_dir, "player_attributes"))
+
+
+def roster_players_by_seasons(spark, data_dir, sketch_path: str | None = None):
+    """Different players on a roster in every range of contract seasons; the
+    seasons' summaries are stored at ``sketch_path``, and later questions can
+    be answered from them."""
+    sketch_path = sketch_path or new_run_folder(spark, "roster-sketches")
+    players.roster_sketches(_t(spark, data_dir, "player_salary")).write.mode("errorifexists").parquet(sketch_path)
+    return players.roster_players_by_seasons(spark.read.parquet(sketch_path))

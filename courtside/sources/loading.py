@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions import duration_seconds, game_date, result_code, season_start
-from courtside.operators.games import latest_reports
+from courtside.operators.games import latest_reports, mark_final
 from courtside.sources import versions
 from courtside.sources.csv_files import read_table_csv
 from courtside.sources.schemas import league_schema
@@ -23,14 +23,13 @@ def clean_game_table(game: DataFrame) -> DataFrame:
     ``season_start`` (int), ``game_date`` (date), ``game_time`` (whole
     seconds) and trimmed, upper-cased results. Dirty values become NULL; no
     game is dropped."""
-    return (latest_reports(game)
-            .withColumns({
-                "season_start": season_start(),
-                "game_date": game_date(),
-                "game_time": duration_seconds("game_time"),
-                "wl_home": result_code("wl_home"),
-                "wl_away": result_code("wl_away"),
-            }))
+    return mark_final(latest_reports(game).withColumns({
+        "season_start": season_start(),
+        "game_date": game_date(),
+        "game_time": duration_seconds("game_time"),
+        "wl_home": result_code("wl_home"),
+        "wl_away": result_code("wl_away"),
+    }))
 
 
 def store_by_season(games: DataFrame, path: str, files_per_season: int = 16,

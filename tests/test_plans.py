@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import form
-from courtside.operators.games import clean_games, select_season
+from courtside.operators.games import clean_games, is_loaded, select_season
 from courtside.plans import jobs
 from courtside.sources import loading
 from courtside.sources.tables import LEAGUE_TABLES, read_league, read_table
@@ -151,3 +151,12 @@ def test_lookup_broadcast_only_under_its_size_bound(spark):
         assert len(small.collect()) == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_raw_reports_with_a_season_column_are_still_deduplicated(spark, sf_dir, loaded):
+    """Only tables marked as final skip the search for final reports."""
+    raw = read_table(spark, sf_dir, "game")
+    odd = raw.withColumn("season_start", F.lit(1999))
+    assert clean_games(odd).count() == raw.select("game_id").distinct().count()
+    assert clean_games(odd).where("season_start = 1999").count() == 0
+    assert is_loaded(loaded["game"]) and is_loaded(clean_games(raw)) and not is_loaded(odd)
