@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import result_code
-from courtside.sources import versions
+from courtside.sources.current import commit_folder, current_folder
 from courtside.operators.games import latest_reports, season_of, split_sides
 from courtside.operators.lookups import broadcast_lookup, computed_lookup
 
@@ -123,7 +123,7 @@ def latest_saved_model(spark, path: str) -> PipelineModel | None:
     table, so a save never deletes an earlier model and a failed save never
     leaves a half-written current model behind.
     """
-    model_path = versions.latest_version(spark, path)
+    model_path = current_folder(spark, path)
     return PipelineModel.load(model_path) if model_path else None
 
 
@@ -131,7 +131,7 @@ def save_model(spark, model: PipelineModel, path: str) -> str:
     """Save ``model`` as a new version below ``path``; returns its folder."""
     model_path = f"{path.rstrip('/')}/model-{uuid.uuid4().hex}"
     model.write().save(model_path)
-    versions.commit_folder(spark, path, time.time_ns(), model_path)
+    commit_folder(spark, path, time.time_ns(), model_path)
     return model_path
 
 

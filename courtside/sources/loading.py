@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from courtside.functions import duration_seconds, game_date, result_code, season_start
 from courtside.operators.games import latest_reports, mark_final
-from courtside.sources import versions
+from courtside.sources.current import commit_folder, current_folder
 from courtside.sources.csv_files import read_table_csv
 from courtside.sources.schemas import league_schema
 
@@ -64,7 +64,7 @@ def load_league(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) ->
             store_by_season(clean_game_table(df), f"{load_dir}/{name}")
         else:
             df.dropDuplicates().write.mode("errorifexists").parquet(f"{load_dir}/{name}")
-    versions.commit_folder(spark, out_dir, time.time_ns(), load_dir)
+    commit_folder(spark, out_dir, time.time_ns(), load_dir)
     stored = open_league(spark, out_dir, tuple(raw))
     counts = []
     for name, df in raw.items():
@@ -98,7 +98,7 @@ def read_league_files(spark: SparkSession, folder: str, names: tuple[str, ...],
 def open_league(spark: SparkSession, out_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
     """The tables of the current load below ``out_dir``, also registered as
     temporary views under their own names."""
-    load_dir = versions.latest_version(spark, out_dir)
+    load_dir = current_folder(spark, out_dir)
     if load_dir is None:
         raise ValueError(f"no league has been loaded below {out_dir}")
     tables = {name: spark.read.parquet(f"{load_dir}/{name}") for name in names}

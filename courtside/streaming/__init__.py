@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving game reports and assignments.
 
 Each job keeps its progress (source offsets and operator state) in a
-checkpoint folder and writes its results as committed versions keyed by the
-micro-batch id, so a job stopped at any point restarts where it left off and
-a replayed batch neither loses nor double-counts reports.
+checkpoint folder and appends what it learns to a plain Parquet table, so a
+job stopped at any point restarts where it left off and a repeated batch
+neither loses nor double-counts reports.
 """

@@ -1,38 +1,33 @@
-"""Streaming upserts of game reports, live standings and per-official away
-losses.
-
-Reports of one game can arrive in any order, in any batch, and be replayed;
-the report with the greatest ``file_row`` always wins. The latest report per
-game lives in Spark's state store (keyed by ``game_id``, checkpointed), so
-each micro-batch touches only the games it carries, and the stored table of
-current games grows by deltas rather than being rewritten per batch.
+"""Game reports as they arrive: current games, standings, scores per day and
+officials' away losses.
+
+Reports of one game can arrive in any order, in any batch, and repeatedly; the
+report with the greatest ``file_row`` always wins. Each job writes what it
+learns to a plain Parquet table through Spark's file sink, whose log makes a
+restarted or repeated batch count once, and the answer is an aggregate of that
+table.
+
+Counts follow corrections: the state of a game (its latest report) is kept per
+``game_id``, and when it changes, what the game counted before is stored with
+a negative number next to what it counts now. A batch thereby costs as much as
+the games that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from courtside.functions import result_code
-from courtside.sources import versions
+from courtside.functions import game_date, result_code
 from courtside.sources.schemas import league_schema
 
 REPORT_COLS = ("game_id", "file_row", "pts_home", "pts_away", "wl_home", "wl_away",
                "game_status_text")
-TARGET_SCHEMA = ("game_id bigint, file_row bigint, pts_home int, pts_away int, "
-                 "wl_home string, wl_away string, game_status_text string")
-
-
-def _run(query_builder, checkpoint_path: str, trigger: dict | None):
-    writer = query_builder.option("checkpointLocation", checkpoint_path)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
 
 
 def read_game_stream(spark: SparkSession, source_path: str,
@@ -42,119 +37,77 @@ def read_game_stream(spark: SparkSession, source_path: str,
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path))
 
 
-def _latest_in(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("game_id").orderBy(F.col("file_row").desc())
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
+def _append(stream: DataFrame, path: str, checkpoint_path: str, trigger: dict | None) -> DataFrame:
+    """Append ``stream`` to the Parquet table at ``path``, each batch exactly
+    once, and return the table. The default trigger takes what has arrived and
+    ends."""
+    query = (stream.writeStream.format("parquet").outputMode("append").option("path", path)
+             .option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"availableNow": True})).start())
+    query.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
-# --- upserts into a stored table ------------------------------------------------
 
-def apply_reports(current: DataFrame, reports: DataFrame) -> DataFrame:
-    """Rows of ``current`` (one per game) with ``reports`` applied: per game
-    the row with the greatest ``file_row`` wins, so an older report never
-    replaces a newer stored one.
+def merge_game_reports(spark: SparkSession, source_path: str, target_path: str,
+                       checkpoint_path: str, max_files_per_trigger: int = 1,
+                       trigger: dict | None = None) -> DataFrame:
+    """Add arriving reports to the table at ``target_path`` and return the
+    current games, one row per game.
 
-    Only the games named in ``reports`` are shuffled: the rest of
-    ``current`` passes through an anti-join on the reports' ids, which
-    adaptive execution broadcasts when the reports are small, leaving the
-    stored rows where they are.
+    A batch only appends its own reports; which of a game's reports is current
+    is decided when the table is read.
     """
-    ids = reports.select("game_id").distinct()
-    kept = current.join(ids, "game_id", "left_anti")
-    touched = current.join(ids, "game_id", "left_semi").unionByName(reports)
-    return kept.unionByName(_latest_in(touched))
+    reports = read_game_stream(spark, source_path, max_files_per_trigger).select(*REPORT_COLS)
+    return current_games(_append(reports, target_path, checkpoint_path, trigger))
 
 
-def read_current_games(spark: SparkSession, target_path: str,
-                       before: int | None = None) -> DataFrame:
-    """The table of current games: the latest full version with the deltas
-    committed since applied in one step (see ``apply_reports``)."""
-    base_path, delta_paths = versions.latest_with_deltas(spark, target_path, before)
-    base = (spark.read.parquet(base_path) if base_path
-            else spark.createDataFrame([], TARGET_SCHEMA))
-    if not delta_paths:
-        return base
-    return apply_reports(base, spark.read.schema(TARGET_SCHEMA).parquet(*delta_paths))
-
-
-def merge_game_reports(spark: SparkSession, source_path: str, target_path: str,
-                       checkpoint_path: str, max_files_per_trigger: int = 1,
-                       trigger: dict | None = None, compact_every: int = 10) -> DataFrame:
-    """Upsert arriving reports into the table of current games at
-    ``target_path`` and return its current rows.
-
-    A streaming ``max_by`` aggregate keyed by ``game_id`` keeps each game's
-    latest report in the state store and, in update mode, emits only the
-    games a batch touched. Each batch appends those rows as a delta of the
-    stored table, so a batch writes only its own games; every
-    ``compact_every``-th batch instead writes a new full version with all
-    deltas applied, which bounds the deltas a reader has to merge. Readers
-    apply the deltas by greatest ``file_row``, so a late or replayed report
-    never undoes a newer one, and a replayed batch only writes copies.
-    """
-    if compact_every < 1:
-        raise ValueError("compact_every must be at least 1")
-    reports = read_game_stream(spark, source_path, max_files_per_trigger)
-    latest = (reports.groupBy("game_id")
-              .agg(F.max_by(F.struct(*REPORT_COLS[1:]), "file_row").alias("r"))
-              .select("game_id", "r.*"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*REPORT_COLS)
-        if (batch_id + 1) % compact_every == 0:
-            current = read_current_games(spark, target_path, before=batch_id)
-            versions.write_version(apply_reports(current, touched), target_path, batch_id)
-        else:
-            versions.write_version(touched, target_path, batch_id, kind=versions.DELTA)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert),
-         checkpoint_path, trigger)
-    return read_current_games(spark, target_path)
+def current_games(reports: DataFrame) -> DataFrame:
+    """Each game's report with the greatest ``file_row``. Reports are thinned
+    out before they are shuffled, and repeated ones change nothing."""
+    return (reports.groupBy("game_id").agg(F.max_by(F.struct(*REPORT_COLS[1:]), "file_row").alias("r"))
+            .select("game_id", "r.*"))
 
 
 # --- counts that follow the latest state of each game ---------------------------
 
-def _keep_counts(latest: DataFrame, counted: Callable[[DataFrame], DataFrame], out_path: str,
-                 checkpoint_path: str, trigger: dict | None, compact_every: int = 10) -> DataFrame:
-    """Keep sums current over a stream of each game's latest state.
+def _changes(events: DataFrame, state: str, merge: Callable[[tuple | None, pd.DataFrame], tuple],
+             counted: Callable[[tuple], list[tuple]], columns: str) -> DataFrame:
+    """What arriving events change: rows of ``columns`` with their number
+    ``n``, negative where a game no longer counts them.
 
-    ``latest`` emits the games that a batch touched, with their newest state.
-    ``counted`` turns states into rows of a key and numbers to be summed per
-    key. Each batch stores its states as a delta, adds what they count to the
-    sums and takes away what the same games' earlier states counted. Earlier
-    states and sums are read as of the batch before, so a replayed batch
-    computes the same version again instead of counting twice.
+    ``merge`` updates a game's state, a tuple of the fields of ``state``, from
+    its new events, and ``counted`` lists the rows that a state counts. Events
+    with an event time and a watermark are counted as ``late`` if they are
+    older than it; they are processed like all others.
     """
-    spark = latest.sparkSession
-    states, sums = f"{out_path.rstrip('/')}/states", f"{out_path.rstrip('/')}/sums"
-
-    def current(before: int) -> DataFrame | None:
-        base, deltas = versions.latest_with_deltas(spark, states, before)
-        paths = [p for p in (base, *deltas) if p]
-        if not paths:
-            return None
-        newest = Window.partitionBy("game_id").orderBy(F.desc("batch"))
-        return (spark.read.parquet(*paths).withColumn("_n", F.row_number().over(newest))
-                .where("_n = 1").drop("_n"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        path = versions.write_version(batch.withColumn("batch", F.lit(batch_id)), states, batch_id, versions.DELTA)
-        touched = spark.read.parquet(path)
-        before = current(batch_id)
-        change = counted(touched)
-        key, *numbers = change.columns
-        if before is not None:
-            old = counted(before.join(touched.select("game_id"), "game_id", "left_semi"))
-            change = change.unionByName(old.select(key, *[(-F.col(n)).alias(n) for n in numbers]))
-            kept = versions.latest_version(spark, sums, batch_id)
-            change = change.unionByName(spark.read.parquet(kept))
-        merged = (change.groupBy(key).agg(*[F.sum(n).alias(n) for n in numbers]).where(F.col(numbers[0]) != 0))
-        versions.write_version(merged, sums, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            versions.write_version(current(batch_id + 1), states, batch_id)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(apply), checkpoint_path, trigger)
-    return spark.read.parquet(versions.latest_version(spark, sums))
+    names = [c.split()[0] for c in columns.split(", ")]
+    timed = "event_time" in events.columns
+
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
+        before = after = tuple(kept.get) if kept.exists else None
+        late = 0
+        for rows in batches:
+            after = merge(after, rows)
+            if timed:
+                late += int((rows["event_time"] < pd.Timestamp(kept.getCurrentWatermarkMs(), unit="ms")).sum())
+        kept.update(after)
+        change = Counter(counted(after))
+        change.subtract(counted(before) if before else [])
+        found = [(*row, n, 0) for row, n in change.items() if n]
+        if late:
+            found.append((*[None] * len(names), 0, late))
+        yield pd.DataFrame(found, columns=[*names, "n", "late"]).astype(object)
+
+    return events.groupBy("game_id").applyInPandasWithState(
+        follow, f"{columns}, n long, late long", state, "append", GroupStateTimeout.NoTimeout)
+
+
+def _latest(before: tuple | None, rows: pd.DataFrame) -> tuple:
+    """The report with the greatest ``file_row``, the first field of both."""
+    newest = int(rows["file_row"].idxmax())
+    if before is not None and before[0] >= rows["file_row"][newest]:
+        return before
+    fields = [rows[c][newest] for c in rows.columns if c not in ("game_id", "event_time")]
+    return tuple(None if pd.isna(v) else v.item() if hasattr(v, "item") else v for v in fields)
 
 
 def live_standings_stream(spark: SparkSession, source_path: str, standings_path: str,
@@ -166,18 +119,53 @@ def live_standings_stream(spark: SparkSession, source_path: str, standings_path:
     When a newer report replaces a game's latest one, the old result is
     withdrawn and the new one added.
     """
-    columns = ("file_row", "team_id_home", "team_id_away", "pts_home", "pts_away")
-    latest = (read_game_stream(spark, source_path, max_files_per_trigger).groupBy("game_id")
-              .agg(F.max_by(F.struct(*columns), "file_row").alias("r")).select("game_id", "r.*"))
-
-    def counted(states: DataFrame) -> DataFrame:
-        sides = [F.struct(F.col(f"team_id_{own}").alias("team_id"), F.lit(1).cast("long").alias("games"),
-                          (F.col(f"pts_{own}") > F.col(f"pts_{other}")).cast("long").alias("wins"))
-                 for own, other in (("home", "away"), ("away", "home"))]
-        return states.where("pts_home IS NOT NULL AND pts_away IS NOT NULL").select(F.inline(F.array(*sides)))
-
-    standings = _keep_counts(latest, counted, standings_path, checkpoint_path, trigger)
-    return standings.select("team_id", "games", "wins", (F.col("games") - F.col("wins")).alias("losses"))
+    reports = read_game_stream(spark, source_path, max_files_per_trigger).select(
+        "game_id", "file_row", "team_id_home", "team_id_away", "pts_home", "pts_away")
+
+    def results(report: tuple) -> list[tuple]:
+        _, home, away, pts_home, pts_away = report
+        if pts_home is None or pts_away is None:
+            return []
+        return [(home, pts_home > pts_away), (away, pts_away > pts_home)]
+
+    changes = _changes(reports, "file_row long, home long, away long, pts_home long, pts_away long", _latest, results,
+                       "team_id long, won boolean")
+    table = _append(changes, standings_path, checkpoint_path, trigger)
+    return (table.groupBy("team_id")
+            .agg(F.sum("n").alias("games"), F.coalesce(F.sum(F.when(F.col("won"), F.col("n"))), F.lit(0)).alias("wins"))
+            .where("games > 0").withColumn("losses", F.col("games") - F.col("wins")))
+
+
+def daily_scores_stream(spark: SparkSession, source_path: str, scores_path: str, checkpoint_path: str,
+                        max_files_per_trigger: int = 1, trigger: dict | None = None,
+                        late_after: str = "2 days") -> tuple[DataFrame, DataFrame]:
+    """Keep a scoreboard per day current while reports arrive.
+
+    Returns ``game_date, games, home_wins, points, top_score`` for every day
+    with games that have both scores, a NULL day for those without a date, and
+    one row with ``late_reports``: how many reports arrived when games more
+    than ``late_after`` newer had been seen in an earlier batch. They count for
+    their day all the same. A report that changes a game's score or date
+    corrects all days concerned.
+    """
+    reports = read_game_stream(spark, source_path, max_files_per_trigger).select(
+        "game_id", "file_row", game_date().alias("game_date"), "pts_home", "pts_away")
+    timed = reports.withColumn("event_time", F.col("game_date").cast("timestamp")).withWatermark("event_time", late_after)
+
+    def score(report: tuple) -> list[tuple]:
+        _, day, home, away = report
+        return [] if home is None or away is None else [(day, home > away, home + away, max(home, away))]
+
+    changes = _changes(timed, "file_row long, game_date date, pts_home long, pts_away long", _latest, score,
+                       "game_date date, home_won boolean, points long, top_score int")
+    table = _append(changes, scores_path, checkpoint_path, trigger)
+    n = F.col("n")
+    # games with equal scores are counted together first: a top score stands as long as one game has it
+    days = (table.where("n <> 0").groupBy("game_date", "home_won", "points", "top_score").agg(F.sum("n").alias("n"))
+            .where("n > 0").groupBy("game_date")
+            .agg(F.sum("n").alias("games"), F.coalesce(F.sum(F.when(F.col("home_won"), n)), F.lit(0)).alias("home_wins"),
+                 F.sum(F.col("points") * n).alias("points"), F.max("top_score").alias("top_score")))
+    return days, table.agg(F.coalesce(F.sum("late"), F.lit(0)).alias("late_reports"))
 
 
 def officials_stream_away_losses(spark: SparkSession, game_source: str, officials_source: str,
@@ -193,16 +181,24 @@ def officials_stream_away_losses(spark: SparkSession, game_source: str, official
     turns a loss into a win withdraws it.
     """
     reports = read_game_stream(spark, game_source, max_files_per_trigger).select(
-        "game_id", "file_row", "wl_away", F.lit(None).cast("long").alias("official_id"))
+        "game_id", "file_row", (result_code("wl_away") == "L").alias("loss"), F.lit(None).cast("long").alias("official_id"))
     assignments = (spark.readStream.schema(league_schema("game_officials"))
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(officials_source)
                    .select("game_id", F.lit(None).cast("long").alias("file_row"),
-                           F.lit(None).cast("string").alias("wl_away"), "official_id"))
-    latest = reports.unionByName(assignments).groupBy("game_id").agg(
-        F.max_by(F.struct("wl_away"), "file_row").alias("report"), F.collect_set("official_id").alias("officials"))
-
-    def counted(states: DataFrame) -> DataFrame:
-        return (states.where(result_code("report.wl_away") == "L")
-                .select(F.explode("officials").alias("official_id"), F.lit(1).cast("long").alias("away_losses")))
-
-    return _keep_counts(latest, counted, out_path, checkpoint_path, trigger)
+                           F.lit(None).cast("boolean").alias("loss"), "official_id"))
+
+    def merge(before: tuple | None, rows: pd.DataFrame) -> tuple:
+        newest, loss, crew = before or (-1, False, [])
+        found = rows.dropna(subset="file_row")
+        if len(found) and found["file_row"].max() > newest:
+            row = found.loc[found["file_row"].idxmax()]
+            newest, loss = int(row["file_row"]), bool(row["loss"]) if row["loss"] is not None else False
+        return newest, loss, sorted({*map(int, crew), *map(int, rows["official_id"].dropna())})
+
+    def losses(game: tuple) -> list[tuple]:
+        return [(int(official),) for official in game[2]] if game[1] else []
+
+    changes = _changes(reports.unionByName(assignments), "file_row long, loss boolean, officials array<long>", merge, losses,
+                       "official_id long")
+    table = _append(changes, out_path, checkpoint_path, trigger)
+    return table.groupBy("official_id").agg(F.sum("n").alias("away_losses")).where("away_losses > 0")

@@ -4,7 +4,6 @@ restart between arrivals."""
 
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from courtside.sources.schemas import league_schema
@@ -38,35 +37,30 @@ def _arrive(spark, rows, folder, files):
     _games(spark, rows).repartition(files).write.mode("append").parquet(folder)
 
 
-@pytest.mark.parametrize("compact_every", [1, 2, 10])
-def test_merge_game_reports(spark, compact_every):
+def test_merge_game_reports(spark):
     root = tempfile.mkdtemp(prefix="merge-")
     args = (f"{root}/src", f"{root}/target", f"{root}/ckpt")
     _arrive(spark, FIRST, args[0], 2)
-    reports.merge_game_reports(spark, *args, compact_every=compact_every)
+    first = {r.game_id: r.file_row for r in reports.merge_game_reports(spark, *args).collect()}
+    assert first == {1: 5, 2: 7, 4: 2}
     _arrive(spark, SECOND, args[0], 3)
-    out = {r.game_id: r for r in
-           reports.merge_game_reports(spark, *args, compact_every=compact_every).collect()}
+    out = {r.game_id: r for r in reports.merge_game_reports(spark, *args).collect()}
     assert {g: r.file_row for g, r in out.items()} == {1: 9, 2: 7, 3: 11, 4: 8}
     assert out[2].wl_away == "l" and out[3].pts_away is None
-    # a run without new files changes nothing
-    again = reports.merge_game_reports(spark, *args, compact_every=compact_every).collect()
+    # a run without new files changes nothing, and no report is stored twice
+    again = reports.merge_game_reports(spark, *args).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in out.values())
-    # one file per batch: batches 0-4; only every compact_every-th writes the whole table
-    kinds = {r.version: r.kind for r in spark.read.parquet(f"{args[1]}/_commits").collect()}
-    assert kinds == {b: ("full" if (b + 1) % compact_every == 0 else "delta") for b in range(5)}
+    assert spark.read.parquet(args[1]).count() == len(FIRST) + len(SECOND)
 
 
-def test_apply_reports_keeps_newer_stored_rows(spark):
-    schema = reports.TARGET_SCHEMA
-    current = spark.createDataFrame([(1, 9, 1, 2, "W", "L", "Final"),
-                                     (2, 4, 3, 4, "L", "W", "Final")], schema)
-    # a stale report of game 1 and a newer one of game 2, plus a new game 5
-    incoming = spark.createDataFrame([(1, 3, 0, 0, None, None, "Q1"),
-                                      (2, 6, 5, 4, "W", "L", "Final"),
-                                      (5, 1, None, None, None, None, "Q1")], schema)
-    got = {r.game_id: r.file_row for r in reports.apply_reports(current, incoming).collect()}
-    assert got == {1: 9, 2: 6, 5: 1}
+def test_current_games_keep_the_newest_report(spark):
+    schema = ("game_id bigint, file_row bigint, pts_home int, pts_away int, wl_home string, wl_away string, "
+              "game_status_text string")
+    # a stale report of game 1, a newer one of game 2, a repeated one, and a new game 5
+    stored = spark.createDataFrame([(1, 9, 1, 2, "W", "L", "Final"), (2, 4, 3, 4, "L", "W", "Final"),
+                                    (1, 3, 0, 0, None, None, "Q1"), (2, 6, 5, 4, "W", "L", "Final"),
+                                    (1, 9, 1, 2, "W", "L", "Final"), (5, 1, None, None, None, None, "Q1")], schema)
+    assert {r.game_id: r.file_row for r in reports.current_games(stored).collect()} == {1: 9, 2: 6, 5: 1}
 
 
 def test_live_standings(spark):
@@ -97,3 +91,32 @@ def test_officials_away_losses(spark):
     _arrive(spark, SECOND, games, 2)
     got = {r.official_id: r.away_losses for r in reports.officials_stream_away_losses(spark, *args).collect()}
     assert got == {10: 2, 11: 1, 12: 1}
+
+
+def _dated(spark, rows, folder):
+    """Made-up reports (game_id, file_row, day or None, pts_home, pts_away) in
+    one file."""
+    schema = league_schema("game")
+    full = [{"game_id": g, "file_row": n, "game_date": day and f"2022-01-{day:02}", "pts_home": h, "pts_away": a}
+            for g, n, day, h, a in rows]
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in full], schema).coalesce(1).write.mode(
+        "append").parquet(folder)
+
+
+def test_daily_scores_count_late_reports(spark):
+    root = tempfile.mkdtemp(prefix="daily-")
+    args = (f"{root}/src", f"{root}/scores", f"{root}/ckpt")
+    _dated(spark, [(1, 1, 3, 90, 80), (2, 2, 3, 70, 99), (3, 3, 20, 50, None), (4, 4, None, 60, 61)], args[0])
+    days, late = reports.daily_scores_stream(spark, *args)
+    found = {r.game_date and r.game_date.day: tuple(r[1:]) for r in days.collect()}
+    assert found == {3: (2, 1, 339, 99), None: (1, 0, 121, 61)} and late.first().late_reports == 0
+    # game 2 moves to another day and loses its top score; games 3 and 5 arrive, the latter long after its day
+    _dated(spark, [(2, 9, 21, 70, 71), (3, 8, 20, 50, 40), (5, 7, 3, 10, 9), (1, 1, 3, 90, 80)], args[0])
+    days, late = reports.daily_scores_stream(spark, *args)
+    found = {r.game_date and r.game_date.day: tuple(r[1:]) for r in days.collect()}
+    assert found == {3: (2, 2, 189, 90), 20: (1, 1, 90, 50), 21: (1, 0, 141, 71), None: (1, 0, 121, 61)}
+    assert late.first().late_reports == 2
+    # the only game of a day moves away: the day has no row
+    _dated(spark, [(3, 12, 21, 50, 40)], args[0])
+    days, _ = reports.daily_scores_stream(spark, *args)
+    assert {r.game_date and r.game_date.day for r in days.collect()} == {3, 21, None}
