@@ -31,6 +31,12 @@ def _typed(text: Column, name: str, data_type: T.DataType) -> Column:
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(message)).cast(data_type))
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field in these CSV files runs over a line break: one
+    of its lines then has an odd number of quotes. Files are read in splits."""
+    return bool(spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).head(1))
+
+
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
                    multi_line: bool = False, line_order: str | None = None) -> DataFrame:
     """Load header CSV files with a declared schema.

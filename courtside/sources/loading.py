@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from courtside.functions import duration_seconds, game_date, result_code, season_start
 from courtside.operators.games import latest_reports, mark_final
 from courtside.sources.current import commit_folder, current_folder
-from courtside.sources.csv_files import read_table_csv
+from courtside.sources.csv_files import has_line_breaks, read_table_csv
 from courtside.sources.schemas import league_schema
 
 
@@ -75,22 +75,25 @@ def load_league(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) ->
 
 
 def read_league_files(spark: SparkSession, folder: str, names: tuple[str, ...],
-                      multi_line: bool = True) -> dict[str, DataFrame]:
+                      multi_line: bool | None = None) -> dict[str, DataFrame]:
     """The raw league tables from CSV files, one file or folder per table
     below ``folder``.
 
     Game files have no column for the order of their lines, which decides what
     report of a game is final; it is taken from the files and returned as
-    ``file_row``. Text may hold line breaks; without ``multi_line`` it may not,
-    and large files are read in several splits. A value that does not fit its
-    type fails the load.
+    ``file_row``. Text may hold line breaks (``multi_line``), and a table's
+    files are then read by a task each; without any, large files are read in
+    several splits. By default the files are searched for them first. A value
+    that does not fit its type fails the load.
     """
     tables = {}
     for name in names:
         schema = league_schema(name)
         if name == "game":
             schema = T.StructType([f for f in schema if f.name != "file_row"])
-        tables[name] = read_table_csv(spark, f"{folder.rstrip('/')}/{name}", schema, multi_line,
+        path = f"{folder.rstrip('/')}/{name}"
+        broken = has_line_breaks(spark, path) if multi_line is None else multi_line
+        tables[name] = read_table_csv(spark, path, schema, broken,
                                       line_order="file_row" if name == "game" else None)
     return tables
 

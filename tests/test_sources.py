@@ -160,6 +160,27 @@ def test_line_order_of_raw_files_decides_the_final_report(spark, odd_dir, split_
     assert_same_rows(got, want.select(*got[0].__fields__).collect())
 
 
+def test_files_are_split_unless_a_field_has_line_breaks(spark, odd_dir):
+    folder = _new_dir("league-")
+    people = read_table(spark, odd_dir, "player")
+    # made-up names with quotes and commas, then one with a line break
+    quoted = people.withColumn("last_name", F.concat(F.lit('"a", '), "last_name"))
+    broken = people.withColumn("last_name", F.when(F.col("id") % 50 == 0, "two\nlines").otherwise(F.col("last_name")))
+    write_table_csv(quoted.coalesce(1), f"{folder}/split/player")
+    write_table_csv(broken.coalesce(1), f"{folder}/whole/player")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        for kind, want in (("split", quoted), ("whole", broken)):
+            found = loading.read_league_files(spark, f"{folder}/{kind}", ("player",))["player"]
+            assert (found.rdd.getNumPartitions() > 1) == (kind == "split")
+            assert_same_rows(found.collect(), want.collect())
+            both_ways = loading.read_league_files(spark, f"{folder}/{kind}", ("player",), multi_line=True)["player"]
+            assert_same_rows(both_ways.collect(), want.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_game_audit_quarantine_matches_counts(spark, odd_dir):
     counts, flagged = quality.validate_game_reports(read_table(spark, odd_dir, "game"))
     got = {(r.column_name, r.rule): r.violations for r in counts.collect()}
