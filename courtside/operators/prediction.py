@@ -323,13 +323,13 @@ def roster_features(game: DataFrame, attrs: DataFrame, inactives: DataFrame,
     listed = (inactives.select("game_id", "team_id", _name_part("first_name").alias("_fk"),
                                _name_part("last_name").alias("_lk"))
               .distinct())
-    out = (listed.join(sides, ["game_id", "team_id"])
-           .join(roster, ["team_abbr", "_fk", "_lk"])
-           .groupBy("game_id", "side")
+    # names are looked up in all rosters, so that games are read only once
+    out = (listed.join(roster, ["_fk", "_lk"])
+           .groupBy("game_id", "team_id", "team_abbr")
            .agg(F.count(F.lit(1)).alias("_x"), F.count("pie").alias("_xn_pie"),
                 *[F.sum(s).alias(f"_x_{s}") for s in _STATS]))
     per_side = (sides.join(totals, "team_abbr")
-                .join(out, ["game_id", "side"], "left")
+                .join(out, ["game_id", "team_id", "team_abbr"], "left")
                 .fillna(0, ["_x", "_xn_pie"] + [f"_x_{s}" for s in _STATS]))
 
     def mean(s: str, n: str, x: str):
