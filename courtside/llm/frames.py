@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,15 @@ def batch_columns(columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
                                        for c in columns.values()], names=list(columns))
 
 
+def release_memory() -> None:
+    """Give memory that a worker has freed back to the system. Workers live on
+    from job to job, and would otherwise hold the most that any of them took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def map_text(docs: DataFrame, key: str, text: str, schema: str,
              compute: Callable[[TextChunk], dict[str, np.ndarray | pa.Array]]) -> DataFrame:
     """One output row per input row: its ``key`` and what ``compute`` returns
@@ -39,6 +49,7 @@ def map_text(docs: DataFrame, key: str, text: str, schema: str,
             for chunk in text_chunks(batch.column(1)):
                 yield batch_columns({"key": batch.column(0).slice(chunk.first, chunk.rows),
                                      **compute(chunk)})
+            release_memory()
 
     key_type = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))

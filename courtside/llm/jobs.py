@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces in sequences of 2048 tokens."""
-    packed = pack_documents(read_table(spark, data_dir, "documents"), packing_tokenizer())
+    packed = pack_documents(read_table(spark, data_dir, "documents"), packing_tokenizer(), with_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

@@ -12,6 +12,7 @@ which leaves a smaller instance, and fills the rest by best fit.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,20 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import batch_columns, stored
+from courtside.llm.frames import batch_columns, release_memory, stored
 from courtside.llm.running import running_total
 from courtside.llm.text_arrays import text_chunks
 from courtside.llm.tokens import piece_encoder
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = 2048,
-                     key: str = "doc_id", text: str = "text", last: int = 0) -> DataFrame:
+                     key: str = "doc_id", text: str = "text", last: int = 0, with_ids: bool = True) -> DataFrame:
     """The token ids of every text, closed by the id ``last``, in pieces of at
     most ``sequence_tokens``.
 
     Returns ``key, piece`` (from 0)``, start`` (the text's tokens before it)``,
-    length`` and ``token_ids``, little-endian unsigned 32-bit. Only texts
-    longer than a sequence are cut, and only their last piece may be shorter.
+    length, ids_crc32`` and ``token_ids``, little-endian unsigned 32-bit.
+    Without ``with_ids`` the ids are left out, and only their checksum shows
+    them. Only texts longer than a sequence are cut, and only their last piece may be shorter.
     A null text counts as empty: its one piece is the closing id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -42,7 +44,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int
         np.seterr(over="ignore")
         encoder = piece_encoder(shared.value)
         for batch in batches:
-            for chunk in text_chunks(batch.column(1), 2 << 20):
+            for chunk in text_chunks(batch.column(1)):
                 ids, begins = encoder.encode(chunk, last)
                 sizes = np.diff(begins)
                 pieces = -(-sizes // sequence_tokens)
@@ -51,17 +53,22 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, sequence_tokens: int
                 start = number * sequence_tokens
                 length = np.minimum(sizes[owner] - start, sequence_tokens)
                 ends = np.concatenate([[0], np.cumsum(length)]) * 4
-                data = pa.py_buffer(ids.astype("<u4").tobytes())
-                yield batch_columns({
+                data = ids.astype("<u4").tobytes()
+                checks = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+                found = {
                     "key": batch.column(0).slice(chunk.first, chunk.rows).take(pa.array(owner)),
                     "piece": number.astype(np.int32), "start": start.astype(np.int64),
-                    "length": length.astype(np.int64),
-                    "token_ids": pa.Array.from_buffers(pa.binary(), len(owner), [
-                        None, pa.py_buffer(ends.astype(np.int32).tobytes()), data])})
+                    "length": length.astype(np.int64), "ids_crc32": np.array(checks, np.int64)}
+                if with_ids:
+                    found["token_ids"] = pa.Array.from_buffers(pa.binary(), len(owner), [
+                        None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(data)])
+                yield batch_columns(found)
+            release_memory()
 
     key_type = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-            .mapInArrow(encode, f"key {key_type}, piece int, start long, length long, token_ids binary")
+            .mapInArrow(encode, f"key {key_type}, piece int, start long, length long, ids_crc32 long"
+                                + ", token_ids binary" * with_ids)
             .withColumnRenamed("key", key))
 
 
@@ -190,13 +197,13 @@ def pack_pieces(pieces: DataFrame, sequence_tokens: int = 2048) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = 2048,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenise every text and pack the pieces into sequences.
 
-    The pieces are stored once; ``ids_crc32`` is the CRC-32 of their
-    ``token_ids``, so that readers who only check ids need not read them.
+    The pieces are stored once. Readers who only need to know where each piece
+    goes leave out the ids (``with_ids``) and have ``ids_crc32``, their CRC-32.
     Repeated rows are documents of their own.
     """
-    pieces = tokenised_pieces(docs, tokenizer_json, sequence_tokens, key, text).withColumns({
-        "ids_crc32": F.crc32("token_ids"), "row_id": F.monotonically_increasing_id()})
+    pieces = tokenised_pieces(docs, tokenizer_json, sequence_tokens, key, text, with_ids=with_ids).withColumn(
+        "row_id", F.monotonically_increasing_id())
     return pack_pieces(stored(pieces, "pieces"), sequence_tokens)

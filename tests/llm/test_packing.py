@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def test_documents_come_back_whole(spark, tokenizer_json):
     pieces, sequences = {}, {}
     for r in packed:
         ids = np.frombuffer(r.token_ids, "<u4")
-        assert len(ids) == r.length <= 64
+        assert len(ids) == r.length <= 64 and zlib.crc32(r.token_ids) == r.ids_crc32
         pieces.setdefault(r.doc_id, {})[r.piece] = (r.start, ids)
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for i, text in rows:
