@@ -97,7 +97,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all rows into sequences of 2048 tokens."""
-    return pack_documents(docs, packing_tokenizer()).select(
+    return pack_documents(docs, packing_tokenizer(), with_ids=False).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
