@@ -12,15 +12,17 @@ from __future__ import annotations
 import heapq
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.frames import stored
 from courtside.llm.running import running_total
+from courtside.operators.lookups import broadcast_lookup
 
-# Sources and membership patterns are few next to documents; the flow over
-# them runs on the driver and is refused beyond this number.
-MAX_PATTERNS = 20_000
+# Membership patterns whose sources overlap with others. The flow over them runs
+# on the driver and is refused beyond this number; sources whose documents
+# belong to no other need no flow and may be many more.
+MAX_OVERLAPPING = 20_000
 
 Source = str | None
 
@@ -101,13 +103,22 @@ def route(patterns: dict[tuple[Source, ...], int], quotas: dict[Source, int],
             edges[e ^ 1][1] += amount
 
 
-def _reach(size_class: int, classes: list[int]) -> int:
-    """Words that this size class may have to add so that a pattern gives its
-    share. Each class falls short by less than its next document. What larger
-    classes could not fill is less than two documents of the next larger one,
-    and the gaps of this class and below are less than two of its own."""
-    larger = [c for c in classes if c > size_class]
-    return (2 << min(larger) + 1 if larger else 0) + (4 << max(size_class, 0))
+def words_to_take(patterns: dict[tuple[Source, ...], int], targets: dict[Source, float],
+                  max_repeats: int) -> dict[tuple[Source, ...], int]:
+    """Words to take from each pattern so that sources reach their targets.
+
+    A source whose documents belong to it alone gives its target. Only the
+    others go through the flow.
+    """
+    overlapping = {s for p in patterns if len(p) > 1 for s in p}
+    shared = {p: size for p, size in patterns.items() if overlapping.intersection(p)}
+    if len(shared) > MAX_OVERLAPPING:
+        raise ValueError(f"more than {MAX_OVERLAPPING} patterns of overlapping sources; group small sources first")
+    taken = {p: min(round(targets.get(p[0], 0)), max_repeats * size) if p else 0
+             for p, size in patterns.items() if p not in shared}
+    if shared:
+        taken |= route(shared, {s: round(t) for s, t in targets.items() if s in overlapping}, max_repeats)
+    return taken
 
 
 def _fill_gaps(table: pa.Table) -> pa.Table:
@@ -151,13 +162,8 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
     rows = stored(columns.withColumns({
         "row_id": F.monotonically_increasing_id(),
         "size_class": F.when(F.col("size") > 0, F.floor(F.log2("size"))).otherwise(-1).cast("int")}), "mix")
-    sums = rows.groupBy("pattern", "size_class").agg(F.sum("size").alias("words")).limit(
-        64 * MAX_PATTERNS + 1).collect()
-    patterns: dict[tuple[Source, ...], int] = {}
-    for row in sums:
-        patterns[tuple(row.pattern)] = patterns.get(tuple(row.pattern), 0) + row.words
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} source patterns; group small sources first")
+    sums = stored(rows.groupBy("pattern", "size_class").agg(F.sum("size").alias("words")), "mix-sums")
+    patterns = {tuple(row.pattern): row.words for row in sums.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
     sizes: dict[Source, int] = {}
     for pattern, words in patterns.items():
         for source in pattern:
@@ -166,24 +172,27 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
     weights = weights or {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
     targets = share_by_weight(sizes, {s: weights.get(s, 0) for s in names if weights.get(s, 0) > 0},
                               budget * sum(w for p, w in patterns.items() if p), max_repeats)
-    taken = route(patterns, {s: round(t) for s, t in targets.items()}, max_repeats)
-    classes: dict[tuple[Source, ...], list[int]] = {}
-    for row in sums:
-        classes.setdefault(tuple(row.pattern), []).append(row.size_class)
-    plan = []
-    for row in sums:
-        pattern = tuple(row.pattern)
-        words = patterns[pattern]
-        copies, rest = divmod(taken[pattern], words) if words else (0, 0)
-        first = pattern[0] if pattern else None
-        plan.append((list(pattern), row.size_class, copies, rest, rest * row.words // max(words, 1),
-                     _reach(row.size_class, classes[pattern]), sizes.get(first, 0),
-                     float(targets.get(first, 0.0)) if pattern else 0.0))
-    shares = docs.sparkSession.createDataFrame(
-        plan, "pattern array<string>, size_class int, base long, rest long, quota long, reach long, "
-              "source_size long, target double")
+    taken = words_to_take(patterns, targets, max_repeats)
+    plan = pa.table({
+        "pattern": pa.array([list(p) for p in patterns], pa.list_(pa.string())),
+        "of_pattern": pa.array(patterns.values(), pa.int64()),
+        "wanted": pa.array([taken[p] for p in patterns], pa.int64()),
+        "source_size": pa.array([sizes[p[0]] if p else 0 for p in patterns], pa.int64()),
+        "target": pa.array([float(targets.get(p[0], 0.0)) if p else 0.0 for p in patterns], pa.float64())})
+    # Words that a size class may have to add so that its pattern gives its
+    # share. Each class falls short by less than its next document. What larger
+    # classes could not fill is less than two documents of the next larger one,
+    # and the gaps of this class and below are less than two of its own.
+    larger = F.lead("size_class").over(Window.partitionBy("pattern").orderBy("size_class"))
+    reach = F.coalesce(F.pow(F.lit(2), larger + 2), F.lit(0)) + F.pow(F.lit(2), F.greatest("size_class", F.lit(0)) + 2)
+    shares = (sums.join(docs.sparkSession.createDataFrame(plan), "pattern")
+              .withColumns({"every": F.greatest("of_pattern", F.lit(1)), "reach": reach.cast("long")})
+              .withColumns({"base": F.expr("wanted div every"), "rest": F.col("wanted") % F.col("every")})
+              .select("pattern", "size_class", "base", "rest",
+                      F.expr("(cast(rest as decimal(19)) * cast(words as decimal(19))) div every").alias("quota"),
+                      "reach", "source_size", "target"))
     counted = running_total(rows, ["pattern", "size_class"], "draw", "row_id", "size", "position")
-    drawn = stored(counted.join(F.broadcast(shares), ["pattern", "size_class"]).withColumn(
+    drawn = stored(counted.join(broadcast_lookup(stored(shares, "mix-shares")), ["pattern", "size_class"]).withColumn(
         "extra", (F.col("position") <= F.col("quota")) & (F.col("size") > 0)), "mix-drawn")
     missing = (drawn.groupBy("pattern").agg(
         (F.max("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))

@@ -1,8 +1,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from courtside.llm.mixing import mix_sources, route, share_by_weight
+from courtside.llm.mixing import mix_sources, route, share_by_weight, words_to_take
 from courtside.llm.running import running_total
 
 SCHEMA = "doc_id long, sources array<string>, size long, pattern string, copies int"
@@ -38,6 +39,21 @@ def test_sources_reach_their_targets(spark):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in found)
 
 
+def test_very_many_sources(spark):
+    """Sources of their own need no flow, and a few may overlap all the same."""
+    rows = spark.range(50_000).selectExpr("id AS doc_id", "array(concat('s', id % 25000)) AS sources", "10 + id % 7 AS size")
+    both = spark.createDataFrame([(-1, ["s1", "s2"], 40)], "doc_id long, sources array<string>, size long")
+    found = mix_sources(rows.unionByName(both)).groupBy(F.element_at("sources", 1).alias("s")).agg(
+        F.max("target").alias("target"), F.sum("taken").alias("taken"), F.max("size").alias("largest")).collect()
+    assert len(found) == 25_000 and all(abs(r.taken - r.target) <= r.largest for r in found if r.s not in ("s1", "s2"))
+
+
+def test_sources_without_overlap_take_their_targets_as_in_the_flow():
+    patterns = {("a",): 100, ("b",): 50, ("b", "c"): 30, ("d",): 7, (): 5}
+    targets = {"a": 260.4, "b": 60.0, "c": 10.0, "d": 30.0}
+    assert words_to_take(patterns, targets, 3) == route(patterns, {s: round(t) for s, t in targets.items()}, 3)
+
+
 def test_odd_rows(spark):
     rows = [(1, ["a"], None), (2, None, 10), (3, [], 10), (4, ["a"], 0), (5, ["a", "a", None], 10), (5, ["a"], 10)]
     found = mix_sources(frame(spark, rows)).collect()
