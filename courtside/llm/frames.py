@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.text_arrays import TextChunk, text_chunks
 from courtside.session import new_run_folder
 
+BATCH_ROWS = 1000
+
 
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row, from 0, fixed by the CRC-32 of its key as text.
@@ -56,10 +59,25 @@ def map_text(docs: DataFrame, key: str, text: str, schema: str,
             .mapInArrow(run, f"key {key_type}, {schema}").withColumnRenamed("key", key))
 
 
+@contextmanager
+def text_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python workers a thousand rows at a time meanwhile. With
+    Spark's default of ten thousand, a batch of texts takes tens of megabytes
+    several times over, in the executor and in its workers."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared storage and read
     it back: later steps start from the written table, also when executors
     are lost, and do not compute it again."""
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with text_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import batch_columns, map_text
+from courtside.llm.frames import batch_columns, map_text, text_batches
 from courtside.llm.text_arrays import TextChunk, text_chunks
 
 UNDETERMINED = "und"
@@ -79,9 +79,10 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                                  "bin": kept.astype(np.int32), "n": counts[kept].astype(np.int64)})
 
     known = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).alias("lang"))
-    counts = (known.where("text IS NOT NULL AND lang IS NOT NULL")
-              .mapInArrow(count, "lang string, bin int, n long")
-              .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow())
+    with text_batches(docs.sparkSession):
+        counts = (known.where("text IS NOT NULL AND lang IS NOT NULL")
+                  .mapInArrow(count, "lang string, bin int, n long")
+                  .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toArrow())
     names = sorted(set(counts["lang"].to_pylist()))
     place = {name: i for i, name in enumerate(names)}
     table = np.full((len(names), TRIGRAM_BINS), smoothing)
