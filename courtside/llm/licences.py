@@ -46,20 +46,49 @@ FRAMES = ["Licensed under {}.", "Released under {}.", "This work is licensed und
           "This software is made available under {}.", "This file is subject to {}.", "License: {}",
           "You may use this content under the terms of {}.", "Published under {}. All other rights reserved.",
           "Copyright the authors. Licensed under {}."]
-# Openings of full licence texts that do not name their licence
-OPENINGS = {
+# The parts of standard licence texts and file headers that tell them apart.
+# Disclaimers are left out: several licences share them.
+TEXTS = {
     "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"],
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all copies "
+            "or substantial portions of the Software."],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met: Redistributions of source code must retain the above copyright "
+            "notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce "
+            "the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+            "other materials provided with the distribution."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"],
+    "GPL": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+            "option) any later version."],
+    "LGPL": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation"],
+    "AGPL": ["you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+             "published by the Free Software Foundation"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at"],
 }
+# Made-up sentences that speak of licences without granting any
+TALK = ["She renewed her driving licence last week and paid the fee at the office.",
+        "The company lost its licence to sell alcohol after the inspection.",
+        "Many projects choose a permissive license because lawyers find it easy to read.",
+        "The committee discussed copyright law and the rights of authors for two hours.",
+        "You need permission from the owner before you enter the building.",
+        "The court ruled that the license had expired and the rights went back to the author.",
+        "Which license fits your software depends on what others may do with the code.",
+        "He asked for permission to copy the report, but nobody answered."]
 
 _BITS = 18
-# Lines are classified in windows of so many words, one every few words, so
-# that a notice weighs the same however long its line is
-WINDOW, STEP = 16, 4
+# Paragraphs are classified in windows of so many words, one every few words, so
+# that a notice weighs the same however long its paragraph is. Licence texts are
+# learned in pieces of which every window of the text holds one.
+WINDOW, STEP, PIECE = 16, 4, 12
 # Letters and digits; everything else but the line break separates words
 _WORDS = np.full(256, 0x20, np.uint8)
 _WORDS[0x80:] = np.arange(0x80, 0x100)
@@ -68,16 +97,22 @@ _WORDS[0x41:0x5B] = _WORDS[0x61:0x7B] = np.arange(0x61, 0x7B)
 _NOTICE = "licen[cs]|copyright|permission|rights"
 
 
-def _paragraphs(chunk: TextChunk) -> tuple[np.ndarray, Words]:
-    """Starts of all lines, and the words of each line."""
+def _paragraphs(chunk: TextChunk) -> tuple[np.ndarray, Words, Words]:
+    """Starts of all lines, the words of each line, and those of each
+    paragraph: lines that follow each other without an empty one between."""
     breaks = np.flatnonzero(chunk.data == 0x0A) + 1
     starts = np.unique(np.concatenate([chunk.offsets[:-1], breaks[breaks < len(chunk.data)]]))
     ends = np.append(starts, len(chunk.data))
-    return starts, find_words(TextChunk(0, _WORDS[chunk.data], ends))
+    lines = find_words(TextChunk(0, _WORDS[chunk.data], ends))
+    filled = lines.counts > 0
+    opens = np.ones(len(starts), bool)
+    opens[1:] = ~(filled[1:] & filled[:-1]) | np.isin(starts[1:], chunk.offsets)
+    borders = np.append(lines.row_ends[:-1][opens], lines.row_ends[-1])
+    return starts, lines, Words(lines.starts, lines.ends, borders)
 
 
 def _ngrams(chunk: TextChunk, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed runs of one, two and three words, the line of each, and its
+    """Hashed runs of one, two and three words, the paragraph of each, and its
     first and last word."""
     hashes, line = span_hashes(_WORDS[chunk.data], words.starts, words.ends), words.rows
     codes, firsts, lasts, run = [], [], [], np.zeros(len(hashes), np.uint64)
@@ -144,7 +179,7 @@ class LicenceModel:
 
 @dataclass
 class Notice:
-    """A notice found in a line, with its first and last word."""
+    """A notice found in a paragraph (``line``), with its first and last word."""
 
     line: int
     family: str
@@ -199,7 +234,11 @@ def train_licences(ordinary: list[str], rounds: int = 300, decay: float = 1e-4)
     fifth built notice is held out to calibrate the probabilities."""
     notices = [(family, frame.format(name)) for family, names in [*NAMES.items(), (UNKNOWN, UNKNOWN_NAMES)]
                for name, frame in itertools.product(names, FRAMES)]
-    notices += [(family, text) for family, texts in OPENINGS.items() for text in texts for _ in range(5)]
+    for family, texts in TEXTS.items():
+        for words in map(str.split, texts):
+            notices += [(family, " ".join(words[i:i + PIECE])) for i in range(0, len(words) - PIECE + 1, STEP)
+                        for _ in range(3)]
+    ordinary = ordinary + 3 * TALK
     families = [*NAMES, UNKNOWN, NONE]
     labels = np.array([families.index(f) for f, _ in notices] + [len(families) - 1] * len(ordinary))
     with np.errstate(over="ignore"):
@@ -247,11 +286,12 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
                   least_likeness: float = 0.5) -> DataFrame:
     """One row per licence notice in the whole text of every document.
 
-    Returns ``key, paragraph`` (number of the line in the text, from 0)``,
-    family, probability, likeness`` (the part of one of the family's notices
-    that stands there, 0 to 1) and ``notice`` (the line; of a line of more than
-    ``WINDOW`` words, which may hold several notices, the words that are like
-    one). A notice that has less than ``least_likeness`` of the notices of its
+    Returns ``key, paragraph`` (number of the line in which the notice begins,
+    from 0)``, family, probability, likeness`` (the part of one of the family's
+    notices that stands there, 0 to 1) and ``notice`` (its line; where it runs
+    over several lines, or its line has more than ``WINDOW`` words, the words
+    that are like one). Lines without an empty one between are read as one
+    text, so that wrapping does not matter. A notice that has less than ``least_likeness`` of the notices of its
     family is reported as ``unknown``, and not at all if it has less than that
     of any notice. A null or empty text has no notices; repeated rows are
     scanned alike.
@@ -264,7 +304,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
         none = own.families.index(NONE)
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
-                starts, words = _paragraphs(chunk)
+                starts, by_line, words = _paragraphs(chunk)
                 codes, lines, first, last = _ngrams(chunk, words)
                 # words that no notice has say nothing
                 known = np.flatnonzero(own.place[codes] >= 0)
@@ -292,12 +332,12 @@ def scan_licences(docs: DataFrame, model: LicenceModel, key: str = "doc_id", tex
                                           int(first[held].min()), int(last[held].max())))
                 found = []
                 for notice in _single(notices):
-                    line = notice.line
+                    line, until = np.searchsorted(by_line.row_ends, [notice.first, notice.last], side="right") - 1
                     document = int(np.searchsorted(chunk.offsets, starts[line], side="right")) - 1
                     begin, end = starts[line], starts[line + 1] if line + 1 < len(starts) else len(chunk.data)
-                    if words.counts[line] > WINDOW:
+                    if until > line or by_line.counts[line] > WINDOW:
                         begin, end = words.starts[notice.first], words.ends[notice.last]
-                    found.append((document, line - int(np.searchsorted(starts, chunk.offsets[document])),
+                    found.append((document, int(line) - int(np.searchsorted(starts, chunk.offsets[document])),
                                   notice.family, notice.probability, notice.likeness,
                                   chunk.data[begin:end].tobytes().decode("utf-8", "replace").strip()))
                 if found:

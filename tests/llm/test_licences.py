@@ -1,6 +1,7 @@
 import random
+import textwrap
 
-from courtside.llm.licences import ordinary_paragraphs, scan_licences, train_licences
+from courtside.llm.licences import TEXTS, ordinary_paragraphs, scan_licences, train_licences
 from tests.llm.documents import ODD_TEXTS, frame, prose
 
 # Wordings that the classifier is not trained on, made up for the test
@@ -50,3 +51,30 @@ def test_notices_inside_long_lines(spark):
     want = [(i, family) for i, family in enumerate(NOTICES.values())]
     assert sorted((r.doc_id, r.family) for r in found) == want + [(10, "MIT"), (11, "CC-BY"), (11, "MIT")]
     assert [r.notice for r in found if r.doc_id == 10] == ["Released under the MIT License"]
+
+
+def test_standard_texts_are_found_however_they_are_wrapped(spark):
+    rng = random.Random(7)
+    plain = [prose(rng, "aa", 40) for _ in range(60)]
+    rows, want = [], []
+    for i, family in enumerate(TEXTS):
+        for j, width in enumerate([10_000, 76, 40]):
+            lines = textwrap.wrap(TEXTS[family][0], width)
+            if j == 2:  # as a comment in code
+                lines = [f" * {line}" for line in lines]
+            rows.append((3 * i + j, "\n".join(["Copyright (c) 2020 the authors", "", *lines, "", *plain[:2]]), None, None))
+            want.append((3 * i + j, family))
+    found = scan_licences(frame(spark, rows), train_licences(plain)).collect()
+    assert sorted({(r.doc_id, r.family) for r in found}) == want
+    assert all(r.paragraph >= 2 for r in found)
+
+
+def test_talk_about_licences_is_no_notice(spark):
+    # sentences made up for the test
+    talk = ["His fishing licence was only valid until the end of the month.", "The band sold the rights to its first record.",
+            "Open source licenses differ in what they ask of those who copy the code.",
+            "The museum gave permission to photograph the paintings, but the copyright stays with the heirs.",
+            "Drivers without a license must pay a fine\nand may lose the right to drive."]
+    rng = random.Random(8)
+    docs = frame(spark, [(i, t, None, None) for i, t in enumerate(talk)])
+    assert scan_licences(docs, train_licences([prose(rng, "aa", 30) for _ in range(50)])).collect() == []
