@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.frames import map_text
+from courtside.llm.frames import map_text, stored
 from courtside.llm.text_arrays import TextChunk, mix, span_hashes
 
 FEATURE_BITS = 20
@@ -113,32 +113,35 @@ def _likelihood_ratio(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> np.nd
     return total
 
 
-def train_non_negative(features: np.ndarray, ends: np.ndarray, toxic: np.ndarray, prior: float,
-                       max_features: int = 4096, least_strength: float = 10.0, rounds: int = 400, rate: float = 0.05,
-                       decay: float = 1e-4) -> ToxicityModel:
+def typical_features(in_toxic: np.ndarray, in_others: np.ndarray, n_toxic: int, n_others: int,
+                     max_features: int = 4096, least_strength: float = 10.0) -> np.ndarray:
+    """The features most typical of toxic texts, by how many texts of either
+    kind have them. The many harmless words of a long text, or of one with many
+    copies, thereby neither add up to a verdict nor outweigh it."""
+    n_toxic, n_others = max(n_toxic, 1), max(n_others, 1)
+    strength = np.where(in_toxic * n_others > in_others * n_toxic,
+                        _likelihood_ratio(in_toxic, in_others, n_toxic, n_others), 0)
+    chosen = np.argsort(-strength, kind="stable")[:max_features]
+    return chosen[strength[chosen] > least_strength]
+
+
+def train_non_negative(chosen: np.ndarray, features: np.ndarray, ends: np.ndarray, toxic: np.ndarray, prior: float,
+                       rounds: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit a linear classifier on confirmed toxic texts (``toxic``) and
     unlabelled ones with the non-negative risk
 
         prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))
 
-    and sigmoid loss. Only the ``max_features`` features most typical of toxic
-    texts take part, so that the many harmless words of a long text, or of one
-    with many copies, neither add up to a verdict nor outweigh it;
-    their weights stay at or above zero. When the second term falls below zero, its gradient is
-    followed backwards, as the estimator prescribes.
+    and sigmoid loss. Only the ``chosen`` features take part, all others may be
+    left out of ``features``; weights stay at or above zero. When the second
+    term falls below zero, its gradient is followed backwards, as the estimator
+    prescribes.
     """
-    size = 1 << FEATURE_BITS
-    rows = np.repeat(np.arange(len(toxic)), np.diff(ends))
-    seen = [np.bincount(features[toxic[rows] == flag], minlength=size) for flag in (True, False)]
     n_toxic, n_open = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-    strength = np.where(seen[0] * n_open > seen[1] * n_toxic,
-                        _likelihood_ratio(seen[0], seen[1], n_toxic, n_open), 0)
-    chosen = np.argsort(-strength, kind="stable")[:max_features]
-    chosen = chosen[strength[chosen] > least_strength]
-    place = np.full(size, -1)
+    place = np.full(1 << FEATURE_BITS, -1)
     place[chosen] = np.arange(len(chosen))
     held = place[features] >= 0
-    rows, columns = rows[held], place[features[held]]
+    rows, columns = np.repeat(np.arange(len(toxic)), np.diff(ends))[held], place[features[held]]
     weights, bias = np.zeros(len(chosen)), -1.0
     moments = np.zeros((2, len(chosen) + 1))
     for step in range(1, rounds + 1):
@@ -155,7 +158,7 @@ def train_non_negative(features: np.ndarray, ends: np.ndarray, toxic: np.ndarray
         change = rate * (moments[0] / (1 - 0.9 ** step)) / (np.sqrt(moments[1] / (1 - 0.99 ** step)) + 1e-9)
         weights = np.maximum(weights - change[:-1], 0)
         bias -= change[-1]
-    full = np.zeros(size, np.float32)
+    full = np.zeros(1 << FEATURE_BITS, np.float32)
     full[chosen] = weights
     return ToxicityModel(full, float(bias))
 
@@ -183,11 +186,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         features, ends = word_features(chunk)
         return {"features": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(features))}
 
-    rows = map_text(sample, "toxic", text, "features array<int>", compute).toArrow()
-    if not rows.num_rows or not prior:
+    found = stored(map_text(sample, "toxic", text, "features array<int>", compute), "toxicity-features")
+    n = {row.toxic: row["count"] for row in found.groupBy("toxic").count().collect()}
+    if not n or not prior:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -10.0)
+    # one number per feature and kind of text, and later the few chosen features
+    # of each text, come to the driver, however long the texts are
+    counts = (found.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others")).toArrow())
+    seen = np.zeros((2, 1 << FEATURE_BITS), np.int64)
+    seen[:, counts["feature"].to_numpy()] = counts["toxic"].to_numpy(), counts["others"].to_numpy()
+    chosen = typical_features(*seen, n.get(True, 0), n.get(False, 0))
+    few = F.array_intersect("features", F.lit(chosen.tolist()).cast("array<int>"))
+    rows = found.select("toxic", few.alias("features")).toArrow()
     lists = rows["features"].combine_chunks()
-    return train_non_negative(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(
+    return train_non_negative(chosen, lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(
         lists.value_lengths().to_numpy())]), rows["toxic"].to_numpy(), float(prior))
 
 
