@@ -2,14 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` with the columns of the documents
 table and returns the documents it keeps; the last one returns the pieces of
-the packed sequences. Stages decide on rows, not on ids: a row without a
-``doc_id``, or with that of another row, is a document like any other. ``run`` applies them in order and stores what each stage
-returns, so that the next starts from a table on shared storage.
+the packed sequences. Stages decide on texts or rows, not on ids: a row without
+a ``doc_id``, or with that of another row, is a document like any other. Null and
+empty texts go in the first stage; the later ones treat null as empty, and the
+mix never takes a text without words. ``run`` applies the stages in order and
+stores what each returns, so that the next starts from a table on shared storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.frames import fold, stored
@@ -22,8 +24,11 @@ from courtside.llm.quality import fit_quality, score_quality, with_statistics
 from courtside.operators.lookups import computed_lookup
 from courtside.sources.tables import read_table
 
-# Number of a row within a stage
+# Number of a row within a stage, or what a stage knows of it
 ROW = "stage_row"
+# Checksum by which stages that judge a text by itself find it again, so that
+# they need not store all documents with numbers
+DIGEST = "text_digest"
 # Rows of documents that a stage may broadcast; beyond it, documents are
 # shuffled to the decisions about them
 MAX_IDS = 1_000_000
@@ -45,6 +50,18 @@ def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(computed_lookup(rejected.select(ROW), MAX_IDS), ROW, "left_anti").drop(ROW)
 
 
+def digest() -> Column:
+    """128 bits that tell a text from all others; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias(DIGEST)
+
+
+def without_texts(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose text is not among the ``rejected`` digests. As long
+    as these are few, the texts stay where they are."""
+    lookup = computed_lookup(rejected.select(DIGEST).distinct(), MAX_IDS)
+    return docs.withColumn(DIGEST, digest()).join(lookup, DIGEST, "left_anti").drop(DIGEST)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters, and those
     that no language of the corpus explains about as well as it explains the
@@ -52,24 +69,24 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs
-    rows = numbered(docs)
-    found = stored(identify_languages(rows, model, ROW).select(ROW, "lang_pred", "letters", "fit"), "languages")
-    cutoffs = least_fits(found.join(rows.select(ROW, "lang"), ROW))
+    rows = docs.select("text", F.struct(digest(), "lang").alias(ROW))
+    found = stored(identify_languages(rows, model, ROW).select(f"{ROW}.*", "lang_pred", "letters", "fit"), "languages")
     short = F.coalesce("least_fit", F.lit(0.0)) - F.col("fit")
-    return without(rows, found.join(F.broadcast(cutoffs), "lang_pred", "left").where(
+    return without_texts(docs, found.join(F.broadcast(least_fits(found)), "lang_pred", "left").where(
         (F.col("lang_pred") == UNDETERMINED) | (F.col("letters") * short > LANGUAGE_EVIDENCE)))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably of poor quality, as learned from the
     labels outside the held-out quarter."""
-    rows = numbered(docs)
-    stats = stored(with_statistics(rows, ROW), "quality-stats")
+    rows = docs.select("text", F.struct(digest(), F.col("doc_id").alias("key")).alias(ROW))
+    stats = stored(with_statistics(rows, ROW).select(f"{ROW}.*", "stats"), "quality-stats")
     labels = (read_table(spark, sf_dir, "labels").where(fold("doc_id", 4) != 2)
-              .select("doc_id", F.col("quality").alias("label")))
-    labelled = rows.select(ROW, F.col("doc_id").alias("key")).join(labels.withColumnRenamed("doc_id", "key"), "key")
-    model = fit_quality(stats.join(labelled, ROW))
-    return docs if model is None else without(rows, score_quality(stats, model, ROW).where(F.col("score") < LEAST_QUALITY))
+              .select(F.col("doc_id").alias("key"), F.col("quality").alias("label")))
+    model = fit_quality(stats.join(labels, "key"))
+    if model is None:
+        return docs
+    return without_texts(docs, score_quality(stats, model, DIGEST).where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
