@@ -76,8 +76,9 @@ def text_batches(spark: SparkSession) -> Iterator[None]:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared storage and read
     it back: later steps start from the written table, also when executors
-    are lost, and do not compute it again."""
+    are lost, and do not compute it again. Texts take much less room with zstd
+    than with Parquet's default."""
     path = new_run_folder(df.sparkSession, label)
     with text_batches(df.sparkSession):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
