@@ -102,7 +102,9 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality rules' verdict on every document, with cutoffs certified
     against the documents labelled good."""
     counts = stored(text_counts(read_table(spark, data_dir, "documents")), "text-counts")
-    return judge(counts, read_table(spark, data_dir, "labels"))
+    return judge(counts, read_table(spark, data_dir, "labels")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_exclamations", "n_lines")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,6 +136,29 @@ def _fill_gaps(table: pa.Table) -> pa.Table:
     return pa.table({"row_id": pa.array(taken, pa.int64())})
 
 
+def _gaps(drawn: DataFrame) -> DataFrame:
+    """Words still ``missing`` per pattern, and for each of its size classes
+    the words of spare documents within ``reach`` of filling that gap.
+
+    Larger classes fill it first. One that runs out of spare documents leaves
+    the rest of the gap to the next; any other leaves less than one of its
+    documents. A gap is less than one document of each class, so the documents
+    in reach have no more words than a few of the pattern's longest."""
+    words = lambda which: F.sum(F.when(which & (F.col("size") > 0), F.col("size")).otherwise(0))
+    classes = drawn.groupBy("pattern", "size_class").agg(
+        F.max("rest").alias("rest"), words(F.col("extra")).alias("given"), words(~F.col("extra")).alias("spare"))
+    whole = Window.partitionBy("pattern")
+    larger = whole.orderBy(F.desc("size_class")).rowsBetween(Window.unboundedPreceding, -1)
+    document = lambda n: F.pow(F.lit(2), F.greatest("size_class", F.lit(0)) + n).cast("long")
+    left = F.greatest(F.col("missing") - F.col("before"), F.least(
+        "missing", F.coalesce(F.max("after").over(larger), F.lit(0)) - F.col("before")), F.lit(0))
+    return (classes.withColumns({"missing": F.col("rest") - F.sum("given").over(whole),
+                                 "before": F.coalesce(F.sum("spare").over(larger), F.lit(0))})
+            .where("missing > 0")
+            .withColumn("after", F.when(F.col("spare") > 0, F.col("before") + F.col("spare") + document(1)))
+            .select("pattern", "size_class", "missing", (left + document(2)).alias("reach")))
+
+
 def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key: str = "doc_id",
                 sources: str = "sources", size: str = "size", budget: float = 1.0,
                 max_repeats: int = 3, seed: int = 17, order: str | None = None) -> DataFrame:
@@ -179,28 +202,20 @@ def mix_sources(docs: DataFrame, weights: dict[Source, float] | None = None, key
         "wanted": pa.array([taken[p] for p in patterns], pa.int64()),
         "source_size": pa.array([sizes[p[0]] if p else 0 for p in patterns], pa.int64()),
         "target": pa.array([float(targets.get(p[0], 0.0)) if p else 0.0 for p in patterns], pa.float64())})
-    # Words that a size class may have to add so that its pattern gives its
-    # share. Each class falls short by less than its next document. What larger
-    # classes could not fill is less than two documents of the next larger one,
-    # and the gaps of this class and below are less than two of its own.
-    larger = F.lead("size_class").over(Window.partitionBy("pattern").orderBy("size_class"))
-    reach = F.coalesce(F.pow(F.lit(2), larger + 2), F.lit(0)) + F.pow(F.lit(2), F.greatest("size_class", F.lit(0)) + 2)
     shares = (sums.join(docs.sparkSession.createDataFrame(plan), "pattern")
-              .withColumns({"every": F.greatest("of_pattern", F.lit(1)), "reach": reach.cast("long")})
+              .withColumn("every", F.greatest("of_pattern", F.lit(1)))
               .withColumns({"base": F.expr("wanted div every"), "rest": F.col("wanted") % F.col("every")})
               .select("pattern", "size_class", "base", "rest",
                       F.expr("(cast(rest as decimal(19)) * cast(words as decimal(19))) div every").alias("quota"),
-                      "reach", "source_size", "target"))
+                      "source_size", "target"))
     counted = running_total(rows, ["pattern", "size_class"], "draw", "row_id", "size", "position")
     drawn = stored(counted.join(broadcast_lookup(stored(shares, "mix-shares")), ["pattern", "size_class"]).withColumn(
         "extra", (F.col("position") <= F.col("quota")) & (F.col("size") > 0)), "mix-drawn")
-    missing = (drawn.groupBy("pattern").agg(
-        (F.max("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
-        .where("missing > 0"))
-    spare = (drawn.where(~F.col("extra") & (F.col("size") > 0)
-                         & (F.col("position") - F.col("size") < F.col("quota") + F.col("reach")))
-             .select("pattern", "size_class", "position", "row_id", "size"))
-    fillers = (spare.join(missing, "pattern").groupBy("pattern").applyInArrow(_fill_gaps, "row_id long")
+    spare = drawn.where(~F.col("extra") & (F.col("size") > 0))
+    fillers = (spare.join(broadcast_lookup(stored(_gaps(drawn), "mix-gaps")), ["pattern", "size_class"])
+               .where(F.col("position") - F.col("size") < F.col("quota") + F.col("reach"))
+               .select("pattern", "size_class", "position", "row_id", "size", "missing")
+               .groupBy("pattern").applyInArrow(_fill_gaps, "row_id long")
                .withColumn("fills", F.lit(1)))
     copies = F.when(F.col("size") > 0, F.col("base") + F.col("extra").cast("int") + F.coalesce("fills", F.lit(0)))
     return (drawn.join(fillers, "row_id", "left")

@@ -72,3 +72,14 @@ def test_running_total_over_buckets(spark):
         for _, _, i, v in sorted(r for r in rows if r[0] == key):
             total += v
             assert found[i] == total
+
+
+def test_short_documents_fill_the_gap_of_a_long_one(spark):
+    """The long document is too long to take, and those of the next smaller
+    size are too few to stand in for it."""
+    sizes = [30_000] + [150] * 20 + [90] * 300
+    rows = [(i, ["a"], size) for i, size in enumerate(sizes)] + [(1000 + i, ["b"], 100) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    found = mix_sources(docs, {"a": 1, "b": 3}, budget=0.5).where("sources[0] = 'a'").collect()
+    assert 0 < found[0].target < 30_000
+    assert abs(sum(r.taken for r in found) - found[0].target) <= 75
