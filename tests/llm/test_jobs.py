@@ -1,5 +1,6 @@
-"""Every corpus job against a plain version of what it promises, over tables
-that are made up here, odd rows included."""
+"""The corpus jobs against plain versions of what they promise, over tables
+that are made up here, odd rows included. The licence scan has no plain version;
+its own tests hold worked cases."""
 
 import os
 import random
