@@ -7,15 +7,15 @@ learns to a plain Parquet table through Spark's file sink, whose log makes a
 restarted or repeated batch count once, and the answer is an aggregate of that
 table.
 
-Counts follow corrections: the state of a game (its latest report) is kept per
-``game_id``, and when it changes, what the game counted before is stored with
-a negative number next to what it counts now. A batch thereby costs as much as
-the games that it touches.
+Counts follow corrections: the latest report of each game is kept as state, and
+when it changes, what the game counted before is stored with a negative number
+next to what it counts now. Games are kept in groups by a hash of ``game_id``; a
+batch costs as much as the groups that it touches.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import io
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -69,45 +69,43 @@ def current_games(reports: DataFrame) -> DataFrame:
 
 # --- counts that follow the latest state of each game ---------------------------
 
-def _changes(events: DataFrame, state: str, merge: Callable[[tuple | None, pd.DataFrame], tuple],
-             counted: Callable[[tuple], list[tuple]], columns: str) -> DataFrame:
+# Games are followed in this many groups. One call per group and batch handles
+# all its games at once, where a call per game would take most of the time.
+GAME_GROUPS = 256
+
+
+def _changes(events: DataFrame, keys: list[str], counted: Callable[[pd.DataFrame], pd.DataFrame],
+             columns: str) -> DataFrame:
     """What arriving events change: rows of ``columns`` with their number
-    ``n``, negative where a game no longer counts them.
+    ``n``, negative where games no longer count them.
 
-    ``merge`` updates a game's state, a tuple of the fields of ``state``, from
-    its new events, and ``counted`` lists the rows that a state counts. Events
-    with an event time and a watermark are counted as ``late`` if they are
-    older than it; they are processed like all others.
+    Of the events with equal ``keys``, among them ``game_id``, the one with the
+    greatest ``file_row`` is kept, and ``counted`` gives the rows that the kept
+    events count. Events with an event time and a watermark are counted as
+    ``late`` if they are older than it; they are processed like all others.
     """
     names = [c.split()[0] for c in columns.split(", ")]
     timed = "event_time" in events.columns
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        before = after = tuple(kept.get) if kept.exists else None
-        late = 0
-        for rows in batches:
-            after = merge(after, rows)
-            if timed:
-                late += int((rows["event_time"] < pd.Timestamp(kept.getCurrentWatermarkMs(), unit="ms")).sum())
-        kept.update(after)
-        change = Counter(counted(after))
-        change.subtract(counted(before) if before else [])
-        found = [(*row, n, 0) for row, n in change.items() if n]
+        arrived, late = pd.concat(batches, ignore_index=True).drop(columns="game_group"), 0
+        if timed:
+            late = int((arrived.pop("event_time") < pd.Timestamp(kept.getCurrentWatermarkMs(), unit="ms")).sum())
+        before = pd.read_parquet(io.BytesIO(kept.get[0])) if kept.exists else arrived.head(0)
+        # of equal file rows the one that came first stays
+        after = (pd.concat([before, arrived] if len(before) else [arrived], ignore_index=True)
+                 .sort_values("file_row", ascending=False, kind="stable").drop_duplicates(keys))
+        kept.update((after.to_parquet(index=False, compression="zstd"),))
+        rows = pd.concat([counted(after).assign(n=1), counted(before).assign(n=-1)] if len(before)
+                         else [counted(after).assign(n=1)])
+        change = rows.groupby(names, dropna=False, as_index=False)["n"].sum()
+        yield change[change["n"] != 0].assign(late=0)
         if late:
-            found.append((*[None] * len(names), 0, late))
-        yield pd.DataFrame(found, columns=[*names, "n", "late"]).astype(object)
-
-    return events.groupBy("game_id").applyInPandasWithState(
-        follow, f"{columns}, n long, late long", state, "append", GroupStateTimeout.NoTimeout)
+            yield pd.DataFrame([(*[None] * len(names), 0, late)], columns=[*names, "n", "late"])
 
-
-def _latest(before: tuple | None, rows: pd.DataFrame) -> tuple:
-    """The report with the greatest ``file_row``, the first field of both."""
-    newest = int(rows["file_row"].idxmax())
-    if before is not None and before[0] >= rows["file_row"][newest]:
-        return before
-    fields = [rows[c][newest] for c in rows.columns if c not in ("game_id", "event_time")]
-    return tuple(None if pd.isna(v) else v.item() if hasattr(v, "item") else v for v in fields)
+    group = F.pmod(F.xxhash64("game_id"), F.lit(GAME_GROUPS)).alias("game_group")
+    return events.select("*", group).groupBy("game_group").applyInPandasWithState(
+        follow, f"{columns}, n long, late long", "events binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def live_standings_stream(spark: SparkSession, source_path: str, standings_path: str,
@@ -122,14 +120,13 @@ def live_standings_stream(spark: SparkSession, source_path: str, standings_path:
     reports = read_game_stream(spark, source_path, max_files_per_trigger).select(
         "game_id", "file_row", "team_id_home", "team_id_away", "pts_home", "pts_away")
 
-    def results(report: tuple) -> list[tuple]:
-        _, home, away, pts_home, pts_away = report
-        if pts_home is None or pts_away is None:
-            return []
-        return [(home, pts_home > pts_away), (away, pts_away > pts_home)]
+    def results(latest: pd.DataFrame) -> pd.DataFrame:
+        played = latest.dropna(subset=["pts_home", "pts_away"])
+        margin = played["pts_home"] - played["pts_away"]
+        return pd.concat([pd.DataFrame({"team_id": played["team_id_home"], "won": margin > 0}),
+                          pd.DataFrame({"team_id": played["team_id_away"], "won": margin < 0})])
 
-    changes = _changes(reports, "file_row long, home long, away long, pts_home long, pts_away long", _latest, results,
-                       "team_id long, won boolean")
+    changes = _changes(reports, ["game_id"], results, "team_id long, won boolean")
     table = _append(changes, standings_path, checkpoint_path, trigger)
     return (table.groupBy("team_id")
             .agg(F.sum("n").alias("games"), F.coalesce(F.sum(F.when(F.col("won"), F.col("n"))), F.lit(0)).alias("wins"))
@@ -152,12 +149,13 @@ def daily_scores_stream(spark: SparkSession, source_path: str, scores_path: str,
         "game_id", "file_row", game_date().alias("game_date"), "pts_home", "pts_away")
     timed = reports.withColumn("event_time", F.col("game_date").cast("timestamp")).withWatermark("event_time", late_after)
 
-    def score(report: tuple) -> list[tuple]:
-        _, day, home, away = report
-        return [] if home is None or away is None else [(day, home > away, home + away, max(home, away))]
+    def scores(latest: pd.DataFrame) -> pd.DataFrame:
+        played = latest.dropna(subset=["pts_home", "pts_away"])
+        home, away = played["pts_home"], played["pts_away"]
+        return pd.DataFrame({"game_date": played["game_date"], "home_won": home > away, "points": home + away,
+                             "top_score": home.where(home > away, away)})
 
-    changes = _changes(timed, "file_row long, game_date date, pts_home long, pts_away long", _latest, score,
-                       "game_date date, home_won boolean, points long, top_score int")
+    changes = _changes(timed, ["game_id"], scores, "game_date date, home_won boolean, points long, top_score int")
     table = _append(changes, scores_path, checkpoint_path, trigger)
     n = F.col("n")
     # games with equal scores are counted together first: a top score stands as long as one game has it
@@ -175,30 +173,23 @@ def officials_stream_away_losses(spark: SparkSession, game_source: str, official
     """Keep each official's count of distinct away-loss games current while
     reports and assignments stream in.
 
-    Both streams are merged into one stream of events keyed by ``game_id``;
-    the state of a game is its latest away result and its set of officials
-    (a handful), so repeated assignments count once and a later report that
-    turns a loss into a win withdraws it.
+    Both streams are merged into one stream of events. Of each game the latest
+    away result and every official are kept, so repeated assignments count once
+    and a later report that turns a loss into a win withdraws it.
     """
     reports = read_game_stream(spark, game_source, max_files_per_trigger).select(
-        "game_id", "file_row", (result_code("wl_away") == "L").alias("loss"), F.lit(None).cast("long").alias("official_id"))
+        "game_id", "file_row", F.lit(True).alias("is_report"), F.lit(0).cast("long").alias("official_id"),
+        F.coalesce(result_code("wl_away") == "L", F.lit(False)).alias("loss"))
     assignments = (spark.readStream.schema(league_schema("game_officials"))
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(officials_source)
-                   .select("game_id", F.lit(None).cast("long").alias("file_row"),
-                           F.lit(None).cast("boolean").alias("loss"), "official_id"))
-
-    def merge(before: tuple | None, rows: pd.DataFrame) -> tuple:
-        newest, loss, crew = before or (-1, False, [])
-        found = rows.dropna(subset="file_row")
-        if len(found) and found["file_row"].max() > newest:
-            row = found.loc[found["file_row"].idxmax()]
-            newest, loss = int(row["file_row"]), bool(row["loss"]) if row["loss"] is not None else False
-        return newest, loss, sorted({*map(int, crew), *map(int, rows["official_id"].dropna())})
+                   .select("game_id", F.lit(0).cast("long").alias("file_row"), F.lit(False).alias("is_report"),
+                           "official_id", F.lit(False).alias("loss")))
 
-    def losses(game: tuple) -> list[tuple]:
-        return [(int(official),) for official in game[2]] if game[1] else []
+    def losses(kept: pd.DataFrame) -> pd.DataFrame:
+        crews = kept.loc[~kept["is_report"], ["game_id", "official_id"]]
+        return crews[crews["game_id"].isin(kept.loc[kept["loss"], "game_id"])][["official_id"]]
 
-    changes = _changes(reports.unionByName(assignments), "file_row long, loss boolean, officials array<long>", merge, losses,
+    changes = _changes(reports.unionByName(assignments), ["game_id", "is_report", "official_id"], losses,
                        "official_id long")
     table = _append(changes, out_path, checkpoint_path, trigger)
     return table.groupBy("official_id").agg(F.sum("n").alias("away_losses")).where("away_losses > 0")

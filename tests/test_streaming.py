@@ -120,3 +120,17 @@ def test_daily_scores_count_late_reports(spark):
     _dated(spark, [(3, 12, 21, 50, 40)], args[0])
     days, _ = reports.daily_scores_stream(spark, *args)
     assert {r.game_date and r.game_date.day for r in days.collect()} == {3, 21, None}
+
+
+def _many_games(spark, root):
+    """A thousand made-up games, and how many states a job keeps for them."""
+    _games(spark, [(i, i, 100, 200, 90, 80, "W", "L", "Final") for i in range(1000)]).coalesce(1).write.parquet(f"{root}/src")
+    return lambda: spark.read.format("statestore").load(f"{root}/ckpt").count()
+
+
+def test_daily_scores_follow_games_in_groups(spark):
+    root = tempfile.mkdtemp(prefix="daily-many-")
+    states = _many_games(spark, root)
+    days, _ = reports.daily_scores_stream(spark, f"{root}/src", f"{root}/scores", f"{root}/ckpt")
+    assert [tuple(r) for r in days.collect()] == [(None, 1000, 1000, 170_000, 90)]
+    assert states() <= reports.GAME_GROUPS
