@@ -134,3 +134,11 @@ def test_daily_scores_follow_games_in_groups(spark):
     days, _ = reports.daily_scores_stream(spark, f"{root}/src", f"{root}/scores", f"{root}/ckpt")
     assert [tuple(r) for r in days.collect()] == [(None, 1000, 1000, 170_000, 90)]
     assert states() <= reports.GAME_GROUPS
+
+
+def test_standings_follow_games_in_groups(spark):
+    root = tempfile.mkdtemp(prefix="standings-many-")
+    states = _many_games(spark, root)
+    table = reports.live_standings_stream(spark, f"{root}/src", f"{root}/standings", f"{root}/ckpt")
+    assert sorted(tuple(r) for r in table.collect()) == [(100, 1000, 1000, 0), (200, 1000, 0, 1000)]
+    assert states() <= reports.GAME_GROUPS
