@@ -142,3 +142,13 @@ def test_standings_follow_games_in_groups(spark):
     table = reports.live_standings_stream(spark, f"{root}/src", f"{root}/standings", f"{root}/ckpt")
     assert sorted(tuple(r) for r in table.collect()) == [(100, 1000, 1000, 0), (200, 1000, 0, 1000)]
     assert states() <= reports.GAME_GROUPS
+
+
+def test_away_losses_follow_games_in_groups(spark):
+    root = tempfile.mkdtemp(prefix="officials-many-")
+    states = _many_games(spark, root)
+    spark.range(1000).selectExpr("7L AS official_id", "'A' AS first_name", "'B' AS last_name", "1 AS jersey_num",
+                                 "id AS game_id").write.parquet(f"{root}/officials")
+    table = reports.officials_stream_away_losses(spark, f"{root}/src", f"{root}/officials", f"{root}/out", f"{root}/ckpt")
+    assert [tuple(r) for r in table.collect()] == [(7, 1000)]
+    assert states() <= reports.GAME_GROUPS
