@@ -47,6 +47,17 @@ def test_many_copies_of_a_long_url(spark):
     assert [found[i][3] for i in (650, 651)] == ["block", "allow"]
 
 
+def test_a_telling_pair_on_a_long_url(spark):
+    """Fourteen words of a blocked URL are frequent, none of them alone means a
+    blocked page, and two say the least; together these two do."""
+    words = [f"w{chr(97 + i)}" for i in range(12)]
+    urls = [f"http://b.org/x/{w}" for w in words for _ in range(10)] + [f"http://c.org/{w}" for w in words for _ in range(90)]
+    urls += [f"http://b.org/x/{'-'.join(words)}-tea-owl"] * 20 + [f"http://c.org/{w}" for w in ("tea", "owl") for _ in range(216)]
+    urls += ["http://d.net/tea-owl", "http://d.net/tea"]
+    found = verdicts(spark, urls)
+    assert [found[len(urls) - i][3] for i in (2, 1)] == ["block", "allow"]
+
+
 def mined_by_hand(urls, labels, least, confidence):
     """Brute force: every combination of tokens; a URL is blocked if it has one
     that is frequent and confident enough."""
