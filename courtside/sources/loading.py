@@ -7,29 +7,67 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions import duration_seconds, game_date, result_code, season_start
 from courtside.operators.games import latest_reports, mark_final
+from courtside.operators.lookups import computed_lookup
 from courtside.sources.current import commit_folder, current_folder
 from courtside.sources.csv_files import has_line_breaks, read_table_csv
 from courtside.sources.schemas import league_schema
 
 
-def clean_game_table(game: DataFrame) -> DataFrame:
-    """Every raw game column of each game's final report, with typed
-    ``season_start`` (int), ``game_date`` (date), ``game_time`` (whole
-    seconds) and trimmed, upper-cased results. Dirty values become NULL; no
-    game is dropped."""
-    return mark_final(latest_reports(game).withColumns({
+def _typed_reports(game: DataFrame) -> DataFrame:
+    return game.withColumns({
         "season_start": season_start(),
         "game_date": game_date(),
         "game_time": duration_seconds("game_time"),
         "wl_home": result_code("wl_home"),
         "wl_away": result_code("wl_away"),
-    }))
+    })
+
+
+def clean_game_table(game: DataFrame) -> DataFrame:
+    """Every raw game column of each game's final report, with typed
+    ``season_start`` (int), ``game_date`` (date), ``game_time`` (whole
+    seconds) and trimmed, upper-cased results. Dirty values become NULL; no
+    game is dropped."""
+    return mark_final(_typed_reports(latest_reports(game)))
+
+
+def _dealt_by_season(games: DataFrame, files_per_season: int) -> DataFrame:
+    """A season's games in at most ``files_per_season`` tasks, by a hash
+    ``_part`` of ``game_id``."""
+    return (games.withColumn("_part", F.pmod(F.xxhash64("game_id"), F.lit(files_per_season)))
+            .repartition("season_start", "_part"))
+
+
+def clean_games_by_season(game: DataFrame, files_per_season: int = 16) -> DataFrame:
+    """The rows of ``clean_game_table``, dealt to tasks as they are stored by
+    season. All columns are thereby shuffled once, not first by game and then
+    by season.
+
+    That finds the last report of each game and season. The few games whose
+    reports name several seasons are looked up to keep only the last of all.
+    """
+    season = season_start()
+    moved = (game.select("game_id", "file_row", season.alias("season")).groupBy("game_id")
+             .agg(F.max_by(F.struct("season"), "file_row")["season"].alias("_last_season"),
+                  F.min(F.coalesce("season", F.lit(-1))).alias("least"), F.max(F.coalesce("season", F.lit(-1))).alias("most"))
+             .where("least <> most").select(F.col("game_id").alias("_moved"), "_last_season"))
+    last = Window.partitionBy("season_start", "_part", "game_id").orderBy(F.col("file_row").desc())
+    reports = _typed_reports(game)
+    found = (_dealt_by_season(reports, files_per_season).withColumn("_rank", F.row_number().over(last)).where("_rank = 1")
+             .join(computed_lookup(moved), F.col("game_id") == F.col("_moved"), "left")
+             .where(F.col("_moved").isNull() | F.col("season_start").eqNullSafe(F.col("_last_season"))))
+    return mark_final(found.select(*reports.columns))
+
+
+def _write_by_season(games: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+    (games.write.partitionBy("season_start").option("maxRecordsPerFile", max_records_per_file)
+     .option("compression", "zstd").mode("errorifexists").parquet(path))
 
 
 def store_by_season(games: DataFrame, path: str, files_per_season: int = 16,
@@ -40,9 +78,7 @@ def store_by_season(games: DataFrame, path: str, files_per_season: int = 16,
     of ``game_id``, so the number of files does not grow with the number of
     tasks, and a season with most of the games is not written by one of them.
     """
-    (games.repartition(F.col("season_start"), F.pmod(F.xxhash64("game_id"), F.lit(files_per_season)))
-     .write.partitionBy("season_start").option("maxRecordsPerFile", max_records_per_file)
-     .mode("errorifexists").parquet(path))
+    _write_by_season(_dealt_by_season(games, files_per_season).drop("_part"), path, max_records_per_file)
     return games.sparkSession.read.schema(games.schema).parquet(path).select(*games.columns)
 
 
@@ -61,9 +97,9 @@ def load_league(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) ->
     load_dir = f"{out_dir.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
     for name, df in raw.items():
         if name == "game":
-            store_by_season(clean_game_table(df), f"{load_dir}/{name}")
+            _write_by_season(clean_games_by_season(df), f"{load_dir}/{name}")
         else:
-            df.dropDuplicates().write.mode("errorifexists").parquet(f"{load_dir}/{name}")
+            df.dropDuplicates().write.option("compression", "zstd").mode("errorifexists").parquet(f"{load_dir}/{name}")
     commit_folder(spark, out_dir, time.time_ns(), load_dir)
     stored = open_league(spark, out_dir, tuple(raw))
     counts = []

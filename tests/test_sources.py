@@ -199,3 +199,27 @@ def test_player_audit_quarantine_matches_counts(spark, odd_dir):
     per_rule = {(r.column_name, r.rule): r["count"] for r in
                 flagged.groupBy("column_name", "rule").count().collect()}
     assert all(per_rule.get(k, 0) == n for k, n in got.items())
+
+
+def _reports(spark, rows):
+    """Made-up reports (game_id, file_row, season_id)."""
+    small = spark.createDataFrame(rows, "game_id long, file_row long, season_id long")
+    return small.select(*[(F.col(f.name) if f.name in small.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in league_schema("game")])
+
+
+def test_a_games_last_report_is_kept_across_seasons(spark):
+    reports = _reports(spark, [(1, 1, 22019), (1, 5, 22020), (1, 3, 22019), (2, 2, 22019), (2, 4, 22019), (3, 6, None),
+                               (4, 7, 22020), (4, 8, None), (5, 9, None), (5, 10, 22021)])
+    kept = loading.clean_games_by_season(reports)
+    assert sorted((r.game_id, r.file_row, r.season_start) for r in kept.collect()) == [
+        (1, 5, 2020), (2, 4, 2019), (3, 6, None), (4, 8, None), (5, 10, 2021)]
+
+
+def test_the_load_shuffles_whole_reports_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write = loading._write_by_season
+    monkeypatch.setattr(loading, "_write_by_season", lambda games, *args: (
+        plans.append(games._jdf.queryExecution().executedPlan().toString()), write(games, *args)))
+    loading.load_league(spark, {"game": _reports(spark, [(1, 1, 22019), (1, 2, 22019)])}, str(tmp_path))
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
