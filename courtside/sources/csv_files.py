@@ -64,10 +64,11 @@ def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*columns)
 
 
-def write_table_csv(df: DataFrame, path: str) -> None:
+def write_table_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Write ``df`` as header CSV files (NULL as an unquoted empty field,
     empty text as ``""``, other text as it is, with its edge spaces). The
-    path must not exist yet."""
+    path must not exist yet. Compressed files (``gzip``) are each read by one
+    task, so large tables need several."""
     (df.write.mode("errorifexists")
-     .csv(path, header=True, quote='"', escape='"', nullValue="", emptyValue='""',
+     .csv(path, header=True, compression=compression, quote='"', escape='"', nullValue="", emptyValue='""',
           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
