@@ -26,6 +26,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from courtside.functions import game_date, result_code
 from courtside.sources.schemas import league_schema
 
+# Streams keep their state in at most this many partitions. Every batch opens and
+# stores each of them, however little arrives, and writes a file for each.
+STATE_PARTITIONS = 32
+
 REPORT_COLS = ("game_id", "file_row", "pts_home", "pts_away", "wl_home", "wl_away",
                "game_status_text")
 
@@ -41,8 +45,16 @@ def _append(stream: DataFrame, path: str, checkpoint_path: str, trigger: dict |
     """Append ``stream`` to the Parquet table at ``path``, each batch exactly
     once, and return the table. The default trigger takes what has arrived and
     ends."""
-    query = (stream.writeStream.format("parquet").outputMode("append").option("path", path)
-             .option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"availableNow": True})).start())
+    writer = (stream.writeStream.format("parquet").outputMode("append").option("path", path)
+              .option("checkpointLocation", checkpoint_path).trigger(**(trigger or {"availableNow": True})))
+    conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(setting)
+    # a query takes the settings that hold when it starts
+    conf.set(setting, min(int(partitions), STATE_PARTITIONS))
+    try:
+        query = writer.start()
+    finally:
+        conf.set(setting, partitions)
     query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 

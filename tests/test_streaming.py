@@ -152,3 +152,18 @@ def test_away_losses_follow_games_in_groups(spark):
     table = reports.officials_stream_away_losses(spark, f"{root}/src", f"{root}/officials", f"{root}/out", f"{root}/ckpt")
     assert [tuple(r) for r in table.collect()] == [(7, 1000)]
     assert states() <= reports.GAME_GROUPS
+
+
+def test_streams_keep_state_in_few_partitions(spark):
+    root = tempfile.mkdtemp(prefix="standings-partitions-")
+    _many_games(spark, root)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        table = reports.live_standings_stream(spark, f"{root}/src", f"{root}/standings", f"{root}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(r) for r in table.collect()) == [(100, 1000, 1000, 0), (200, 1000, 0, 1000)]
+    stores = spark.read.format("state-metadata").load(f"{root}/ckpt").collect()
+    assert [s.numPartitions for s in stores] == [reports.STATE_PARTITIONS]
