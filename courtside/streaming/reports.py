@@ -116,8 +116,10 @@ def _changes(events: DataFrame, keys: list[str], counted: Callable[[pd.DataFrame
             yield pd.DataFrame([(*[None] * len(names), 0, late)], columns=[*names, "n", "late"])
 
     group = F.pmod(F.xxhash64("game_id"), F.lit(GAME_GROUPS)).alias("game_group")
-    return events.select("*", group).groupBy("game_group").applyInPandasWithState(
+    changes = events.select("*", group).groupBy("game_group").applyInPandasWithState(
         follow, f"{columns}, n long, late long", "events binary", "append", GroupStateTimeout.NoTimeout)
+    # a restarted stream keeps the state partitions of its checkpoint, which can be many more
+    return changes.coalesce(STATE_PARTITIONS)
 
 
 def live_standings_stream(spark: SparkSession, source_path: str, standings_path: str,

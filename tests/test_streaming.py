@@ -167,3 +167,25 @@ def test_streams_keep_state_in_few_partitions(spark):
     assert sorted(tuple(r) for r in table.collect()) == [(100, 1000, 1000, 0), (200, 1000, 0, 1000)]
     stores = spark.read.format("state-metadata").load(f"{root}/ckpt").collect()
     assert [s.numPartitions for s in stores] == [reports.STATE_PARTITIONS]
+
+
+def test_streams_with_many_state_partitions_write_few_files(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="standings-files-")
+    args = (f"{root}/src", f"{root}/standings", f"{root}/ckpt")
+    _many_games(spark, root)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        with monkeypatch.context() as patch:
+            patch.setattr(reports, "STATE_PARTITIONS", 60)
+            reports.live_standings_stream(spark, *args)
+        files = set(spark.read.parquet(args[1]).inputFiles())
+        # the same games again, each with the other result
+        _games(spark, [(i, i + 1000, 100, 200, 80, 90, "L", "W", "Final") for i in range(1000)]).coalesce(1).write.mode(
+            "append").parquet(args[0])
+        table = reports.live_standings_stream(spark, *args)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(tuple(r) for r in table.collect()) == [(100, 1000, 0, 1000), (200, 1000, 1000, 0)]
+    assert [s.numPartitions for s in spark.read.format("state-metadata").load(args[2]).collect()] == [60]
+    assert len(set(spark.read.parquet(args[1]).inputFiles()) - files) <= reports.STATE_PARTITIONS
